@@ -35,17 +35,27 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def labels_of(vocab: DataFrame, column: str) -> list[str]:
-    """The category values of ``column`` in index order (a small, bounded list)."""
+def labels_by_column(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The category values of each column in index order, read in one bounded collect."""
+    limit = MAX_CATEGORIES * len(columns) + 1
     rows = (
-        vocab.where(F.col("column_name") == column)
-        .select("value", "category_index")
-        .limit(MAX_CATEGORIES + 1)
+        vocab.where(F.col("column_name").isin(list(columns)))
+        .select("column_name", "value", "category_index")
+        .limit(limit)
         .collect()
     )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories; not a categorical feature")
-    return [r["value"] for r in sorted(rows, key=lambda r: r["category_index"])]
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for r in sorted(rows, key=lambda r: r["category_index"]):
+        out[r["column_name"]].append(r["value"])
+    for c, labels in out.items():
+        if len(labels) > MAX_CATEGORIES or len(rows) >= limit:
+            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories; not a categorical feature")
+    return out
+
+
+def labels_of(vocab: DataFrame, column: str) -> list[str]:
+    """The category values of ``column`` in index order (a small, bounded list)."""
+    return labels_by_column(vocab, [column])[column]
 
 
 def index_column(df: DataFrame, vocab: DataFrame, column: str, index_col: str,
