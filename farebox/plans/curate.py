@@ -21,7 +21,8 @@ from farebox.functions.time import time_features as calendar_parts
 from farebox.operators import filters
 from farebox.operators.encode import vocabulary
 from farebox.operators.enrich import flag_holiday, join_hourly
-from farebox.operators.outliers import IqrBounds, apply_bounds, bounds_from, iqr_trim, iqr_trim_sequential
+from farebox.operators import outliers
+from farebox.operators.outliers import IqrBounds, apply_bounds, bounds_from, iqr_trim
 from farebox.operators.profile import null_counts as null_count_row
 from farebox.operators.profile import retention, table_shape as shape_row
 from farebox.operators.quantiles import approx_quantiles, exact_quantiles
@@ -89,7 +90,7 @@ def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
     """
     cached = clean_df.persist() if persist else clean_df
     try:
-        _, bounds = iqr_trim_sequential(cached, columns, exact=exact)
+        _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact)
     finally:
         if persist:
             cached.unpersist()
@@ -126,9 +127,9 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     """
     cached = clean_df.persist() if persist else clean_df
     try:
-        first, b1 = iqr_trim_sequential(cached, presets.TRIM_COLUMNS[: presets.TRIMS_BEFORE_SCALING], exact=exact)
+        first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[: presets.TRIMS_BEFORE_SCALING], exact=exact)
         moments = fit_moments(first, ["trip_miles"])
-        _, b2 = iqr_trim_sequential(first, presets.TRIM_COLUMNS[presets.TRIMS_BEFORE_SCALING:], exact=exact)
+        _, b2 = outliers.iqr_trim_sequential(first, presets.TRIM_COLUMNS[presets.TRIMS_BEFORE_SCALING:], exact=exact)
     finally:
         if persist:
             cached.unpersist()
@@ -288,7 +289,7 @@ def iqr_trim_column(spark: SparkSession, data_dir: str, column: str = "trip_mile
     return out
 
 
-def iqr_trim_sequential_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_trim_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips through the six sequential trims, approximate quartiles (1% rank error)."""
     out, _ = trimmed(clean_trips(spark, data_dir), exact=False)
     return out
