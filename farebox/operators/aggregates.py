@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.earnings import log1p
 from farebox.functions.labels import service_name
 from farebox.operators.quantiles import interpolated_quantiles
+from farebox.session import spread
 
 
 def mean_by(df: DataFrame, keys: Sequence[str], value: str = "earnings_per_hour",
@@ -66,6 +67,14 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     1.5 * IQR of the box and ``outliers`` counts the values beyond, in one
     grouped pass with the fences as literals.
     """
+    df = spread(df).persist()
+    try:
+        return _box_stats(df, group, value)
+    finally:
+        df.unpersist()
+
+
+def _box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     groups = [r[0] for r in df.select(group).where(F.col(group).isNotNull()).distinct().limit(1000).collect()]
     stats, fence_lo, fence_hi = [], F.lit(None).cast("double"), F.lit(None).cast("double")
     for g in sorted(groups):

@@ -29,7 +29,7 @@ from farebox.operators.quantiles import approx_quantiles, exact_quantiles
 from farebox.operators.sampling import hash_sample, seeded_sample
 from farebox.operators.standardise import apply_zscores, fit_moments, moments_frame
 from farebox.schema import CLEAN_COLUMNS, WEATHER_COLUMNS
-from farebox.session import table_path
+from farebox.session import spread, table_path
 from farebox.sources.holidays import holiday_calendar as calendar_of
 from farebox.sources.trips import ingest_raw_trips as ingest_trips_at
 from farebox.sources.weather import clean_weather
@@ -88,7 +88,7 @@ def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
     kept (memory, spilling to disk) for the duration of the fits and released after.
     The returned plan applies the bounds as literal filters over the source scan.
     """
-    cached = clean_df.persist() if persist else clean_df
+    cached = spread(clean_df).persist() if persist else clean_df
     try:
         _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact)
     finally:
@@ -125,7 +125,7 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     Distance moments are fitted after the fourth trim (driver pay), before the
     earnings trims, as the study does.
     """
-    cached = clean_df.persist() if persist else clean_df
+    cached = spread(clean_df).persist() if persist else clean_df
     try:
         first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[: presets.TRIMS_BEFORE_SCALING], exact=exact)
         moments = fit_moments(first, ["trip_miles"])

@@ -36,3 +36,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table stored as ``{data_dir}/{table}.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def spread(df, min_partitions: int | None = None):
+    """``df`` spread over at least the cluster's default parallelism before it is cached.
+
+    A scan of a few large row groups can come back as fewer partitions than
+    there are cores; repeated passes over such a cached frame would then run on
+    a few cores. Large inputs already have many partitions and are returned
+    unchanged (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
 from farebox.plans.reference_sql import reference_sql
 from tests.compare import duck, duck_rows, spark_rows
+from tests.conftest import data_root
 
 PLAN_MODULES = ["curate", "analyse", "maps", "model", "store", "live"]
 STAGED = {"resume_curate_after_stop", "incremental_ingest_months"}
@@ -25,10 +27,12 @@ CASES = sorted(n for n in reference_sql() if n not in STAGED)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf_small, name):
-    df = job(name)(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, folder, name):
+    data_dir = os.path.join(data_root(), folder)
+    df = job(name)(spark, data_dir)
     cols, got = spark_rows(df)
-    con = duck(sf_small)
+    con = duck(data_dir)
     ref_cols, want = duck_rows(con, reference_sql()[name])
     assert cols == ref_cols
     assert len(got) == len(want)
