@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox import presets
-from farebox.plans.curate import clean_trips
+from farebox.plans.curate import ENRICHED_COLUMNS, clean_trips, enriched_trips
 from farebox.session import run_dir
 from farebox.sources.curated import read_declared, write_months
 
@@ -27,3 +27,14 @@ def curate_to(spark: SparkSession, data_dir: str, path: str,
     """Write the cleaned trips of ``months`` under ``path`` and return the stored table."""
     write_months(clean_trips(spark, data_dir), path, months)
     return read_declared(spark, path)
+
+
+def curate_trips(spark: SparkSession, data_dir: str, months: Sequence[int] = presets.CURATED_MONTHS) -> DataFrame:
+    """The curation job: enriched trips (exact trims, weather, holiday flag) written as month folders.
+
+    Returns the stored table read back. Reruns replace the listed months only.
+    """
+    path = run_dir(spark, "curated-enriched")
+    rows = enriched_trips(spark, data_dir).select(*ENRICHED_COLUMNS, "pickup_datetime")
+    write_months(rows, path, months)
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
