@@ -19,7 +19,8 @@ from farebox.functions.earnings import earnings, earnings_per_hour, log1p
 from farebox.functions.labels import day_name, service_name
 from farebox.functions.time import time_features as calendar_parts
 from farebox.operators import filters
-from farebox.operators.encode import vocabulary
+from farebox.operators.encode import MAX_CATEGORIES, vocabulary
+from farebox.operators.joins import bounded_broadcast
 from farebox.operators.enrich import flag_holiday, join_hourly
 from farebox.operators import outliers
 from farebox.operators.outliers import IqrBounds, apply_bounds, bounds_from, iqr_trim
@@ -112,7 +113,8 @@ def weather_feature_rows(weather_rows: DataFrame) -> DataFrame:
     vocab = vocabulary(weather_rows, ["preciptype"]).select(
         F.col("value").alias("__type"), F.col("category_index").alias("preciptype_index")
     )
-    out = scaled.join(F.broadcast(vocab), scaled["preciptype"] == vocab["__type"], "left").drop("__type")
+    vocab = bounded_broadcast(vocab, MAX_CATEGORIES)
+    out = scaled.join(vocab, scaled["preciptype"] == vocab["__type"], "left").drop("__type")
     return out.select(
         "datetime", "feelslike", "feelslike_standardised", "precip_standardised", "preciptype", "preciptype_index"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox.functions.geometry import reproject, ring_moments
 from farebox.functions.labels import marker_label
 from farebox.operators import aggregates as agg
+from farebox.operators.joins import bounded_broadcast
 from farebox.plans.analyse import zone_classes, zone_demand, zone_earnings
 from farebox.session import run_dir, table_path
 from farebox.sources.zones import read_zone_lookup, read_zone_shapes
@@ -78,7 +79,7 @@ def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape rows with the lookup's borough, zone name and service zone."""
     shapes = scan_zone_shapes(spark, data_dir).select("OBJECTID", "LocationID")
-    return shapes.join(F.broadcast(scan_zone_lookup(spark, data_dir)), "LocationID", "inner").select(
+    return shapes.join(bounded_broadcast(scan_zone_lookup(spark, data_dir)), "LocationID", "inner").select(
         "OBJECTID", "LocationID", "Borough", "Zone", "service_zone"
     )
 
