@@ -23,7 +23,7 @@ def test_linear_fit_matches_numpy(spark, sf_small):
     rmse_np = float(np.sqrt(np.mean((y - fitted) ** 2)))
     fit = m.fit_regression(train, "earnings")
     got = m.metrics(m.predict(fit, train, "earnings"), "earnings")
-    assert got["rmse"] == pytest.approx(rmse_np, rel=1e-4)
+    assert got["rmse"] == pytest.approx(rmse_np, rel=1e-6)
     assert len(spec.slot_names()) == x.shape[1]
 
 
