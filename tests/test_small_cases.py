@@ -192,3 +192,16 @@ def test_metrics(spark):
     assert m["rmse"] == pytest.approx(0.57735, abs=1e-5) and m["r2"] == pytest.approx(0.5)
     const = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "earnings double, prediction double")
     assert metrics(const, "earnings")["r2"] is None
+
+
+def test_ingest_fails_on_zone_id_beyond_32_bits(spark):
+    from farebox.schema import RAW_TRIPS
+    from farebox.sources.trips import conform
+
+    ok = spark.createDataFrame([(140,), (None,)], "PULocationID bigint")
+    assert [r[0] for r in conform(ok, RAW_TRIPS).select("PULocationID").collect()] == [140, None]
+    bad = spark.createDataFrame([(2**40,)], "PULocationID bigint")
+    with pytest.raises(Exception, match="32-bit"):
+        conform(bad, RAW_TRIPS).select("PULocationID").collect()
+    with pytest.raises(ValueError, match="declared"):
+        conform(ok, RAW_TRIPS, strict=True)
