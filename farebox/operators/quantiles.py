@@ -169,8 +169,25 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
     return Quantiles(column, rows, n, tuple(out))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25, 0.75)) -> Quantiles:
-    """Exact lower quantiles (smallest v with at least ceil(p*n) values <= v)."""
+# Up to this many rows a full-resolution sketch is exact and cheap (one pass, bounded memory).
+FULL_SKETCH_ROWS = 2_000_000
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25, 0.75),
+                    rows_hint: int | None = None) -> Quantiles:
+    """Exact lower quantiles (smallest v with at least ceil(p*n) values <= v).
+
+    ``rows_hint`` is an upper bound on the row count when the caller knows one
+    (a sequential trim knows its previous step's rows). Up to
+    ``FULL_SKETCH_ROWS`` rows a sketch with accuracy of at least 4 n never merges
+    two entries, so it holds every value and answers the rank ceil(p * n) exactly
+    in a single pass; beyond that (or without a hint) the two-pass bracket method
+    answers.
+    """
+    if rows_hint is not None and rows_hint <= FULL_SKETCH_ROWS:
+        q = approx_quantiles(df, column, probs, accuracy=max(10_000, 4 * rows_hint))
+        if q.n <= rows_hint and all(0 < p < 1 for p in probs):
+            return q
     q = exact_order_statistics(df, column, probs, lambda n: [rank_target(p, n) for p in probs])
     return q if q.values else Quantiles(column, q.rows, 0, tuple(None for _ in probs))
 
@@ -196,8 +213,9 @@ def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -
     return Quantiles(column, q.rows, q.n, tuple(vals))
 
 
-def quartiles(df: DataFrame, column: str, exact: bool = False, accuracy: int = 100) -> Quantiles:
+def quartiles(df: DataFrame, column: str, exact: bool = False, accuracy: int = 100,
+              rows_hint: int | None = None) -> Quantiles:
     """First and third quartiles of ``column``."""
     if exact:
-        return exact_quantiles(df, column, (0.25, 0.75))
+        return exact_quantiles(df, column, (0.25, 0.75), rows_hint=rows_hint)
     return approx_quantiles(df, column, (0.25, 0.75), accuracy)

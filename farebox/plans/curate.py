@@ -91,7 +91,8 @@ def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
     """
     cached = spread(clean_df).persist() if persist else clean_df
     try:
-        _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact)
+        hint = cached.count() if exact else None
+        _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact, rows_hint=hint)
     finally:
         if persist:
             cached.unpersist()
@@ -129,9 +130,13 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     """
     cached = spread(clean_df).persist() if persist else clean_df
     try:
-        first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[: presets.TRIMS_BEFORE_SCALING], exact=exact)
+        hint = cached.count() if exact else None
+        split = presets.TRIMS_BEFORE_SCALING
+        first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[:split], exact=exact, rows_hint=hint)
         moments = fit_moments(first, ["trip_miles"])
-        _, b2 = outliers.iqr_trim_sequential(first, presets.TRIM_COLUMNS[presets.TRIMS_BEFORE_SCALING:], exact=exact)
+        _, b2 = outliers.iqr_trim_sequential(
+            first, presets.TRIM_COLUMNS[split:], exact=exact, rows_hint=b1[-1].rows if exact else None
+        )
     finally:
         if persist:
             cached.unpersist()

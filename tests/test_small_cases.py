@@ -205,3 +205,15 @@ def test_ingest_fails_on_zone_id_beyond_32_bits(spark):
         conform(bad, RAW_TRIPS).select("PULocationID").collect()
     with pytest.raises(ValueError, match="declared"):
         conform(ok, RAW_TRIPS, strict=True)
+
+
+def test_full_sketch_and_bracket_paths_agree(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [float(rng.choice([0, 0, 0, 1, 2, 3]) + rng.randint(0, 40) / 8) for _ in range(5000)] + [None] * 30
+    df = col(spark, values).repartition(7)
+    s = sorted(v for v in values if v is not None)
+    want = tuple(s[max(1, math.ceil(p * len(s))) - 1] for p in (0.25, 0.75))
+    assert exact_quantiles(df, "x", rows_hint=len(values)).values == want
+    assert exact_quantiles(df, "x").values == want
