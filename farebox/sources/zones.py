@@ -30,27 +30,47 @@ def as_multipolygon(geometry: F.Column, dtype: T.DataType) -> F.Column:
     raise ValueError(f"geometry must be a polygon or multipolygon array, got depth {depth}")
 
 
-def read_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """Zone shapes as (OBJECTID, LocationID, geometry multipolygon, parts, vertices).
+def with_shape_counts(df: DataFrame) -> DataFrame:
+    """Add ``parts`` (polygons) and ``vertices`` (points over all rings, closing points included)."""
+    return df.withColumn("parts", F.size("geometry")).withColumn(
+        "vertices",
+        F.aggregate(
+            F.flatten(F.transform("geometry", lambda poly: F.transform(poly, lambda ring: F.size(ring)))),
+            F.lit(0),
+            lambda acc, n: acc + n,
+        ),
+    )
 
-    ``parts`` counts polygons and ``vertices`` counts points over all rings,
-    closing points included.
-    """
+
+def read_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """Zone shapes from Parquet as (OBJECTID, LocationID, geometry multipolygon, parts, vertices)."""
     raw = spark.read.parquet(path)
     geom = as_multipolygon(F.col("geometry"), raw.schema["geometry"].dataType).cast(MULTIPOLYGON)
-    return (
+    return with_shape_counts(
         raw.select(
             F.col("OBJECTID").cast("int").alias("OBJECTID"),
             F.col("LocationID").cast("int").alias("LocationID"),
             geom.alias("geometry"),
         )
-        .withColumn("parts", F.size("geometry"))
-        .withColumn(
-            "vertices",
-            F.aggregate(
-                F.flatten(F.transform("geometry", lambda poly: F.transform(poly, lambda ring: F.size(ring)))),
-                F.lit(0),
-                lambda acc, n: acc + n,
-            ),
+    )
+
+
+def read_zone_shapes_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Zone shapes from GeoJSON text, one Feature per line, in the same layout as :func:`read_zone_shapes`.
+
+    Polygon features are wrapped as one-part multipolygons; ``OBJECTID`` and
+    ``LocationID`` come from the feature's properties (NULL when absent).
+    """
+    v = F.col("value")
+    kind = F.get_json_object(v, "$.geometry.type")
+    coords = F.get_json_object(v, "$.geometry.coordinates")
+    polygon = F.from_json(coords, MULTIPOLYGON.elementType)
+    multi = F.from_json(coords, MULTIPOLYGON)
+    geom = F.when(kind == "Polygon", F.array(polygon)).when(kind == "MultiPolygon", multi)
+    return with_shape_counts(
+        spark.read.text(path).select(
+            F.get_json_object(v, "$.properties.OBJECTID").cast("int").alias("OBJECTID"),
+            F.get_json_object(v, "$.properties.LocationID").cast("int").alias("LocationID"),
+            geom.alias("geometry"),
         )
     )

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.geometry import LambertConic, inverse_lambert, ring_moments
+from farebox.functions.geometry import LambertConic, inverse_lambert, reproject, ring_moments
 from farebox.plans import maps
 
 
@@ -63,3 +63,33 @@ def test_top_zones_and_labels(spark, sf_small):
     labels = maps.marker_labels(spark, sf_small).orderBy("rank").collect()
     assert [r["rank"] for r in top] == [1, 2, 3]
     assert labels[0].label == f"{top[0].Zone} -> {top[0].value:.2f}" or labels[0].label.startswith(top[0].Zone)
+
+
+def test_geojson_round_trip(spark, sf_small):
+    import tempfile
+
+    from farebox.sources.zones import read_zone_shapes_geojson
+
+    first = maps.dedupe_zone_shapes(spark, sf_small)
+    projected = first.select("LocationID", reproject(F.col("geometry")).alias("geometry"))
+    path = tempfile.mkdtemp(prefix="geojson-") + "/zones"
+    maps.write_geojson(maps.geojson_features(projected), path)
+    back = read_zone_shapes_geojson(spark, path)
+    want = {r.LocationID: r.geometry for r in projected.collect()}
+    got = {r.LocationID: r.geometry for r in back.collect()}
+    assert got == want
+    assert back.where("parts < 1 OR vertices < 4").count() == 0
+
+
+def test_geojson_polygon_is_wrapped(spark):
+    import tempfile
+
+    from farebox.sources.zones import read_zone_shapes_geojson
+
+    ring = [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]
+    line = json.dumps({"type": "Feature", "properties": {"LocationID": 7, "OBJECTID": 3},
+                       "geometry": {"type": "Polygon", "coordinates": [ring]}})
+    path = tempfile.mkdtemp(prefix="geojson-") + "/one.json"
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(path)
+    r = read_zone_shapes_geojson(spark, path).first()
+    assert (r.OBJECTID, r.LocationID, r.geometry, r.parts, r.vertices) == (3, 7, [[ring]], 1, 4)
