@@ -61,14 +61,14 @@ def bounds_from(column: str, rows: int, n: int, q1, q3, floor: float | None = 0.
     return IqrBounds(column, rows, n, q1, q3, k, lo, q3 + k * spread)
 
 
-def fit_iqr(df: DataFrame, column: str, exact: bool = False, accuracy: int = presets.QUANTILE_ACCURACY,
+def fit_iqr(df: DataFrame, column: str, exact: bool = False, k: int = presets.QUANTILE_SKETCH_K,
             floor: float | None = 0.0, skip_zero_iqr: bool = False, rows_hint: int | None = None) -> IqrBounds:
     """Bounds of the widened interquartile rule for ``column`` of ``df``.
 
     ``rows_hint``, an upper bound on the rows of ``df``, lets exact mode use a
     one-pass full-resolution sketch on small inputs.
     """
-    q = quartiles(df, column, exact=exact, accuracy=accuracy, rows_hint=rows_hint)
+    q = quartiles(df, column, exact=exact, k=k, rows_hint=rows_hint)
     return bounds_from(column, q.rows, q.n, q.values[0], q.values[1], floor, skip_zero_iqr)
 
 

@@ -1,7 +1,8 @@
 """Quartiles of a numeric column, approximate or exact, computed on the cluster.
 
-Approximate mode is one ``percentile_approx`` aggregate (Greenwald-Khanna
-sketches merged across partitions): rank error at most ``n / accuracy``.
+Approximate mode is one pass building KLL sketches: one per task, merged in a
+thousand parallel groups and then once, so no single task ever receives a sketch
+from every task. Its rank error is about ``1.65 / k^0.9`` of n.
 
 Exact mode returns, for each probability p, the smallest value v with at least
 ceil(p * n) of the n non-null values at or below v. It never gathers the column
@@ -41,16 +42,42 @@ def rank_target(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
+def sketch_error(k: int) -> float:
+    """Normalised rank error of a KLL sketch of size k, at about 99% confidence."""
+    return 1.65 / k**0.9
+
+
+def sketch_quantiles(df: DataFrame, column: str, probs: Sequence[float], k: int = 2048,
+                     groups: int = 1024) -> Quantiles:
+    """Quantiles of ``column`` from a KLL sketch merged in two levels, with N and n, in one pass.
+
+    Every task sketches its rows into one partial sketch (grouped by task id),
+    those are merged in ``groups`` parallel groups, and only ``groups`` sketches
+    meet in the final merge. The sketch answers with values present in the
+    column, within ``sketch_error(k) * n`` ranks with high probability.
+    """
+    c = F.col(column).cast("double")
+    partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__g")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
+    )
+    merged = partial.agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.kll_merge_agg_double("s", k).alias("s")
+    )
+    qs = [
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("s", F.lit(float(p)))).alias(f"q{i}")
+        for i, p in enumerate(probs)
+    ]
+    row = merged.select("rows", "n", *qs).first()
+    rows, n = int(row["rows"] or 0), int(row["n"] or 0)
+    if n == 0:
+        return Quantiles(column, rows, 0, tuple(None for _ in probs))
+    return Quantiles(column, rows, n, tuple(row[f"q{i}"] for i in range(len(probs))))
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25, 0.75),
-                     accuracy: int = 100) -> Quantiles:
-    """Quantiles within ``n / accuracy`` in rank, in one pass; values come from the column."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.col(column)).alias("n"),
-        F.percentile_approx(F.col(column), list(probs), accuracy).alias("q"),
-    ).first()
-    values = tuple(row["q"]) if row["q"] is not None else tuple(None for _ in probs)
-    return Quantiles(column, row["rows"], row["n"], values)
+                     k: int = 2048) -> Quantiles:
+    """Approximate lower quantiles in one pass (two-level KLL sketch of size ``k``)."""
+    return sketch_quantiles(df, column, probs, k)
 
 
 def value_histogram(df: DataFrame, column: str) -> DataFrame:
@@ -68,17 +95,14 @@ def order_statistics_by_ranges(df: DataFrame, column: str, ranks_for: Callable[[
     hist = value_histogram(df, column).persist()
     try:
         stats = hist.agg(
-            F.sum("cnt").alias("rows"),
-            F.sum(F.when(F.col("v").isNotNull(), F.col("cnt"))).alias("n"),
-            F.percentile_approx(
-                F.col("v").cast("double"), [i / ranges for i in range(1, ranges)], 4 * ranges
-            ).alias("splits"),
+            F.sum("cnt").alias("rows"), F.sum(F.when(F.col("v").isNotNull(), F.col("cnt"))).alias("n")
         ).first()
         rows, n = int(stats["rows"] or 0), int(stats["n"] or 0)
         if n == 0:
             return Quantiles(column, rows, 0, ())
         ranks = list(ranks_for(n))
-        inner = sorted({s for s in stats["splits"] if s is not None and math.isfinite(s)})
+        cuts = sketch_quantiles(hist, "v", [i / ranges for i in range(1, ranges)], k=4 * ranges).values
+        inner = sorted({s for s in cuts if s is not None and math.isfinite(s)})
         splits = [-math.inf] + inner + [math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="vd", outputCol="range", handleInvalid="keep").transform(
             hist.where(F.col("v").isNotNull()).withColumn("vd", F.col("v").cast("double"))
@@ -103,13 +127,13 @@ def order_statistics_by_ranges(df: DataFrame, column: str, ranks_for: Callable[[
 
 
 def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
-                           ranks_for: Callable[[int], Sequence[int]], accuracy: int = 10_000,
+                           ranks_for: Callable[[int], Sequence[int]], k: int = 4096,
                            max_bracket_values: int = 200_000) -> Quantiles:
     """Values at 1-based ranks of the non-null values of ``column``, exactly, in two passes.
 
-    Pass 1 computes N, n and sketch quantiles at p -/+ 3/accuracy for each p in
-    ``probs``; by the sketch's rank guarantee each pair brackets the values at
-    ranks near p * n. Pass 2 groups the rows by (segment between bracket ends,
+    Pass 1 computes N, n and sketch quantiles at p -/+ three times the sketch's
+    rank error for each p in ``probs``; each pair then brackets the values at
+    ranks near p * n (pass 2 verifies it). Pass 2 groups the rows by (segment between bracket ends,
     value inside a bracket): outside the brackets only per-segment counts
     survive the map-side combine, inside them one row per distinct value. At most
     ``max_bracket_values`` rows reach the driver, which reads each rank off the
@@ -117,20 +141,17 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
     values, the general range-window path answers instead.
     """
     c = F.col(column)
-    delta = 3.0 / accuracy
+    delta = 3.0 * sketch_error(k)
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]
-    first = df.agg(
-        F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"),
-        F.percentile_approx(c, lo_p + hi_p, accuracy).alias("q"),
-    ).first()
-    rows, n = int(first["rows"]), int(first["n"])
+    first = sketch_quantiles(df, column, lo_p + hi_p, k)
+    rows, n = first.rows, first.n
     if n == 0:
         return Quantiles(column, rows, 0, ())
     ranks = list(ranks_for(n))
-    k = len(probs)
-    brackets = list(zip(first["q"][:k], first["q"][k:]))
-    per_rank = len(ranks) // k
+    m = len(probs)
+    brackets = list(zip(first.values[:m], first.values[m:]))
+    per_rank = len(ranks) // m
     ends = sorted({x for ab in brackets for x in ab})
     inside = None
     for a, b in brackets:
@@ -185,9 +206,14 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25,
     answers.
     """
     if rows_hint is not None and rows_hint <= FULL_SKETCH_ROWS:
-        q = approx_quantiles(df, column, probs, accuracy=max(10_000, 4 * rows_hint))
-        if q.n <= rows_hint and all(0 < p < 1 for p in probs):
-            return q
+        c = F.col(column)
+        row = df.agg(
+            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"),
+            F.percentile_approx(c, list(probs), max(10_000, 4 * rows_hint)).alias("q"),
+        ).first()
+        if row["n"] <= rows_hint and all(0 < p < 1 for p in probs):
+            values = tuple(row["q"]) if row["q"] is not None else tuple(None for _ in probs)
+            return Quantiles(column, row["rows"], row["n"], values)
     q = exact_order_statistics(df, column, probs, lambda n: [rank_target(p, n) for p in probs])
     return q if q.values else Quantiles(column, q.rows, 0, tuple(None for _ in probs))
 
@@ -213,9 +239,9 @@ def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -
     return Quantiles(column, q.rows, q.n, tuple(vals))
 
 
-def quartiles(df: DataFrame, column: str, exact: bool = False, accuracy: int = 100,
+def quartiles(df: DataFrame, column: str, exact: bool = False, k: int = 2048,
               rows_hint: int | None = None) -> Quantiles:
     """First and third quartiles of ``column``."""
     if exact:
         return exact_quantiles(df, column, (0.25, 0.75), rows_hint=rows_hint)
-    return approx_quantiles(df, column, (0.25, 0.75), accuracy)
+    return approx_quantiles(df, column, (0.25, 0.75), k)

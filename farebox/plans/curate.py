@@ -242,8 +242,8 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quartiles(spark: SparkSession, data_dir: str, column: str = "trip_miles") -> DataFrame:
-    """Approximate quartiles (1% rank error) of one cleaned-trip column."""
-    q = approx_quantiles(clean_trips(spark, data_dir), column, (0.25, 0.75), presets.QUANTILE_ACCURACY)
+    """Approximate quartiles (KLL sketch, well inside 1% rank error) of one cleaned-trip column."""
+    q = approx_quantiles(clean_trips(spark, data_dir), column, (0.25, 0.75), presets.QUANTILE_SKETCH_K)
     q1, q3 = q.values
     iqr = None if q1 is None else float(q3) - float(q1)
     return spark.createDataFrame(
@@ -297,7 +297,7 @@ def iqr_trim_column(spark: SparkSession, data_dir: str, column: str = "trip_mile
 
 
 def iqr_trim_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips through the six sequential trims, approximate quartiles (1% rank error)."""
+    """Cleaned trips through the six sequential trims, approximate quartiles (KLL sketch)."""
     out, _ = trimmed(clean_trips(spark, data_dir), exact=False)
     return out
 

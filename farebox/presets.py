@@ -55,10 +55,10 @@ TRIM_COLUMNS = ["trip_miles", "trip_time", "tips", "driver_pay", "earnings", "ea
 # The trims after which trip distance and duration are standardised.
 TRIMS_BEFORE_SCALING = 4
 
-# Accuracy of the approximate quartiles (percentile_approx): rank error at most n / accuracy.
-# The study tolerates 1% per step; over six sequential trims the per-step errors compound,
-# so the default sketch is ten times tighter (0.1%). The sketch stays a few thousand entries.
-QUANTILE_ACCURACY = 1000
+# Size k of the KLL sketch behind the approximate quartiles: normalised rank error about
+# 1.65 / k^0.9, some 0.17% at k = 2048. The study tolerates 1% per step; over six sequential
+# trims the per-step errors compound, so the sketch is several times tighter than that.
+QUANTILE_SKETCH_K = 2048
 
 # Categorical trip columns encoded as one-hot features.
 TRIP_CATEGORIES = ["hvfhs_license_num", "day_of_week", "hour_of_day", "PULocationID"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from farebox import presets
 from farebox.operators.quantiles import approx_quantiles
 from farebox.plans import analyse, curate
 
@@ -13,7 +14,7 @@ def test_approx_quartiles_within_one_percent_rank(spark, sf_mid):
     for c in ["trip_miles", "trip_time", "earnings_per_hour"]:
         values = sorted(r[0] for r in df.select(c).where(f"{c} IS NOT NULL").collect())
         n = len(values)
-        q = approx_quantiles(df, c, (0.25, 0.75), 100)
+        q = approx_quantiles(df, c, (0.25, 0.75), presets.QUANTILE_SKETCH_K)
         for p, v in zip((0.25, 0.75), q.values):
             exact_rank = max(1, math.ceil(p * n))
             lo = values.index(v) + 1
@@ -50,3 +51,20 @@ def test_iqr_trim_column_bounds(spark, sf_small):
     clean = curate.clean_trips(spark, sf_small)
     assert 0 < out.count() <= clean.count()
     assert out.where("trip_miles < 0").count() == 0
+
+
+def test_exact_paths_match_duckdb(spark, sf_mid):
+    from farebox.operators.quantiles import exact_quantiles
+    from farebox.plans.reference_sql import CLEAN_TRIPS
+    from tests.compare import duck
+
+    con = duck(sf_mid)
+    df = curate.clean_trips(spark, sf_mid).persist()
+    n = df.count()
+    for c in presets.TRIM_COLUMNS:
+        want = con.execute(
+            f"SELECT quantile_disc({c}, 0.25), quantile_disc({c}, 0.75) FROM ({CLEAN_TRIPS})"
+        ).fetchall()[0]
+        assert exact_quantiles(df, c).values == tuple(want)
+        assert exact_quantiles(df, c, rows_hint=n).values == tuple(want)
+    df.unpersist()
