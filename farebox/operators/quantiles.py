@@ -51,18 +51,25 @@ def sketch_quantiles(df: DataFrame, column: str, probs: Sequence[float], k: int
                      groups: int = 1024) -> Quantiles:
     """Quantiles of ``column`` from a KLL sketch merged in two levels, with N and n, in one pass.
 
-    Every task sketches its rows into one partial sketch (grouped by task id),
-    those are merged in ``groups`` parallel groups, and only ``groups`` sketches
-    meet in the final merge. The sketch answers with values present in the
+    Every task sketches its rows into one partial sketch. With more than
+    ``groups`` tasks the partial sketches (grouped by task id) are first merged in
+    ``groups`` parallel groups, so at most ``groups`` sketches ever meet in the
+    final merge. The sketch answers with values present in the
     column, within ``sketch_error(k) * n`` ranks with high probability.
     """
     c = F.col(column).cast("double")
-    partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__g")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.kll_merge_agg_double("s", k).alias("s")
-    )
+    if df.rdd.getNumPartitions() <= groups:
+        # Few tasks: their sketches can meet in one merge directly.
+        merged = df.agg(
+            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
+        )
+    else:
+        partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__g")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
+        )
+        merged = partial.agg(
+            F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.kll_merge_agg_double("s", k).alias("s")
+        )
     qs = [
         F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("s", F.lit(float(p)))).alias(f"q{i}")
         for i, p in enumerate(probs)

@@ -217,3 +217,13 @@ def test_full_sketch_and_bracket_paths_agree(spark):
     want = tuple(s[max(1, math.ceil(p * len(s))) - 1] for p in (0.25, 0.75))
     assert exact_quantiles(df, "x", rows_hint=len(values)).values == want
     assert exact_quantiles(df, "x").values == want
+
+
+def test_two_level_sketch_merge(spark):
+    from farebox.operators.quantiles import sketch_quantiles
+
+    df = col(spark, range(1, 2001)).repartition(16)
+    one = sketch_quantiles(df, "x", (0.25, 0.75), k=4096)
+    two = sketch_quantiles(df, "x", (0.25, 0.75), k=4096, groups=4)
+    assert one.values == two.values == (500.0, 1500.0)
+    assert (two.rows, two.n) == (2000, 2000)
