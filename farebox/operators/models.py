@@ -93,44 +93,48 @@ def predict(model: LinearRegressionModel, df: DataFrame, label: str) -> DataFram
     return model.transform(df).select(label, "prediction")
 
 
-def metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> dict:
-    """rows, RMSE and R^2 = 1 - SSE/SST about the scored rows' mean (None when SST = 0), in one pass."""
+def metrics(scored: DataFrame, label: str, prediction: str = "prediction", features: str | None = None) -> dict:
+    """rows, SSE, RMSE and R^2 = 1 - SSE/SST about the scored rows' mean (None when SST = 0), in one pass.
+
+    With ``features`` the same pass also returns the population variance of
+    every feature slot (``slot_var``) and of the label (``label_var``), the
+    statistics of the penalised objective.
+    """
     s = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
     err = F.col(label) - F.col(prediction)
-    row = s.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(err * err).alias("sse"),
-        F.var_pop(label).alias("var"),
-    ).first()
+    aggs = [F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("sse"), F.var_pop(label).alias("var")]
+    if features:
+        aggs.append(Summarizer.metrics("variance").summary(F.col(features)).alias("slots"))
+    row = s.agg(*aggs).first()
     n = row["rows"]
     if not n:
         return {"rows": 0, "rmse": None, "r2": None, "sse": None}
     sst = row["var"] * n
-    return {
+    out = {
         "rows": n,
         "sse": row["sse"],
         "rmse": math.sqrt(row["sse"] / n),
         "r2": None if sst == 0 else 1.0 - row["sse"] / sst,
+        "label_var": row["var"],
     }
+    if features:
+        scale = (n - 1) / n if n > 1 else 0.0
+        out["slot_var"] = [max(v * scale, 0.0) for v in row["slots"]["variance"].toArray()]
+    return out
 
 
-def penalised_objective(model: LinearRegressionModel, train: DataFrame, label: str, sse: float, n: int,
-                        reg_param: float, elastic_net: float, features: str = "features") -> float:
+def penalised_objective(model: LinearRegressionModel, fit: dict, reg_param: float, elastic_net: float) -> float:
     """(1/2n) SSE + lambda (alpha sum s_j |w_j| + (1 - alpha)/(2 s_y) sum s_j^2 w_j^2).
 
+    ``fit`` is :func:`metrics` of the training rows with ``features`` given, so
     s_j and s_y are population standard deviations over the training rows.
     """
-    row = train.select(
-        Summarizer.metrics("variance").summary(F.col(features)).alias("s"), F.var_pop(label).alias("vy")
-    ).first()
-    var = row["s"]["variance"].toArray()
-    scale = (n - 1) / n if n > 1 else 0.0
-    sd = [math.sqrt(max(v * scale, 0.0)) for v in var]
+    sd = [math.sqrt(v) for v in fit["slot_var"]]
     w = model.coefficients.toArray()
     l1 = sum(s * abs(x) for s, x in zip(sd, w))
-    sy = math.sqrt(row["vy"]) if row["vy"] else 0.0
+    sy = math.sqrt(fit["label_var"]) if fit["label_var"] else 0.0
     l2 = sum((s * x) ** 2 for s, x in zip(sd, w)) / (2 * sy) if sy > 0 else 0.0
-    return float(sse / (2 * n) + reg_param * (elastic_net * l1 + (1 - elastic_net) * l2))
+    return float(fit["sse"] / (2 * fit["rows"]) + reg_param * (elastic_net * l1 + (1 - elastic_net) * l2))
 
 
 def as_array(df: DataFrame, features: str = "features") -> DataFrame:

@@ -114,10 +114,10 @@ def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("
             reg, alpha = params[name]
             model = m.fit_regression(train, LABEL, reg, alpha)
             run.models[name] = model
-            run.train_metrics[name] = m.metrics(m.predict(model, train, LABEL), LABEL)
+            fit = m.metrics(model.transform(train), LABEL, features="features" if reg > 0 else None)
+            run.train_metrics[name] = fit
             if reg > 0:
-                tm = run.train_metrics[name]
-                run.objectives[name] = m.penalised_objective(model, train, LABEL, tm["sse"], tm["rows"], reg, alpha)
+                run.objectives[name] = m.penalised_objective(model, fit, reg, alpha)
             if score:
                 scored[name] = m.predict(model, test, LABEL)
                 run.test_metrics[name] = m.metrics(scored[name], LABEL)

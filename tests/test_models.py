@@ -62,3 +62,15 @@ def test_write_predictions_round_trip(spark, sf_small):
     counts = {r["output"]: r["n"] for r in out.groupBy("output").count().withColumnRenamed("count", "n").collect()}
     assert counts["linear"] == counts["lasso"] == counts["labels"] > 0
     assert out.where("output = 'labels' AND prediction IS NOT NULL").count() == 0
+
+
+def test_lasso_objective_by_hand(spark):
+    rng = np.random.default_rng(4)
+    xs = rng.normal(size=200)
+    ys = 1.5 * xs + rng.normal(size=200)
+    df = spark.createDataFrame([(Vectors.dense([float(a)]), float(b)) for a, b in zip(xs, ys)], ["features", "y"])
+    fit = m.fit_regression(df, "y", reg_param=0.3, elastic_net=1.0)
+    stats = m.metrics(fit.transform(df), "y", features="features")
+    w, b = fit.coefficients[0], fit.intercept
+    want = np.sum((ys - b - w * xs) ** 2) / (2 * len(ys)) + 0.3 * xs.std() * abs(w)
+    assert m.penalised_objective(fit, stats, 0.3, 1.0) == pytest.approx(want, rel=1e-9)
