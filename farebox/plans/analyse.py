@@ -122,3 +122,26 @@ def earnings_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+MODEL_INPUTS = ["trip_miles_standardised", "feelslike_standardised", "precip_standardised", "preciptype",
+                "is_public_holiday"]
+
+
+def weather_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of curated trips: trips, trips with no weather hour, and trips the model frame drops.
+
+    A trip is dropped from the model frame when any input that can be NULL is
+    NULL (no weather hour, a NULL reading, or an undefined z-score); the share
+    shows how much of each month the models never see.
+    """
+    trips = enriched_trips(spark, data_dir, exact=True)
+    missing = F.lit(False)
+    for c in MODEL_INPUTS:
+        missing = missing | F.col(c).isNull()
+    out = trips.groupBy("month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("preciptype").isNull()).alias("without_weather"),
+        F.count_if(missing).alias("dropped"),
+    )
+    return out.withColumn("share_dropped", F.try_divide(F.col("dropped").cast("double"), F.col("trips").cast("double")))

@@ -366,6 +366,18 @@ SELECT preciptype, is_public_holiday, count(*) AS trips, avg(earnings_per_hour)
 FROM enriched GROUP BY preciptype, is_public_holiday
 """
 
+WEATHER_COVERAGE_BY_MONTH = f"""
+WITH {_ENRICHED_CTE}
+SELECT month, count(*) AS trips,
+       count(*) FILTER (WHERE preciptype IS NULL) AS without_weather,
+       count(*) FILTER (WHERE trip_miles_standardised IS NULL OR feelslike_standardised IS NULL
+                        OR precip_standardised IS NULL OR preciptype IS NULL OR is_public_holiday IS NULL) AS dropped,
+       count(*) FILTER (WHERE trip_miles_standardised IS NULL OR feelslike_standardised IS NULL
+                        OR precip_standardised IS NULL OR preciptype IS NULL OR is_public_holiday IS NULL)
+         / CAST(count(*) AS DOUBLE) AS share_dropped
+FROM enriched GROUP BY month
+"""
+
 SCAN_ZONE_LOOKUP = "SELECT CAST(LocationID AS INTEGER) AS LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 DEDUPE_ZONE_SHAPES = """
@@ -451,6 +463,7 @@ def reference_sql() -> dict[str, str]:
         "zone_month_earnings": ZONE_MONTH_EARNINGS,
         "service_hour_earnings": SERVICE_HOUR_EARNINGS,
         "earnings_by_weather": EARNINGS_BY_WEATHER,
+        "weather_coverage_by_month": WEATHER_COVERAGE_BY_MONTH,
         "scan_zone_lookup": SCAN_ZONE_LOOKUP,
         "dedupe_zone_shapes": DEDUPE_ZONE_SHAPES,
         "join_zone_lookup": JOIN_ZONE_LOOKUP,
