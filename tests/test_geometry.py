@@ -93,3 +93,61 @@ def test_geojson_polygon_is_wrapped(spark):
     spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(path)
     r = read_zone_shapes_geojson(spark, path).first()
     assert (r.OBJECTID, r.LocationID, r.geometry, r.parts, r.vertices) == (3, 7, [[ring]], 1, 4)
+
+
+def forward_lambert(lon: float, lat: float, plane: LambertConic) -> tuple[float, float]:
+    """Forward conic projection (degrees to plane units), written out from the textbook formulas."""
+    import math
+
+    n, af, rho0 = plane.constants()
+    phi = math.radians(lat)
+    es = plane.e * math.sin(phi)
+    t = math.tan(math.pi / 4 - phi / 2) / ((1 - es) / (1 + es)) ** (plane.e / 2)
+    rho = af * t**n
+    theta = n * math.radians(lon - plane.lon0)
+    x = rho * math.sin(theta) + plane.false_easting
+    y = rho0 - rho * math.cos(theta) + plane.false_northing
+    return x / plane.unit, y / plane.unit
+
+
+def test_reprojection_round_trips_through_forward_formula(spark, sf_small):
+    from farebox.functions.geometry import ZONE_PLANE
+
+    raw = {r.OBJECTID: r.geometry for r in maps.scan_zone_shapes(spark, sf_small).collect()}
+    projected = {r.OBJECTID: r.geometry for r in maps.reproject_zone_shapes(spark, sf_small).collect()}
+    worst = 0.0
+    for oid, geom in projected.items():
+        for poly, raw_poly in zip(geom, raw[oid]):
+            for ring, raw_ring in zip(poly, raw_poly):
+                for (lon, lat), (x, y) in zip(ring, raw_ring):
+                    fx, fy = forward_lambert(lon, lat, ZONE_PLANE)
+                    worst = max(worst, abs(fx - x), abs(fy - y))
+    assert worst < 1e-3
+
+
+def test_zone_centroids_match_exact_shoelace(spark, sf_small):
+    from fractions import Fraction
+
+    first = maps.dedupe_zone_shapes(spark, sf_small)
+    shapes = first.select("LocationID", reproject(F.col("geometry")).alias("g")).collect()
+    got = {r.LocationID: r for r in maps.zone_centroids(spark, sf_small).collect()}
+    for s in shapes:
+        area = cx = cy = Fraction(0)
+        for poly in s.g:
+            for i, ring in enumerate(poly):
+                pts = [(Fraction(x), Fraction(y)) for x, y in ring]
+                a = sx = sy = Fraction(0)
+                for (x1, y1), (x2, y2) in zip(pts[:-1], pts[1:]):
+                    cross = x1 * y2 - x2 * y1
+                    a += cross
+                    sx += (x1 + x2) * cross
+                    sy += (y1 + y2) * cross
+                a /= 2
+                w = abs(a) if i == 0 else -abs(a)
+                area += w
+                cx += w * sx / (6 * a)
+                cy += w * sy / (6 * a)
+        r = got[s.LocationID]
+        assert r.area_deg2 == pytest.approx(float(area), rel=1e-9)
+        assert r.lon == pytest.approx(float(cx / area), abs=1e-10)
+        assert r.lat == pytest.approx(float(cy / area), abs=1e-10)

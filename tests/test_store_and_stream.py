@@ -59,3 +59,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
 def test_streaming_totals_equal_batch_counts(spark, sf_small):
     demand = live.stream_zone_hour_demand(spark, sf_small).agg(F.sum("trips")).first()[0]
     assert demand == curate.clean_trips(spark, sf_small).count()
+
+
+def test_curate_trips_round_trip(spark, sf_small):
+    stored = store.curate_trips(spark, sf_small)
+    want = curate.enrich_trips(spark, sf_small)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_earnings_report_writes_every_summary(spark, sf_small):
+    from farebox.plans import analyse
+
+    got = {r.summary: r.rows for r in analyse.earnings_report(spark, sf_small).collect()}
+    assert got["zone_earnings"] == analyse.zone_earnings(spark, sf_small).count()
+    assert got["hourly_pivot"] == analyse.hourly_pivot(spark, sf_small).count()
+    assert got["service_boxplot"] == 2 and set(got) == {
+        "zone_earnings", "zone_demand", "hourly_profile", "hourly_pivot", "service_boxplot", "zone_classes"
+    }
