@@ -123,6 +123,22 @@ def metrics(scored: DataFrame, label: str, prediction: str = "prediction", featu
     return out
 
 
+def grouped_metrics(scored: DataFrame, label: str, group: str, prediction: str = "prediction") -> DataFrame:
+    """Per ``group``: rows, RMSE and R^2 about the group's own label mean (NULL when SST = 0), one grouped pass."""
+    s = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
+    err = F.col(label) - F.col(prediction)
+    g = s.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("sse"), F.var_pop(label).alias("var")
+    )
+    sst = F.col("var") * F.col("rows")
+    return g.select(
+        group,
+        "rows",
+        F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
+        F.when(sst != 0, 1 - F.col("sse") / sst).alias("r2"),
+    )
+
+
 def penalised_objective(model: LinearRegressionModel, fit: dict, reg_param: float, elastic_net: float) -> float:
     """(1/2n) SSE + lambda (alpha sum s_j |w_j| + (1 - alpha)/(2 s_y) sum s_j^2 w_j^2).
 

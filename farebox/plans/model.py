@@ -43,11 +43,11 @@ def feature_spec(spark: SparkSession, data_dir: str) -> m.FeatureSpec:
     )
 
 
-def model_frame(spark: SparkSession, data_dir: str, exact: bool = True,
-                handle_invalid: str = "skip") -> tuple[DataFrame, m.FeatureSpec]:
-    """(features vector, earnings, month) per enriched trip, and the feature layout."""
+def model_frame(spark: SparkSession, data_dir: str, exact: bool = True, handle_invalid: str = "skip",
+                extra: tuple[str, ...] = ()) -> tuple[DataFrame, m.FeatureSpec]:
+    """(features vector, earnings, month, *extra) per enriched trip, and the feature layout."""
     spec = feature_spec(spark, data_dir)
-    frame = m.assemble(enriched_trips(spark, data_dir, exact=exact), spec, [LABEL, "month"],
+    frame = m.assemble(enriched_trips(spark, data_dir, exact=exact), spec, [LABEL, "month", *extra],
                        handle_invalid=handle_invalid)
     return frame, spec
 
@@ -95,12 +95,17 @@ class ModelRun:
     test_metrics: dict = field(default_factory=dict)
     objectives: dict = field(default_factory=dict)
     outputs: str | None = None
+    group_metrics: dict = field(default_factory=dict)
 
 
 def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("linear", "lasso"),
-                 score: bool = True, save: bool = False, exact: bool = True) -> ModelRun:
-    """Fit the requested models on months 5..10 and (optionally) score and save month 11."""
-    frame, spec = model_frame(spark, data_dir, exact=exact)
+                 score: bool = True, save: bool = False, exact: bool = True,
+                 group: str | None = None) -> ModelRun:
+    """Fit the requested models on months 5..10 and (optionally) score and save month 11.
+
+    With ``group`` the holdout metrics are also computed per value of that column.
+    """
+    frame, spec = model_frame(spark, data_dir, exact=exact, extra=(group,) if group else ())
     frame = split_frame(frame).persist()
     try:
         counts = {r["split"]: r["rows"] for r in frame.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
@@ -121,6 +126,9 @@ def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("
             if score:
                 scored[name] = m.predict(model, test, LABEL)
                 run.test_metrics[name] = m.metrics(scored[name], LABEL)
+                if group:
+                    by = m.grouped_metrics(model.transform(test), LABEL, group)
+                    run.group_metrics[name] = [tuple(r) for r in by.collect()]
         if save:
             run.outputs = run_dir(spark, "predictions")
             write_outputs(run.outputs, scored, test.select(LABEL))
@@ -189,3 +197,18 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved holdout predictions of both models and the labels, read back; each folder is overwritten on rerun."""
     run = train_models(spark, data_dir, save=True)
     return read_outputs(spark, run.outputs)
+
+
+def model_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE and R^2 of the linear and lasso models for each service (Uber, Lyft).
+
+    One model serves both services; this shows whether it fits them equally well.
+    """
+    run = train_models(spark, data_dir, group="hvfhs_license_num")
+    names = {"HV0003": "Uber", "HV0005": "Lyft"}
+    rows = [
+        (model_name, names.get(code, code), n, rmse, r2)
+        for model_name, groups in run.group_metrics.items()
+        for code, n, rmse, r2 in groups
+    ]
+    return spark.createDataFrame(rows, "model string, service string, rows long, rmse double, r2 double")

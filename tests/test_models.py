@@ -74,3 +74,15 @@ def test_lasso_objective_by_hand(spark):
     w, b = fit.coefficients[0], fit.intercept
     want = np.sum((ys - b - w * xs) ** 2) / (2 * len(ys)) + 0.3 * xs.std() * abs(w)
     assert m.penalised_objective(fit, stats, 0.3, 1.0) == pytest.approx(want, rel=1e-9)
+
+
+def test_model_by_service_recombines_to_overall(spark, sf_small):
+    by = model.model_by_service(spark, sf_small).collect()
+    overall = {r["model"]: r for r in model.evaluate_predictions(spark, sf_small).collect()}
+    for name in ("linear", "lasso"):
+        parts = [r for r in by if r["model"] == name]
+        assert {r["service"] for r in parts} <= {"Uber", "Lyft"}
+        n = sum(r["rows"] for r in parts)
+        assert n == overall[name]["rows"]
+        sse = sum(r["rmse"] ** 2 * r["rows"] for r in parts)
+        assert (sse / n) ** 0.5 == pytest.approx(overall[name]["rmse"], rel=1e-9)
