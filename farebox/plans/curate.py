@@ -85,11 +85,12 @@ def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
             columns: Sequence[str] = presets.TRIM_COLUMNS) -> tuple[DataFrame, list[IqrBounds]]:
     """Sequential interquartile trims of ``clean_df``; returns survivors and the fitted bounds.
 
-    The fits read the cleaned rows once per step; with ``persist`` those rows are
-    kept (memory, spilling to disk) for the duration of the fits and released after.
-    The returned plan applies the bounds as literal filters over the source scan.
+    The fits read the cleaned rows once per step; with ``persist`` only the
+    trimmed columns are kept (memory, spilling to disk) for the duration of the
+    fits and released after. The returned plan applies the bounds as literal
+    filters over the source scan.
     """
-    cached = spread(clean_df).persist() if persist else clean_df
+    cached = spread(clean_df.select(*columns)).persist() if persist else clean_df
     try:
         hint = cached.count() if exact else None
         _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact, rows_hint=hint)
@@ -126,9 +127,9 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     """Trimmed trips with standardised distance, pickup-hour weather and the holiday flag.
 
     Distance moments are fitted after the fourth trim (driver pay), before the
-    earnings trims, as the study does.
+    earnings trims, as the study does. Only the trimmed columns are cached for the fits.
     """
-    cached = spread(clean_df).persist() if persist else clean_df
+    cached = spread(clean_df.select(*presets.TRIM_COLUMNS)).persist() if persist else clean_df
     try:
         hint = cached.count() if exact else None
         split = presets.TRIMS_BEFORE_SCALING

@@ -22,17 +22,24 @@ log = logging.getLogger(__name__)
 
 
 def write_months(df: DataFrame, path: str, months: Sequence[int], month_col: str = "month",
-                 order_col: str | None = "pickup_datetime", partitions: int | None = None) -> None:
+                 order_col: str | None = "pickup_datetime", cluster: str = "local",
+                 partitions: int | None = None) -> None:
     """Write the rows of ``months`` under ``path/month=N``, replacing only those months.
 
-    Rows are range-partitioned on (month, ``order_col``) before the write, so each
-    task writes one contiguous slice of one month: few, large files per month,
-    sorted by pickup time for row-group pruning on later reads.
+    ``cluster='local'`` (default) sorts each task's rows by (month, ``order_col``)
+    without a shuffle: trip files arrive in pickup order, so a task mostly holds
+    one month and writes one sorted file. ``cluster='range'`` range-partitions the
+    rows on the same keys first (one shuffle), for inputs in no time order, so each
+    task writes one contiguous slice of one month. Either way the files are sorted
+    by pickup time, which lets later reads skip row groups.
     """
     out = df.where(F.col(month_col).isin([int(m) for m in months]))
     keys = [month_col] + ([order_col] if order_col else [])
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = out.repartitionByRange(n, *keys)
+    if cluster == "range":
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *keys)
+    else:
+        out = out.sortWithinPartitions(*keys)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
