@@ -9,6 +9,7 @@ scanned columns still push down into the Parquet scan.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ from farebox.sources.weather import clean_weather
 
 TRIPS, WEATHER, HOLIDAYS = "hvfhv_trips", "weather_hourly", "holidays"
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- readers
 
@@ -236,7 +239,7 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = moments_frame(clean_trips(spark, data_dir), ["trip_miles", "trip_time"]).select(
         F.lit("trips").alias("source"), "*"
     )
-    weather = moments_frame(ingest_weather(spark, data_dir), ["feelslike", "precip"]).select(
+    weather = moments_frame(weather_rows(spark, data_dir), ["feelslike", "precip"]).select(
         F.lit("weather").alias("source"), "*"
     )
     return trips.unionByName(weather)
@@ -317,14 +320,25 @@ def curated_trips(spark: SparkSession, data_dir: str, exact: bool = True) -> Dat
 
 # ---------------------------------------------------------------- queries: weather and holidays
 
-def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather hours of the study window: datetime, feelslike, precip and the filled preciptype."""
     return weather_window(raw_weather(spark, data_dir)).select(*WEATHER_COLUMNS)
 
 
+def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather hours of the study window, after counting the raw table's missing values per column.
+
+    The counts (one small aggregate) are logged, as the basis for the imputation
+    of the precipitation type; the returned rows are :func:`weather_rows`.
+    """
+    counts = null_count_row(raw_weather(spark, data_dir)).first().asDict()
+    log.info("missing values per raw weather column: %s", {k: v for k, v in counts.items() if v})
+    return weather_rows(spark, data_dir)
+
+
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study-window weather with standardised feelslike and precip and the preciptype index."""
-    return weather_feature_rows(ingest_weather(spark, data_dir))
+    return weather_feature_rows(weather_rows(spark, data_dir))
 
 
 def weather_hour_check(spark: SparkSession, data_dir: str, start: str = presets.WINDOW_START,
@@ -360,7 +374,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips left-joined to the weather of their pickup hour."""
     trips = clean_trips(spark, data_dir).select("pickup_datetime", "PULocationID", "earnings_per_hour")
-    joined = join_hourly(trips, ingest_weather(spark, data_dir), check_unique=True)
+    joined = join_hourly(trips, weather_rows(spark, data_dir), check_unique=True)
     return joined.select(
         "pickup_datetime", "PULocationID", "earnings_per_hour", "pickup_hour", "datetime", "feelslike", "precip",
         "preciptype",

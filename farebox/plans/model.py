@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox import presets
 from farebox.operators import models as m
 from farebox.operators.encode import index_column, labels_by_column, labels_of, one_hot, vocabulary
-from farebox.plans.curate import clean_trips, encoder_rows, enriched_trips, ingest_weather
+from farebox.plans.curate import clean_trips, encoder_rows, enriched_trips, weather_rows
 from farebox.session import run_dir
 from farebox.sources.predictions import read_outputs, write_outputs
 
@@ -26,7 +26,7 @@ def feature_spec(spark: SparkSession, data_dir: str) -> m.FeatureSpec:
     """The study's feature layout with vocabularies fitted on the pre-plausibility trips and weather hours."""
     trip_vocab = vocabulary(encoder_rows(spark, data_dir), presets.TRIP_CATEGORIES)
     labels = {c: tuple(v) for c, v in labels_by_column(trip_vocab, presets.TRIP_CATEGORIES).items()}
-    weather_vocab = vocabulary(ingest_weather(spark, data_dir), ["preciptype"])
+    weather_vocab = vocabulary(weather_rows(spark, data_dir), ["preciptype"])
     labels["preciptype"] = tuple(labels_of(weather_vocab, "preciptype"))
     return m.FeatureSpec(
         (
