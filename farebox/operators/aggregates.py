@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from farebox.functions.earnings import log1p
 from farebox.functions.labels import service_name
-from farebox.operators.quantiles import interpolated_quantiles
+from farebox.operators.quantiles import (
+    FULL_SKETCH_ROWS,
+    interpolate,
+    interpolated_quantiles,
+    interpolation_ranks,
+    small_group_order_statistics,
+)
 from farebox.session import spread
 
 
@@ -62,10 +68,12 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot statistics of ``value`` per ``group`` (a handful of groups, such as services).
 
     Quartiles and median interpolate linearly between order statistics
-    (position p * (n - 1)), found per group with the distributed exact
-    order-statistic routine; whiskers are the most extreme values within
-    1.5 * IQR of the box and ``outliers`` counts the values beyond, in one
-    grouped pass with the fences as literals.
+    (position p * (n - 1)). Groups of at most two million values get all their
+    order statistics from one pass of per-group full-resolution sketches;
+    larger groups use the distributed exact order-statistic routine per group.
+    Whiskers are the most extreme values within 1.5 * IQR of the box and
+    ``outliers`` counts the values beyond, in one grouped pass with the fences
+    as literals.
     """
     df = spread(df).persist()
     try:
@@ -75,15 +83,29 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def _box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    groups = [r[0] for r in df.select(group).where(F.col(group).isNotNull()).distinct().limit(1000).collect()]
-    stats, fence_lo, fence_hi = [], F.lit(None).cast("double"), F.lit(None).cast("double")
-    for g in sorted(groups):
-        q = interpolated_quantiles(df.where(F.col(group) == g), value, (0.25, 0.5, 0.75))
-        q1, med, q3 = q.values
-        if q1 is None:
-            continue
+    probs = (0.25, 0.5, 0.75)
+    counts = {
+        r[0]: r[1]
+        for r in df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(value)).limit(1001).collect()
+        if r[1] > 0
+    }
+    if len(counts) > 1000:
+        raise ValueError(f"box statistics are for a handful of groups; {group} has more than 1000")
+    quartiles: dict = {}
+    if counts and max(counts.values()) <= FULL_SKETCH_ROWS:
+        ranks = {g: [r for p in probs for r in interpolation_ranks(p, n)] for g, n in counts.items()}
+        stats = small_group_order_statistics(df, group, value, ranks, counts)
+        for g, n in counts.items():
+            v = stats[g]
+            quartiles[g] = tuple(interpolate(p, n, v[2 * i], v[2 * i + 1]) for i, p in enumerate(probs))
+    else:
+        for g in counts:
+            quartiles[g] = interpolated_quantiles(df.where(F.col(group) == g), value, probs).values
+    rows, fence_lo, fence_hi = [], F.lit(None).cast("double"), F.lit(None).cast("double")
+    for g in sorted(counts):
+        q1, med, q3 = quartiles[g]
         iqr = q3 - q1
-        stats.append((g, q.n, q1, med, q3, iqr))
+        rows.append((g, counts[g], q1, med, q3, iqr))
         fence_lo = F.when(F.col(group) == g, F.lit(q1 - 1.5 * iqr)).otherwise(fence_lo)
         fence_hi = F.when(F.col(group) == g, F.lit(q3 + 1.5 * iqr)).otherwise(fence_hi)
     x = F.col(value)
@@ -93,9 +115,8 @@ def _box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         F.max(F.when(inside, x)).alias("whisker_high"),
         F.count_if(x.isNotNull() & ~inside).cast("long").alias("outliers"),
     )
-    spark = df.sparkSession
-    box = spark.createDataFrame(
-        stats, f"{group} string, n long, q1 double, median double, q3 double, iqr double"
+    box = df.sparkSession.createDataFrame(
+        rows, f"{group} string, n long, q1 double, median double, q3 double, iqr double"
     )
     return box.join(whiskers, group, "left").select(
         group, "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers"

@@ -225,25 +225,45 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25,
     return q if q.values else Quantiles(column, q.rows, 0, tuple(None for _ in probs))
 
 
-def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> Quantiles:
-    """Quantiles interpolated linearly between order statistics at position p * (n - 1), 0-based."""
+def interpolation_ranks(p: float, n: int) -> tuple[int, int]:
+    """1-based ranks of the two order statistics around position p * (n - 1), 0-based."""
+    h = p * (n - 1)
+    return math.floor(h) + 1, math.ceil(h) + 1
+
 
-    def ranks(n: int) -> list[int]:
-        out = []
-        for p in probs:
-            h = p * (n - 1)
-            out += [math.floor(h) + 1, math.ceil(h) + 1]
-        return out
+def interpolate(p: float, n: int, lo: float, hi: float) -> float:
+    """The value at position p * (n - 1) between the order statistics ``lo`` and ``hi``."""
+    h = p * (n - 1)
+    return lo + (h - math.floor(h)) * (hi - lo)
 
-    q = exact_order_statistics(df, column, probs, ranks)
+
+def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> Quantiles:
+    """Quantiles interpolated linearly between order statistics at position p * (n - 1), 0-based."""
+    q = exact_order_statistics(df, column, probs, lambda n: [r for p in probs for r in interpolation_ranks(p, n)])
     if not q.values:
         return Quantiles(column, q.rows, 0, tuple(None for _ in probs))
-    vals = []
-    for i, p in enumerate(probs):
-        h = p * (q.n - 1)
-        lo, hi = q.values[2 * i], q.values[2 * i + 1]
-        vals.append(lo + (h - math.floor(h)) * (hi - lo))
-    return Quantiles(column, q.rows, q.n, tuple(vals))
+    vals = tuple(interpolate(p, q.n, q.values[2 * i], q.values[2 * i + 1]) for i, p in enumerate(probs))
+    return Quantiles(column, q.rows, q.n, vals)
+
+
+def small_group_order_statistics(df: DataFrame, group: str, column: str,
+                                 ranks: dict[object, Sequence[int]], counts: dict[object, int]) -> dict:
+    """Values at 1-based ranks per group, exactly, in one pass, for groups of at most ``FULL_SKETCH_ROWS`` values.
+
+    Each group gets a full-resolution sketch of its own values (accuracy at least
+    4 n never merges entries); asking for rank r at (r - 1/2) / n makes the
+    sketch's ceil(q * n) land on r exactly.
+    """
+    aggs, keys = [], list(ranks)
+    for i, g in enumerate(keys):
+        n = counts[g]
+        if n > FULL_SKETCH_ROWS:
+            raise ValueError(f"group {g!r} holds {n} values, above the one-pass bound")
+        qs = [(r - 0.5) / n for r in ranks[g]]
+        values = F.when(F.col(group) == F.lit(g), F.col(column))
+        aggs.append(F.percentile_approx(values, qs, max(10_000, 4 * n)).alias(f"g{i}"))
+    row = df.agg(*aggs).first()
+    return {g: tuple(row[f"g{i}"]) for i, g in enumerate(keys)}
 
 
 def quartiles(df: DataFrame, column: str, exact: bool = False, k: int = 2048,

@@ -227,3 +227,22 @@ def test_two_level_sketch_merge(spark):
     two = sketch_quantiles(df, "x", (0.25, 0.75), k=4096, groups=4)
     assert one.values == two.values == (500.0, 1500.0)
     assert (two.rows, two.n) == (2000, 2000)
+
+
+def test_box_stats_paths_agree(spark, monkeypatch):
+    import random
+
+    import farebox.operators.aggregates as aggregates
+
+    rng = random.Random(9)
+    rows = [("a" if i % 3 else "b", round(rng.gauss(4, 1), 3)) for i in range(3000)] + [("a", 40.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    one_pass = sorted(map(tuple, box_stats(df, "g", "x").collect()))
+    monkeypatch.setattr(aggregates, "FULL_SKETCH_ROWS", 0)
+    per_group = sorted(map(tuple, box_stats(df, "g", "x").collect()))
+    assert one_pass == per_group
+    import numpy as np
+
+    xs = np.array([v for g, v in rows if g == "a"])
+    a = [r for r in one_pass if r[0] == "a"][0]
+    assert a[2:5] == pytest.approx(tuple(np.percentile(xs, [25, 50, 75])), rel=1e-12)
