@@ -76,3 +76,18 @@ def test_earnings_report_writes_every_summary(spark, sf_small):
     assert got["service_boxplot"] == 2 and set(got) == {
         "zone_earnings", "zone_demand", "hourly_profile", "hourly_pivot", "service_boxplot", "zone_classes"
     }
+
+
+def test_read_declared_keeps_stored_metadata(spark):
+    from pyspark.sql import types as T
+
+    path = tempfile.mkdtemp(prefix="meta-") + "/t"
+    df = spark.createDataFrame([(1, 2.5)], "k int, v double")
+    df = df.withMetadata("v", {"unit": "dollars"})
+    df.write.parquet(path)
+    declared = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.DoubleType()),
+                             T.StructField("absent", T.StringType())])
+    back = read_declared(spark, path, declared)
+    assert back.schema["v"].metadata == {"unit": "dollars"}
+    assert back.schema["k"].dataType == T.LongType()
+    assert back.first().asDict() == {"k": 1, "v": 2.5, "absent": None}
