@@ -13,18 +13,22 @@ def decimal_text(x: Column) -> Column:
     notation outside [1e-3, 1e7); those values are rewritten in plain form.
     """
     s = x.cast("string")
-    plain = F.regexp_replace(x.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1")
+    plain = F.regexp_replace(x.try_cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1")
     plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
 
 
-def trip_key(seed: int, ts: str = "pickup_datetime", parts: tuple[str, ...] = (
-    "PULocationID", "trip_miles", "trip_time", "tips", "driver_pay"
-)) -> Column:
-    """'{seed}:' followed by the pickup time and trip measures joined by '|'."""
-    fields = [F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss")]
-    for p in parts:
-        fields.append(F.col(p).cast("string") if p in ("PULocationID", "trip_time") else decimal_text(F.col(p)))
+# Fields of a trip's content key, in order: integers print as digits, doubles as decimal text.
+KEY_INTEGERS = ("PULocationID", "trip_time")
+KEY_ORDER = ("PULocationID", "trip_miles", "trip_time", "tips", "driver_pay")
+
+
+def trip_key(seed: int, ts: str = "pickup_datetime") -> Column:
+    """'{seed}:' then the pickup time (yyyy-MM-dd HH:mm:ss) and the trip measures, joined by '|'."""
+    def text(c: str) -> Column:
+        return F.col(c).cast("string") if c in KEY_INTEGERS else decimal_text(F.col(c))
+
+    fields = [F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss")] + [text(c) for c in KEY_ORDER]
     return F.concat(F.lit(f"{seed}:"), F.concat_ws("|", *fields))
 
 

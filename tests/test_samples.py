@@ -40,3 +40,15 @@ def test_preview_rows_are_clean_rows(spark, sf_small):
     rows = curate.preview_rows(spark, sf_small)
     assert rows.count() == 5
     assert rows.exceptAll(curate.clean_trips(spark, sf_small)).count() == 0
+
+
+def test_decimal_text_is_plain(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.functions.hashing import decimal_text
+
+    values = [3.2, 12.0, 0.1 + 0.2, 1e7, 12345678.9, 1.5e-4, 0.0, -2.5, 1e30]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(decimal_text(F.col("x"))).collect()]
+    assert got[:8] == ["3.2", "12.0", "0.30000000000000004", "10000000.0", "12345678.9", "0.00015", "0.0", "-2.5"]
+    assert got[8] is not None
