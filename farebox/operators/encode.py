@@ -68,12 +68,9 @@ def index_column(df: DataFrame, vocab: DataFrame, column: str, index_col: str,
     out = df.join(table, F.col(column).cast("string") == F.col("__v"), "left").drop("__v")
     if handle_invalid == "skip":
         return out.where(F.col(index_col).isNotNull())
-    return out.withColumn(
-        index_col,
-        F.when(F.col(index_col).isNotNull(), F.col(index_col)).otherwise(
-            F.raise_error(F.concat(F.lit(f"unseen category in {column}: "), F.coalesce(F.col(column).cast("string"), F.lit("NULL"))))
-        ),
-    )
+    shown = F.coalesce(F.col(column).cast("string"), F.lit("NULL"))
+    unseen = F.raise_error(F.concat(F.lit(f"unseen category in {column}: "), shown))
+    return out.withColumn(index_col, F.when(F.col(index_col).isNotNull(), F.col(index_col)).otherwise(unseen))
 
 
 def one_hot(index: Column, categories: int) -> Column:

@@ -257,11 +257,12 @@ def column_quartiles(spark: SparkSession, data_dir: str, column: str = "trip_mil
 
 def column_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile bounds of every trimmed trip measure."""
-    df = clean_trips(spark, data_dir).persist()
+    df = spread(clean_trips(spark, data_dir).select(*presets.TRIM_COLUMNS)).persist()
     try:
+        n_rows = df.count()
         rows = []
         for c in presets.TRIM_COLUMNS:
-            q = exact_quantiles(df, c)
+            q = exact_quantiles(df, c, rows_hint=n_rows)
             b = bounds_from(c, q.rows, q.n, q.values[0], q.values[1])
             f = (lambda x: None if x is None else float(x))
             rows.append((c, q.n, f(b.q1), f(b.q3), f(b.iqr), b.multiplier, f(b.lower), f(b.upper)))
