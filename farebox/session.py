@@ -14,14 +14,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach, and jobs
-    keep their outputs and streaming checkpoints below it. Only a session without
-    the setting (a local run) gets a fresh local folder, which is then recorded as
-    the session's checkpoint folder so later calls agree.
+    keep their outputs and streaming checkpoints below it; a cluster session
+    without it is refused rather than writing to one machine's disk. Only a local
+    session without the setting gets a fresh local folder, which is then recorded
+    as the session's checkpoint folder so later calls agree.
     """
     base = spark.conf.get(_CHECKPOINT_KEY, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on shared storage before running jobs that write")
         base = tempfile.mkdtemp(prefix="farebox-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set(_CHECKPOINT_KEY, base)
