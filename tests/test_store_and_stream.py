@@ -91,3 +91,24 @@ def test_read_declared_keeps_stored_metadata(spark):
     assert back.schema["v"].metadata == {"unit": "dollars"}
     assert back.schema["k"].dataType == T.LongType()
     assert back.first().asDict() == {"k": 1, "v": 2.5, "absent": None}
+
+
+def test_compacted_totals_equal_plain_totals(spark, sf_small):
+    from farebox.streaming.trips import partial_sums, totals
+
+    base = tempfile.mkdtemp(prefix="stream-compact-")
+    raw = spark.read.parquet(f"{sf_small}/hvfhv_trips.parquet")
+    for part in raw.randomSplit([0.25, 0.25, 0.25, 0.25], seed=3):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/source")
+    keys = ["PULocationID", "pickup_hour"]
+    partial_sums(spark, f"{base}/source", f"{base}/partials", f"{base}/ckpt", keys,
+                 compact_every=2, compacted=f"{base}/compacted")
+    plain = totals(spark, f"{base}/partials", keys)
+    folded = totals(spark, f"{base}/partials", keys, compacted=f"{base}/compacted")
+    assert spark.read.parquet(f"{base}/compacted").select("upto").distinct().count() >= 1
+    a = {(r[0], r[1]): (r.trips, r.avg_earnings_per_hour) for r in plain.collect()}
+    b = {(r[0], r[1]): (r.trips, r.avg_earnings_per_hour) for r in folded.collect()}
+    assert a.keys() == b.keys()
+    for k, (trips, avg) in a.items():
+        assert b[k][0] == trips and abs(b[k][1] - avg) <= 1e-12 * max(1.0, abs(avg))
+    assert sum(t for t, _ in b.values()) == curate.clean_trips(spark, sf_small).count()
