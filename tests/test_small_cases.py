@@ -246,3 +246,11 @@ def test_box_stats_paths_agree(spark, monkeypatch):
     xs = np.array([v for g, v in rows if g == "a"])
     a = [r for r in one_pass if r[0] == "a"][0]
     assert a[2:5] == pytest.approx(tuple(np.percentile(xs, [25, 50, 75])), rel=1e-12)
+
+
+def test_marker_label_rounds_shortest_text_half_up(spark):
+    from farebox.functions.labels import marker_label
+
+    df = spark.createDataFrame([("Zöne ", 1.005), ("A/B", 4.185), ("C", 3.0), ("D", 2.675)], "z string, v double")
+    got = [r[0] for r in df.select(marker_label(F.col("z"), F.col("v"))).collect()]
+    assert got == ["Zöne  -> 1.01", "A/B -> 4.19", "C -> 3.00", "D -> 2.68"]
