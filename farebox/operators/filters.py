@@ -52,18 +52,22 @@ def plausible_rule(rules: Sequence[tuple[str, str, float]] = presets.PLAUSIBLE_R
 
 def filter_membership(df: DataFrame, codes: Sequence[str] = presets.LICENCE_CODES,
                       column: str = "hvfhs_license_num") -> DataFrame:
+    """Rows whose ``column`` equals one of ``codes`` exactly."""
     return df.where(licence_rule(codes, column))
 
 
 def filter_time_range(df: DataFrame, column: str = "pickup_datetime", start: str = presets.WINDOW_START,
                       end: str = presets.WINDOW_END) -> DataFrame:
+    """Rows with start <= ``column`` < end."""
     return df.where(window_rule(start, end, column))
 
 
 def filter_id_range(df: DataFrame, column: str = "PULocationID", lo: int = presets.ZONE_MIN,
                     hi: int = presets.ZONE_MAX) -> DataFrame:
+    """Rows with lo <= ``column`` <= hi."""
     return df.where(zone_rule(lo, hi, column))
 
 
 def filter_plausible(df: DataFrame, rules: Sequence[tuple[str, str, float]] = presets.PLAUSIBLE_RULES) -> DataFrame:
+    """Rows passing every (column, operator, bound) rule."""
     return df.where(plausible_rule(rules))

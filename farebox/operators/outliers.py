@@ -49,6 +49,7 @@ def multiplier(rows: int) -> float | None:
 
 def bounds_from(column: str, rows: int, n: int, q1, q3, floor: float | None = 0.0,
                 skip_zero_iqr: bool = False) -> IqrBounds:
+    """Bounds of the rule from the row count and quartiles; ``floor`` None leaves the lower bound unclipped."""
     k = multiplier(rows)
     if q1 is None or q3 is None or k is None:
         return IqrBounds(column, rows, n, q1, q3, k, None, None)

@@ -66,5 +66,6 @@ def zscore_many(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[
 
 
 def zscore(df: DataFrame, column: str) -> tuple[DataFrame, Moments]:
+    """Standardise one column; returns the frame with ``{column}_standardised`` and its moments."""
     out, m = zscore_many(df, [column])
     return out, m[0]

@@ -49,10 +49,12 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly weather table as stored."""
     return spark.read.parquet(table_path(data_dir, WEATHER))
 
 
 def raw_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked yearly holiday lists as stored."""
     return spark.read.parquet(table_path(data_dir, HOLIDAYS))
 
 
@@ -169,6 +171,7 @@ def ingest_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips under the declared types, the input of every cleaning rule."""
     return ingest_raw_trips(spark, data_dir)
 
 

@@ -71,6 +71,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_frame(frame: DataFrame) -> DataFrame:
+    """The model frame with its train (months 5..10) or test (month 11) label; other months removed."""
     return m.temporal_split(frame, presets.TRAIN_MONTHS, presets.TEST_MONTH)
 
 
