@@ -39,7 +39,7 @@ def stream_hourly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(spark, f"{base}/partials", ["pickup_hour"]).select("pickup_hour", "trips", "avg_earnings_per_hour")
 
 
-def ingest_months(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def ingest_months(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1000) -> DataFrame:
     """Incrementally append cleaned trips of newly arrived files to the month-partitioned table.
 
     Safe to stop and rerun with the same ``checkpoint``: committed files are not

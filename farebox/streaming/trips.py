@@ -1,7 +1,8 @@
 """Structured Streaming versions of the cleaning stage and its running summaries.
 
-Trip files are read as a file stream (oldest first, ``max_files`` per
-micro-batch) and pass through exactly the batch cleaning rules. Each job keeps a
+Trip files are read as a file stream (oldest first, at most ``max_files``
+per micro-batch, 1,000 by default, so a large backlog runs as a few large
+batches) and pass through exactly the batch cleaning rules. Each job keeps a
 checkpoint, so a stopped job restarts after the last committed micro-batch:
 no file is read twice into the output and none is skipped.
 
@@ -25,13 +26,13 @@ from farebox.plans.curate import clean
 from farebox.sources.trips import conform
 
 
-def trip_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:
     """Raw trip files under ``source`` (a folder or glob) as a stream, with the stored schema."""
     schema = spark.read.parquet(source).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def clean_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def clean_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:
     """The cleaned-trip stream: the batch cleaning rules over the raw stream."""
     return clean(conform(trip_stream(spark, source, max_files)))
 
@@ -43,7 +44,7 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def append_clean(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1,
+def append_clean(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1000,
                  partition_by: str | None = None) -> None:
     """Append cleaned trips of all files not yet committed to ``table`` (Parquet file sink)."""
     writer = clean_stream(spark, source, max_files).writeStream.format("parquet").outputMode("append")
@@ -57,7 +58,7 @@ SUMS = ["trips", "eph_sum", "eph_n"]
 
 
 def partial_sums(spark: SparkSession, source: str, partials: str, checkpoint: str, keys: list[str],
-                 max_files: int = 1, compact_every: int | None = None, compacted: str | None = None) -> None:
+                 max_files: int = 1000, compact_every: int | None = None, compacted: str | None = None) -> None:
     """Write, per micro-batch, trip counts and earnings sums per ``keys`` under ``partials/batch=N``.
 
     With ``compact_every`` = K, every K-th batch also folds all partials so far

@@ -101,7 +101,7 @@ def test_compacted_totals_equal_plain_totals(spark, sf_small):
     for part in raw.randomSplit([0.25, 0.25, 0.25, 0.25], seed=3):
         part.coalesce(1).write.mode("append").parquet(f"{base}/source")
     keys = ["PULocationID", "pickup_hour"]
-    partial_sums(spark, f"{base}/source", f"{base}/partials", f"{base}/ckpt", keys,
+    partial_sums(spark, f"{base}/source", f"{base}/partials", f"{base}/ckpt", keys, max_files=1,
                  compact_every=2, compacted=f"{base}/compacted")
     plain = totals(spark, f"{base}/partials", keys)
     folded = totals(spark, f"{base}/partials", keys, compacted=f"{base}/compacted")
