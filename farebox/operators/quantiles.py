@@ -8,11 +8,11 @@ Exact mode returns, for each probability p, the smallest value v with at least
 ceil(p * n) of the n non-null values at or below v. It never gathers the column
 in one place. The usual path brackets each wanted rank between two sketch
 quantiles and then counts: only the distinct values inside the narrow brackets
-and one count per gap between them reach the driver (a bounded number). The
-general path, used when a bracket is too wide, reduces the column to a (value,
-count) histogram with map-side combine, cuts it into ranges at approximate split
-points and takes a running count per range (a window partitioned by range) plus
-the offset of all lower ranges.
+and one count per gap between them reach the driver (a bounded number). When a
+bracket holds too many distinct values, it is narrowed by sketching only its own
+rows, round by round, until its values fit; a bracket that missed its rank is
+opened on that side. Inputs known to hold at most two million rows are answered
+by one full-resolution sketch pass instead.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -87,50 +86,68 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25,
     return sketch_quantiles(df, column, probs, k)
 
 
-def value_histogram(df: DataFrame, column: str) -> DataFrame:
-    """(v, cnt) for every distinct value of ``column``, NULL included as its own row."""
-    return df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+def value_at_rank(df: DataFrame, column: str, r: int, lo=None, hi=None, k: int = 4096,
+                  max_values: int = 200_000, rounds: int = 12):
+    """The value at 1-based rank ``r`` of the non-null values of ``column``, exactly.
 
-
-def order_statistics_by_ranges(df: DataFrame, column: str, ranks_for: Callable[[int], Sequence[int]],
-                               ranges: int = 512) -> Quantiles:
-    """Values at 1-based ranks, for any number of distinct values (the general path).
-
-    ``ranks_for(n)`` gives the wanted ranks once the non-null count n is known.
-    The value at rank r is the smallest v with at least r values <= v.
+    ``lo`` and ``hi`` (None for open) bracket the value. Each round counts, in
+    one pass, the values below the bracket, inside it and equal to either end:
+    a rank that falls on an end is answered by that end, and otherwise the ends
+    are excluded, so a heavily repeated end value never stalls the search. When
+    the open interval holds at most ``max_values`` distinct values their counts
+    reach the driver and the rank is read off; otherwise a sketch of just those
+    rows narrows the bracket by roughly ``1 / (6 * sketch_error(k))``, and a
+    bracket that missed its rank is opened on the side it missed. Memory stays
+    bounded at every step.
     """
-    hist = value_histogram(df, column).persist()
-    try:
-        stats = hist.agg(
-            F.sum("cnt").alias("rows"), F.sum(F.when(F.col("v").isNotNull(), F.col("cnt"))).alias("n")
+    c = F.col(column)
+    for _ in range(rounds):
+        closed = c.isNotNull()
+        if lo is not None:
+            closed = closed & (c >= F.lit(lo))
+        if hi is not None:
+            closed = closed & (c <= F.lit(hi))
+        counts = df.agg(
+            F.count_if(c < F.lit(lo) if lo is not None else F.lit(False)).alias("below"),
+            F.count_if(closed).alias("held"),
+            F.count_if(c == F.lit(lo) if lo is not None else F.lit(False)).alias("at_lo"),
+            F.count_if(c == F.lit(hi) if hi is not None else F.lit(False)).alias("at_hi"),
         ).first()
-        rows, n = int(stats["rows"] or 0), int(stats["n"] or 0)
-        if n == 0:
-            return Quantiles(column, rows, 0, ())
-        ranks = list(ranks_for(n))
-        cuts = sketch_quantiles(hist, "v", [i / ranges for i in range(1, ranges)], k=4 * ranges).values
-        inner = sorted({s for s in cuts if s is not None and math.isfinite(s)})
-        splits = [-math.inf] + inner + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="vd", outputCol="range", handleInvalid="keep").transform(
-            hist.where(F.col("v").isNotNull()).withColumn("vd", F.col("v").cast("double"))
-        )
-        # One row per range (at most ``ranges``): the count of all lower ranges.
-        totals = bucketed.groupBy("range").agg(F.sum("cnt").alias("range_rows"))
-        offsets = totals.select(
-            "range",
-            F.coalesce(
-                F.sum("range_rows").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ).alias("offset"),
+        below, held, at_lo, at_hi = (int(counts[x]) for x in ("below", "held", "at_lo", "at_hi"))
+        if r <= below:
+            lo = None
+            continue
+        if r > below + held:
+            hi = None
+            continue
+        if lo is not None and r <= below + at_lo:
+            return lo
+        if hi is not None and r > below + held - at_hi:
+            return hi
+        inside = c.isNotNull()
+        if lo is not None:
+            inside = inside & (c > F.lit(lo))
+        if hi is not None:
+            inside = inside & (c < F.lit(hi))
+        below += at_lo
+        held -= at_lo + (at_hi if hi is not None and hi != lo else 0)
+        # A bracket of at most k rows is small whatever the cap: the sketch cannot narrow it further.
+        cap = max(max_values, held) if held <= k else max_values
+        hist = (
+            df.where(inside).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+            .limit(cap + 1).collect()
         )
-        running = Window.partitionBy("range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = bucketed.join(F.broadcast(offsets), "range").withColumn(
-            "cum", F.col("offset") + F.sum("cnt").over(running)
-        )
-        row = cum.agg(*[F.min(F.when(F.col("cum") >= r, F.col("v"))).alias(f"r{i}") for i, r in enumerate(ranks)]).first()
-        return Quantiles(column, rows, n, tuple(row[f"r{i}"] for i in range(len(ranks))))
-    finally:
-        hist.unpersist()
+        if len(hist) <= cap:
+            cum = below
+            for v, cnt in sorted((row["v"], row["cnt"]) for row in hist):
+                cum += cnt
+                if cum >= r:
+                    return v
+        p = (r - below) / held
+        delta = 3.0 * sketch_error(k) + 1.0 / held
+        narrowed = sketch_quantiles(df.where(inside), column, [max(0.0, p - delta), min(1.0, p + delta)], k)
+        lo, hi = narrowed.values
+    raise RuntimeError(f"rank {r} of {column} not resolved in {rounds} rounds")
 
 
 def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
@@ -145,7 +162,7 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
     survive the map-side combine, inside them one row per distinct value. At most
     ``max_bracket_values`` rows reach the driver, which reads each rank off the
     running count. Should a bracket miss its rank or hold too many distinct
-    values, the general range-window path answers instead.
+    values, :func:`value_at_rank` refines that rank from its bracket.
     """
     c = F.col(column)
     delta = 3.0 * sketch_error(k)
@@ -174,7 +191,9 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
         .collect()
     )
     if len(hist) > cap:
-        return order_statistics_by_ranges(df, column, ranks_for)
+        pairs = [brackets[i // per_rank] for i in range(len(ranks))]
+        values = tuple(value_at_rank(df, column, r, a, b, k) for r, (a, b) in zip(ranks, pairs))
+        return Quantiles(column, rows, n, values)
     values = sorted((r["v"], r["cnt"]) for r in hist if r["v"] is not None)
     outside = [(r["seg"], r["cnt"]) for r in hist if r["v"] is None]
     out = []
@@ -192,7 +211,7 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
                     found = v
                     break
         if found is None:
-            return order_statistics_by_ranges(df, column, ranks_for)
+            found = value_at_rank(df, column, r, a, b, k)
         out.append(found)
     return Quantiles(column, rows, n, tuple(out))
 

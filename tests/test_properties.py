@@ -63,3 +63,13 @@ def test_one_hot_rows_sum_to_zero_or_one(spark, cats):
     for r in rows:
         assert len(r.v) == k - 1 and sum(r.v) in (0.0, 1.0)
         assert (sum(r.v) == 0.0) == (r.i == k - 1)
+
+
+@SETTINGS
+@given(xs=st.lists(st.integers(-20, 20).map(lambda v: v / 2), min_size=1, max_size=300), data=st.data())
+def test_rank_refinement_finds_every_rank(spark, xs, data):
+    from farebox.operators.quantiles import value_at_rank
+
+    r = data.draw(st.integers(1, len(xs)))
+    df = frame(spark, xs + [None])
+    assert value_at_rank(df, "x", r, k=64, max_values=2) == sorted(xs)[r - 1]

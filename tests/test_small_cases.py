@@ -14,7 +14,12 @@ from farebox.operators import filters
 from farebox.operators.encode import index_column, one_hot, vocabulary
 from farebox.operators.enrich import flag_holiday
 from farebox.operators.outliers import iqr_trim, iqr_trim_sequential
-from farebox.operators.quantiles import exact_quantiles, interpolated_quantiles, order_statistics_by_ranges
+from farebox.operators.quantiles import (
+    exact_order_statistics,
+    exact_quantiles,
+    interpolated_quantiles,
+    value_at_rank,
+)
 from farebox.operators.standardise import zscore
 from farebox.operators.aggregates import box_stats, equal_width_classes
 from farebox.operators.models import metrics
@@ -96,7 +101,8 @@ def test_exact_paths_agree_on_skewed_values(spark):
 
     s = sorted(values)
     want = tuple(s[r - 1] for r in ranks(len(values)))
-    assert order_statistics_by_ranges(df, "x", ranks, ranges=16).values == want
+    assert exact_order_statistics(df, "x", (0.0, 0.25, 0.5, 1.0, 0.75), ranks, max_bracket_values=2).values == want
+    assert tuple(value_at_rank(df, "x", r, k=64, max_values=3) for r in ranks(len(values))) == want
     assert exact_quantiles(df, "x", (0.25, 0.5, 0.75)).values == tuple(
         s[max(1, math.ceil(p * len(s))) - 1] for p in (0.25, 0.5, 0.75)
     )
