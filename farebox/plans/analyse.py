@@ -14,7 +14,9 @@ from farebox import presets
 from farebox.functions.earnings import log1p
 from farebox.operators import aggregates as agg
 from farebox.plans.curate import curated_trips, enriched_trips
-from farebox.session import run_dir, spread
+from farebox.operators.joins import bounded_broadcast
+from farebox.session import run_dir, spread, table_path
+from farebox.sources.zones import read_zone_lookup
 
 
 def best_paying_zones(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -145,3 +147,18 @@ def weather_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(missing).alias("dropped"),
     )
     return out.withColumn("share_dropped", F.try_divide(F.col("dropped").cast("double"), F.col("trips").cast("double")))
+
+
+def service_zone_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean earnings per hour by service zone (Airports, Core Zone, ...) and service.
+
+    The zone lookup is a small dimension joined after a size check; a trip whose
+    zone has no lookup row keeps a NULL service zone.
+    """
+    lookup = read_zone_lookup(spark, table_path(data_dir, "taxi_zones")).select("LocationID", "service_zone")
+    trips = agg.with_service(curated_trips(spark, data_dir))
+    side = bounded_broadcast(lookup)
+    joined = trips.join(side, trips["PULocationID"] == side["LocationID"], "left")
+    return agg.mean_by(joined, ["service_zone", "service"]).select(
+        "service_zone", "service", "trips", "avg_earnings_per_hour"
+    )

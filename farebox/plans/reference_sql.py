@@ -378,6 +378,16 @@ SELECT month, count(*) AS trips,
 FROM enriched GROUP BY month
 """
 
+SERVICE_ZONE_EARNINGS = f"""
+WITH {_CURATED_CTE}
+SELECT z.service_zone,
+       CASE c.hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' END AS service,
+       count(*) AS trips, avg(c.earnings_per_hour) AS avg_earnings_per_hour
+FROM curated c LEFT JOIN taxi_zones z ON c.PULocationID = z.LocationID
+WHERE c.hvfhs_license_num IN ('HV0003', 'HV0005')
+GROUP BY 1, 2
+"""
+
 SCAN_ZONE_LOOKUP = "SELECT CAST(LocationID AS INTEGER) AS LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 DEDUPE_ZONE_SHAPES = """
@@ -464,6 +474,7 @@ def reference_sql() -> dict[str, str]:
         "service_hour_earnings": SERVICE_HOUR_EARNINGS,
         "earnings_by_weather": EARNINGS_BY_WEATHER,
         "weather_coverage_by_month": WEATHER_COVERAGE_BY_MONTH,
+        "service_zone_earnings": SERVICE_ZONE_EARNINGS,
         "scan_zone_lookup": SCAN_ZONE_LOOKUP,
         "dedupe_zone_shapes": DEDUPE_ZONE_SHAPES,
         "join_zone_lookup": JOIN_ZONE_LOOKUP,
