@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox import presets
 from farebox.functions.earnings import log1p
+from farebox.functions.time import hour_bucket
 from farebox.operators import aggregates as agg
 from farebox.plans.curate import curated_trips, enriched_trips
 from farebox.operators.joins import bounded_broadcast
@@ -162,3 +163,9 @@ def service_zone_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.mean_by(joined, ["service_zone", "service"]).select(
         "service_zone", "service", "trips", "avg_earnings_per_hour"
     )
+
+
+def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trips per pickup zone and pickup hour: the batch twin of the streaming demand map."""
+    trips = curated_trips(spark, data_dir).withColumn("pickup_hour", hour_bucket(F.col("pickup_datetime")))
+    return trips.groupBy("PULocationID", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))

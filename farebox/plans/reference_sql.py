@@ -388,6 +388,12 @@ WHERE c.hvfhs_license_num IN ('HV0003', 'HV0005')
 GROUP BY 1, 2
 """
 
+ZONE_HOUR_DEMAND = f"""
+WITH {_CURATED_CTE}
+SELECT PULocationID, date_trunc('hour', pickup_datetime) AS pickup_hour, count(*) AS trips
+FROM curated GROUP BY 1, 2
+"""
+
 SCAN_ZONE_LOOKUP = "SELECT CAST(LocationID AS INTEGER) AS LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 DEDUPE_ZONE_SHAPES = """
@@ -475,6 +481,7 @@ def reference_sql() -> dict[str, str]:
         "earnings_by_weather": EARNINGS_BY_WEATHER,
         "weather_coverage_by_month": WEATHER_COVERAGE_BY_MONTH,
         "service_zone_earnings": SERVICE_ZONE_EARNINGS,
+        "zone_hour_demand": ZONE_HOUR_DEMAND,
         "scan_zone_lookup": SCAN_ZONE_LOOKUP,
         "dedupe_zone_shapes": DEDUPE_ZONE_SHAPES,
         "join_zone_lookup": JOIN_ZONE_LOOKUP,
