@@ -51,3 +51,17 @@ def test_no_python_evaluation(spark, sf_small):
 def test_no_unpartitioned_window_over_trips(spark, sf_small):
     p = plan(curate.category_index(spark, sf_small))
     assert "SinglePartition" not in p or "Window" not in p.split("SinglePartition")[0]
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from farebox.operators.joins import bounded_broadcast
+
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(5).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(dim, 10), "k"))
+        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(dim, 1), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
