@@ -169,3 +169,17 @@ def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated trips per pickup zone and pickup hour: the batch twin of the streaming demand map."""
     trips = curated_trips(spark, data_dir).withColumn("pickup_hour", hour_bucket(F.col("pickup_datetime")))
     return trips.groupBy("PULocationID", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def tip_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and service over the curated trips: trips, the share with a tip and the mean tip.
+
+    Separates tipping from pay in the zone earnings picture. When most trips are
+    untipped the tips trim keeps only untipped trips, and the shares show it.
+    """
+    trips = agg.with_service(curated_trips(spark, data_dir))
+    return trips.groupBy("PULocationID", "service").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg((F.col("tips") > 0).cast("double")).alias("tipped_share"),
+        F.avg("tips").alias("avg_tip"),
+    )

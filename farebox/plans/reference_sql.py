@@ -394,6 +394,14 @@ SELECT PULocationID, date_trunc('hour', pickup_datetime) AS pickup_hour, count(*
 FROM curated GROUP BY 1, 2
 """
 
+TIP_SHARE_BY_ZONE = f"""
+WITH {_CURATED_CTE}
+SELECT PULocationID, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' END AS service,
+       count(*) AS trips, avg(CASE WHEN tips > 0 THEN 1.0 ELSE 0.0 END) AS tipped_share, avg(tips) AS avg_tip
+FROM curated WHERE hvfhs_license_num IN ('HV0003', 'HV0005')
+GROUP BY 1, 2
+"""
+
 SCAN_ZONE_LOOKUP = "SELECT CAST(LocationID AS INTEGER) AS LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 DEDUPE_ZONE_SHAPES = """
@@ -482,6 +490,7 @@ def reference_sql() -> dict[str, str]:
         "weather_coverage_by_month": WEATHER_COVERAGE_BY_MONTH,
         "service_zone_earnings": SERVICE_ZONE_EARNINGS,
         "zone_hour_demand": ZONE_HOUR_DEMAND,
+        "tip_share_by_zone": TIP_SHARE_BY_ZONE,
         "scan_zone_lookup": SCAN_ZONE_LOOKUP,
         "dedupe_zone_shapes": DEDUPE_ZONE_SHAPES,
         "join_zone_lookup": JOIN_ZONE_LOOKUP,
