@@ -13,9 +13,11 @@ from farebox.llm.common import count_spaced_words, cut, read_table
 from farebox.llm.html_text import extract_main_text
 from farebox.llm.language import fit_languages, identify_language
 from farebox.llm.mixing import mix_sources
+from farebox.llm.overlap import benchmark_overlap, is_contaminated
 from farebox.llm.secret_scan import scan_secrets
 from farebox.llm.sharding import shard_rows
 from farebox.llm.simhash import near_duplicates
+from farebox.llm.topk import nearest
 from farebox.llm.url_filter import count_words, judge_urls
 
 URL_RULES = [
@@ -79,3 +81,18 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is taken up by benchmark passages, and by which items."""
+    docs, hits = benchmark_overlap(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
+    return docs.join(hits, "key", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), is_contaminated(F.col("n_words"), n_hit).alias("contaminated"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest(read_table(spark, data_dir, "embeddings"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import cut, free_name
+from farebox.llm.common import cut, free_name, text_key
 from farebox.llm.components import connected_components
 
 BITS = 64
@@ -116,25 +116,40 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return out
 
 
-def near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3
-) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
-
-    Documents link where their fingerprints differ in at most ``radius`` bits; the component
-    is the smallest id that a document reaches by links, its own included. Null texts and texts without words
-    have fingerprint zero and link like others. Ids may repeat; null ids return with the
-    component of their text, null if it has no other.
-    """
+def grouped_copies(docs: DataFrame, doc_id: str, text: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, text ``key`` and fingerprint ``f``; and the ``root`` of the component of each ``f``."""
 
     @F.pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    rows = cut(docs.select(F.col(doc_id).alias("doc_id"), of_text(F.col(text)).alias("f")))
-    prints = cut(rows.groupBy("f").agg(F.min("doc_id").alias("low")))
-    roots = cut(connected_components(near_links(prints.select("f"), radius)))
-    joined = prints.join(roots, F.col("f") == F.col("node"), "left").select("f", "low", F.coalesce("root", "f").alias("root"))
+    rows = cut(docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("key"), of_text(F.col(text)).alias("f")))
+    prints = cut(rows.select("f").distinct())
+    roots = cut(connected_components(near_links(prints, radius)))
+    return rows, prints.join(roots, F.col("f") == F.col("node"), "left").select("f", F.coalesce("root", "f").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
+
+    Documents link where their fingerprints differ in at most ``radius`` bits; the component
+    is the smallest id that a document reaches by links, its own included. Null texts and texts without words
+    have fingerprint zero and link like others. Ids may repeat; rows without an id return with the
+    component of their text, null if no row in it has an id.
+    """
+    rows, roots = grouped_copies(docs, doc_id, text, shingle, radius)
+    joined = cut(rows.groupBy("f").agg(F.min("doc_id").alias("low")).join(roots, "f"))
     lowest = joined.groupBy("root").agg(F.min("low").alias("component_id"))
-    of_print = joined.select("f", "root").join(lowest, "root").select("f", "component_id")
+    of_print = joined.join(lowest, "root").select("f", "component_id")
     return rows.join(of_print, "f").select("doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one row left of each group of near copies: that with the smallest id, rows without an id last."""
+    rows, roots = grouped_copies(docs, doc_id, text, shingle, radius)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    kept = rows.groupBy("f").agg(first.alias("first")).join(roots, "f").groupBy("root").agg(F.min("first").alias("first"))
+    own = free_name(docs, "_own")
+    marked = docs.withColumn(own, F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), text_key(text).alias("key")))
+    marked = marked.withColumn(own, F.to_json(own))
+    return marked.join(kept.select(F.to_json("first").alias(own)), own, "left_semi").dropDuplicates([own]).drop(own)
