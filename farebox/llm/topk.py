@@ -22,7 +22,7 @@ SEGMENTS = 32
 BLOCK = 8192
 QUERIES = 1024
 # Shares of the segments after which the search looks whether it may stop.
-STAGES = (0.4, 1.0)
+STAGES = (0.9, 1.0)
 
 
 class ImpactIndex:
@@ -31,14 +31,17 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray) -> None:
         n, dims = vectors.shape
         self.vectors = vectors
-        self.postings = vectors.argsort(axis=0, kind="stable").T.astype(np.int32)
-        self.edges = np.linspace(0, n, min(SEGMENTS, n) + 1).astype(int)
-        ordered = np.take_along_axis(vectors.T, self.postings, axis=1)
-        self.low, self.high = ordered[:, self.edges[:-1]], ordered[:, self.edges[1:] - 1]
+        postings = vectors.argsort(axis=0, kind="stable")
+        edges = np.linspace(0, n, min(SEGMENTS, n) + 1).astype(int)
+        ordered = np.take_along_axis(vectors, postings, axis=0).T
+        self.low, self.high = ordered[:, edges[:-1]], ordered[:, edges[1:] - 1]
+        # the postings turned round: for each dimension the segment that every vector is in
+        self.segment = np.empty((dims, n), dtype=np.intp)
+        np.put_along_axis(self.segment, postings.T, np.repeat(np.arange(len(edges) - 1), np.diff(edges))[None, :], axis=1)
 
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """All vectors that score at least as high as the ``k``-th best, and their scores."""
-        n, count = len(self.vectors), len(self.edges) - 1
+        n = len(self.vectors)
         most = np.maximum(query[:, None] * self.low, query[:, None] * self.high)  # that a segment adds
         impact = most - most.min(axis=1, keepdims=True)
         order = np.argsort(-impact, axis=None, kind="stable")
@@ -47,18 +50,15 @@ class ImpactIndex:
             done.ravel()[order[: int(np.ceil(stage * order.size))]] = True
             rest = np.where(done, np.iinfo(np.int64).min, most).max(axis=1)  # what an unseen vector can still get
             rest = np.where(done.all(axis=1), 0, rest)
-            ids, gains = [], []
-            for d, row in enumerate(done):
-                at = np.flatnonzero(row)
-                if len(at):  # segments of one dimension fall in order of impact, so they adjoin
-                    a, b = self.edges[at[0]], self.edges[at[-1] + 1]
-                    ids.append(self.postings[d, a:b])
-                    gains.append(np.repeat((most[d, at] - rest[d]).astype(np.float64), np.diff(self.edges)[at]))
-            bound = np.bincount(np.concatenate(ids), np.concatenate(gains), minlength=n) + rest.sum() if ids else np.full(n, float(rest.sum()))
+            gains = np.where(done, most - rest[:, None], 0)
+            bound = np.full(n, rest.sum())
+            for gain, segment in zip(gains, self.segment, strict=True):
+                if gain.any():
+                    bound += gain[segment]
             sure = np.argpartition(-bound, min(4 * k, n) - 1)[: 4 * k]
             least = np.sort(self.vectors[sure] @ query)[::-1][: k][-1] if n > k else np.iinfo(np.int64).min
-            possible = np.flatnonzero(bound >= least - 1)
-            if len(possible) <= n // SEGMENTS + 4 * k or count == 0:
+            possible = np.flatnonzero(bound >= least)
+            if len(possible) <= n // SEGMENTS + 4 * k:
                 break
         scores = self.vectors[possible] @ query
         keep = scores >= least
