@@ -14,6 +14,7 @@ from farebox.llm.html_text import extract_main_text
 from farebox.llm.language import fit_languages, identify_language
 from farebox.llm.mixing import mix_sources
 from farebox.llm.overlap import benchmark_overlap, is_contaminated
+from farebox.llm.repeats import cut_repeats
 from farebox.llm.secret_scan import scan_secrets
 from farebox.llm.sharding import shard_rows
 from farebox.llm.simhash import near_duplicates
@@ -96,3 +97,11 @@ def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest(read_table(spark, data_dir, "embeddings"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cut_repeats(docs).select(
+        "doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.kept", 256).alias("kept_sha256")
+    )
