@@ -120,7 +120,7 @@ def judge_urls(pages: DataFrame, words: DataFrame, rules: Sequence[tuple[str, st
         .groupBy("host", "said", "verdict").agg(F.count("*").alias("n"))
     )
     parts = seen.select("host").distinct().select("host", F.explode(F.split("host", r"[^\p{L}]+")).alias("name"))
-    spelled = split_names(parts.select("name"), words)
+    spelled = split_names(parts.select("name"), cut(words))
     host_words = cut(parts.join(spelled, "name").select("host", F.explode("words").alias("word")))
 
     taught = seen.where("verdict IS NOT NULL")
