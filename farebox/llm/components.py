@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star. Each step is a grouped minimum and a join, so no task needs a
     component whole. Every round's edges go to the shared checkpoint folder.
     """
-    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     edges = cut(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = state(edges)
     while before[0]:

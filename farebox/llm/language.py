@@ -35,7 +35,7 @@ LETTER = re.compile(r"[^\W\d_]")
 # Profiles count letter triples in so many cells.
 CELLS = 4096
 # Labelled texts that the models are fitted on, over all languages together.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2000
 
 # Byte classes: letters and the bytes of non-ASCII characters stand for themselves, all else is a gap.
 KEEP = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], dtype=np.uint8)

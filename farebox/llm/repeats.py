@@ -189,7 +189,7 @@ def compare_by_hash(contexts: DataFrame, width: int) -> DataFrame:
     @F.pandas_udf("array<binary>")
     def stretches(left: pd.Series, right: pd.Series) -> pd.Series:
         def hashes(x: bytes, y: bytes) -> list[bytes | None]:
-            fits = lambda a: a <= len(x) and width - a <= len(y)
+            fits = lambda a: a <= len(x) and width - a <= len(y)
             return [xxhash.xxh3_128_digest(x[len(x) - a :] + y[: width - a]) if fits(a) else None for a in range(width + 1)]
 
         return pd.Series([hashes(x, y) for x, y in zip(left, right, strict=True)])

@@ -148,7 +148,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     order = {k: i for i, k in enumerate(KINDS)}
-    by_place = lambda s: (s[0], order[s[2]], s[1])
+    by_place = lambda s: (s[0], order[s[2]], s[1])
     plain = sorted(direct(text), key=by_place)
     found, seen = set(plain), {text}
     work = list(layers(text, None))

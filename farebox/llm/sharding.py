@@ -78,7 +78,7 @@ def shard_rows(df: DataFrame, identity: Sequence[Column | str], shards: int = 16
     df = df.drop("shard", "slot")
     names = {k: free_name(df, f"_{k}") for k in ("block", "first", "second", "cell", "upto", "base", "place")}
     block, first, second, cell, upto, base, place = names.values()
-    draw = lambda k: F.xxhash64(F.lit(seed), F.lit(k), *identity)
+    draw = lambda k: F.xxhash64(F.lit(seed), F.lit(k), *identity)
 
     rows = df.count()
     blocks = blocks_for(rows)

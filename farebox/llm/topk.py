@@ -78,7 +78,7 @@ def nearest(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # fixed by the written partitions
     queries = rows.where(F.col("id") % every == 0)
     blocks, groups = (max(1, -(-df.count() // size)) for df, size in ((rows, BLOCK), (queries, QUERIES)))
-    spread = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
+    spread = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     visits = queries.withColumns({"g": spread(groups), "b": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
     held = rows.withColumns({"b": spread(blocks), "g": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))})
 
@@ -94,7 +94,7 @@ def nearest(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding
 def matches(asked: pd.DataFrame, block: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
     """Each query's best rows of a block, its own left out."""
     dims = max(block["v"].map(len).max(), asked["v"].map(len).max(), 1)
-    matrix = lambda column: np.array([np.pad(np.asarray(v, dtype=np.int64), (0, dims - len(v))) for v in column])
+    matrix = lambda column: np.array([np.pad(np.asarray(v, dtype=np.int64), (0, dims - len(v))) for v in column])
     index, ids, rows = ImpactIndex(matrix(block["v"])), block["id"].astype("Int64"), block["row"].to_numpy()
     for query, query_id, vector in zip(asked["row"], asked["id"], matrix(asked["v"]), strict=True):
         at, scores = index.best(vector, k + 1)
