@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.earnings import log1p
 from farebox.functions.labels import service_name
-from farebox.operators.quantiles import (
-    FULL_SKETCH_ROWS,
-    interpolate,
-    interpolated_quantiles,
-    interpolation_ranks,
-    small_group_order_statistics,
-)
-from farebox.session import spread
+from farebox.operators.joins import bounded_broadcast
+from farebox.session import written_once
 
 
 def mean_by(df: DataFrame, keys: Sequence[str], value: str = "earnings_per_hour",
@@ -64,62 +58,45 @@ def with_service(df: DataFrame, code: str = "hvfhs_license_num") -> DataFrame:
     return df.withColumn("service", service_name(F.col(code))).where(F.col("service").isNotNull())
 
 
-def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Box-plot statistics of ``value`` per ``group`` (a handful of groups, such as services).
+def box_stats(df: DataFrame, group: str, value: str, slices: int = 4096) -> DataFrame:
+    """Box-plot statistics of ``value`` for every ``group`` that holds one, however many there are.
 
     Quartiles and median interpolate linearly between order statistics
-    (position p * (n - 1)). Groups of at most two million values get all their
-    order statistics from one pass of per-group full-resolution sketches;
-    larger groups use the distributed exact order-statistic routine per group.
-    Whiskers are the most extreme values within 1.5 * IQR of the box and
-    ``outliers`` counts the values beyond, in one grouped pass with the fences
-    as literals.
+    (position p * (n - 1)). Whiskers are the most extreme values within 1.5 * IQR of the box
+    and ``outliers`` counts the values beyond. Equal values are counted before any
+    shuffle; a group's values are then ranked slice by slice of the value range, so even a
+    group of most rows is spread over many tasks.
     """
-    df = spread(df).persist()
-    try:
-        return _box_stats(df, group, value)
-    finally:
-        df.unpersist()
-
-
-def _box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    probs = (0.25, 0.5, 0.75)
-    counts = {
-        r[0]: r[1]
-        for r in df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(value)).limit(1001).collect()
-        if r[1] > 0
-    }
-    if len(counts) > 1000:
-        raise ValueError(f"box statistics are for a handful of groups; {group} has more than 1000")
-    quartiles: dict = {}
-    if counts and max(counts.values()) <= FULL_SKETCH_ROWS:
-        ranks = {g: [r for p in probs for r in interpolation_ranks(p, n)] for g, n in counts.items()}
-        stats = small_group_order_statistics(df, group, value, ranks, counts)
-        for g, n in counts.items():
-            v = stats[g]
-            quartiles[g] = tuple(interpolate(p, n, v[2 * i], v[2 * i + 1]) for i, p in enumerate(probs))
-    else:
-        for g in counts:
-            quartiles[g] = interpolated_quantiles(df.where(F.col(group) == g), value, probs).values
-    rows, fence_lo, fence_hi = [], F.lit(None).cast("double"), F.lit(None).cast("double")
-    for g in sorted(counts):
-        q1, med, q3 = quartiles[g]
-        iqr = q3 - q1
-        rows.append((g, counts[g], q1, med, q3, iqr))
-        fence_lo = F.when(F.col(group) == g, F.lit(q1 - 1.5 * iqr)).otherwise(fence_lo)
-        fence_hi = F.when(F.col(group) == g, F.lit(q3 + 1.5 * iqr)).otherwise(fence_hi)
-    x = F.col(value)
-    inside = (x >= fence_lo) & (x <= fence_hi)
-    whiskers = df.groupBy(group).agg(
-        F.min(F.when(inside, x)).alias("whisker_low"),
-        F.max(F.when(inside, x)).alias("whisker_high"),
-        F.count_if(x.isNotNull() & ~inside).cast("long").alias("outliers"),
-    )
-    box = df.sparkSession.createDataFrame(
-        rows, f"{group} string, n long, q1 double, median double, q3 double, iqr double"
-    )
-    return box.join(whiskers, group, "left").select(
-        group, "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers"
+    x, g = F.col(value).cast("double"), F.col(group)
+    rows = df.where(g.isNotNull() & x.isNotNull() & ~F.isnan(x)).select(group, x.alias("x"))
+    lo, hi = rows.agg(F.min("x"), F.max("x")).first()
+    width = (hi - lo) / slices if lo is not None and 0 < hi - lo < float("inf") else 1.0
+    part = F.floor((F.col("x") - F.lit(lo or 0.0)) / width).alias("part")
+    counts = written_once(rows.groupBy(group, part, "x").agg(F.count(F.lit(1)).alias("n")))
+
+    parts = counts.groupBy(group, "part").agg(F.sum("n").alias("held"))
+    whole = Window.partitionBy(group)
+    parts = parts.select("*", F.sum("held").over(whole).alias("n_all"), F.sum("held").over(whole.orderBy("part")).alias("upto"))
+    at = {name: p * (F.col("n_all") - 1) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    ranks = F.array(*(F.struct(F.lit(f"{k}_{end}").alias("k"), (f(h) + 1).alias("rank"))
+                      for k, h in at.items() for end, f in (("low", F.floor), ("high", F.ceil))))
+    wanted = parts.select(group, "part", "n_all", "held", "upto", F.explode(ranks).alias("r")).select("*", "r.*").where(
+        (F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("held")))
+    inside = F.sum("n").over(Window.partitionBy(group, "part", "k").orderBy("x"))
+    ranked = counts.join(wanted, [group, "part"]).withColumn("place", F.col("upto") - F.col("held") + inside)
+    found = ranked.where(F.col("place") >= F.col("rank")).groupBy(group, "n_all").agg(
+        *(F.min(F.when(F.col("k") == f"{k}_{end}", F.col("x"))).alias(f"{k}_{end}") for k in at for end in ("low", "high")))
+    box = found.select(group, F.col("n_all").alias("n"), *(
+        (F.col(f"{k}_low") + (h - F.floor(h)) * (F.col(f"{k}_high") - F.col(f"{k}_low"))).alias(k) for k, h in at.items()))
+    box = written_once(box.withColumn("iqr", F.col("q3") - F.col("q1")))
+
+    v = F.col("x")
+    within = v.between(F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr"))
+    stats = ["q1", "median", "q3", "iqr"]
+    return counts.withColumnRenamed("n", "times").join(bounded_broadcast(box), group).groupBy(group, "n", *stats).agg(
+        F.min(F.when(within, v)).alias("whisker_low"),
+        F.max(F.when(within, v)).alias("whisker_high"),
+        F.sum(F.when(within, 0).otherwise(F.col("times"))).alias("outliers"),
     )
 
 
@@ -127,8 +104,10 @@ def equal_width_classes(df: DataFrame, value: str, classes: int = 6, out: str =
     """Class 1..``classes`` of equal width between the min and max of ``value``.
 
     The maximum falls in the last class; when min = max every row is class 1;
-    a NULL value has a NULL class. The range is two scalars from one aggregate.
+    a NULL value has a NULL class. ``df`` is computed once, so the range and the classes
+    come from the same values.
     """
+    df = written_once(df)
     rng = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     v = F.col(value)
     if rng["lo"] is None:

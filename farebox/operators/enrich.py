@@ -23,12 +23,12 @@ def join_hourly(trips: DataFrame, weather: DataFrame, ts: str = "pickup_datetime
     """Left-join weather on the pickup time truncated to its hour; keeps both keys.
 
     A trip without a weather hour keeps NULL weather; an hour with two weather
-    rows gives two rows. With ``check_unique`` the repeated hours are logged.
+    rows gives two rows. With ``check_unique`` the number of repeated hours is logged.
     """
     if check_unique:
-        dupes = repeated_hours(weather, key).limit(1000).collect()
-        if dupes:
-            log.warning("weather hours that are not unique: %s", [(r[key], r["rows"]) for r in dupes])
+        hours, first, last = repeated_hours(weather, key).agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+        if hours:
+            log.warning("%d weather hours are not unique, from %s to %s", hours, first, last)
     if hour_col not in trips.columns:
         trips = trips.withColumn(hour_col, hour_bucket(F.col(ts)))
     side = bounded_broadcast(weather)

@@ -12,8 +12,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -49,16 +50,18 @@ def assemble(df: DataFrame, spec: FeatureSpec, keep: Sequence[str], output: str
     if handle_invalid == "skip":
         df = df.dropna(subset=inputs)
     cats = [(c, labels) for c, labels in spec.inputs if labels is not None]
+    slotted = [c for c, labels in cats if len(labels) > 1]  # a single category has no slot
     if cats:
         for c, labels in cats:
             df = StringIndexerModel.from_labels(
                 list(labels), inputCol=c, outputCol=f"{c}__idx", handleInvalid="error"
             ).transform(df)
+    if slotted:
         encoder = OneHotEncoder(
-            inputCols=[f"{c}__idx" for c, _ in cats], outputCols=[f"{c}__vec" for c, _ in cats], dropLast=True
+            inputCols=[f"{c}__idx" for c in slotted], outputCols=[f"{c}__vec" for c in slotted], dropLast=True
         )
         df = encoder.fit(df).transform(df)
-    assembled = [c if labels is None else f"{c}__vec" for c, labels in spec.inputs]
+    assembled = [c if labels is None else f"{c}__vec" for c, labels in spec.inputs if labels is None or c in slotted]
     df = VectorAssembler(inputCols=assembled, outputCol=output, handleInvalid=handle_invalid).transform(df)
     return df.select(output, *keep)
 
@@ -78,12 +81,31 @@ def require_rows(counts: dict[str, int]) -> None:
         raise ValueError(f"empty split(s): {', '.join(empty)}; the model needs rows in every split")
 
 
+def hold_unseen(frame: DataFrame, train: DataFrame, spec: FeatureSpec, out: str = "held_features") -> DataFrame:
+    """``frame`` with ``out``: the features, made safe for categories that ``train`` never saw.
+
+    Where a column's all-zero category is absent from the training rows, its slots add up to the intercept and
+    least squares has many solutions, most of them absurd for that category. Holding the column's most frequent slot
+    at zero picks the solution that treats unseen categories like the most frequent one.
+    """
+    seen = train.select(Summarizer.metrics("numNonZeros", "count").summary(F.col("features")).alias("s")).first()["s"]
+    filled = list(seen["numNonZeros"])
+    keep, at = [1.0] * len(filled), 0
+    for _, labels in spec.inputs:
+        width = 1 if labels is None else len(labels) - 1
+        slots = range(at, at + width)
+        if labels is not None and width and sum(filled[i] for i in slots) >= seen["count"]:
+            keep[max(slots, key=lambda i: filled[i])] = 0.0
+        at += width
+    return ElementwiseProduct(scalingVec=Vectors.dense(keep), inputCol="features", outputCol=out).transform(frame)
+
+
 def fit_regression(train: DataFrame, label: str, reg_param: float = 0.0, elastic_net: float = 0.0,
                    features: str = "features") -> LinearRegressionModel:
     """Squared-error linear regression with intercept; MLlib defaults otherwise (standardised penalties)."""
     lr = LinearRegression(
         featuresCol=features, labelCol=label, regParam=reg_param, elasticNetParam=elastic_net,
-        fitIntercept=True, standardization=True,
+        fitIntercept=True, standardization=True, tol=1e-12, maxIter=1000,
     )
     return lr.fit(train)
 

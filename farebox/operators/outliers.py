@@ -63,13 +63,9 @@ def bounds_from(column: str, rows: int, n: int, q1, q3, floor: float | None = 0.
 
 
 def fit_iqr(df: DataFrame, column: str, exact: bool = False, k: int = presets.QUANTILE_SKETCH_K,
-            floor: float | None = 0.0, skip_zero_iqr: bool = False, rows_hint: int | None = None) -> IqrBounds:
-    """Bounds of the widened interquartile rule for ``column`` of ``df``.
-
-    ``rows_hint``, an upper bound on the rows of ``df``, lets exact mode use a
-    one-pass full-resolution sketch on small inputs.
-    """
-    q = quartiles(df, column, exact=exact, k=k, rows_hint=rows_hint)
+            floor: float | None = 0.0, skip_zero_iqr: bool = False) -> IqrBounds:
+    """Bounds of the widened interquartile rule for ``column`` of ``df``."""
+    q = quartiles(df, column, exact=exact, k=k)
     return bounds_from(column, q.rows, q.n, q.values[0], q.values[1], floor, skip_zero_iqr)
 
 
@@ -94,14 +90,10 @@ def iqr_trim(df: DataFrame, column: str, exact: bool = False, **kw) -> tuple[Dat
 
 
 def iqr_trim_sequential(df: DataFrame, columns: Sequence[str] = presets.TRIM_COLUMNS, exact: bool = False,
-                        rows_hint: int | None = None, **kw) -> tuple[DataFrame, list[IqrBounds]]:
-    """Apply :func:`iqr_trim` to each column in turn, refitting on the survivors.
-
-    Each step's input row count bounds the next step's, and is passed on as its hint.
-    """
+                        **kw) -> tuple[DataFrame, list[IqrBounds]]:
+    """Apply :func:`iqr_trim` to each column in turn, refitting on the survivors."""
     fitted = []
     for c in columns:
-        df, b = iqr_trim(df, c, exact=exact, rows_hint=rows_hint, **kw)
+        df, b = iqr_trim(df, c, exact=exact, **kw)
         fitted.append(b)
-        rows_hint = b.rows
     return df, fitted

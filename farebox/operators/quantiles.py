@@ -11,8 +11,7 @@ quantiles and then counts: only the distinct values inside the narrow brackets
 and one count per gap between them reach the driver (a bounded number). When a
 bracket holds too many distinct values, it is narrowed by sketching only its own
 rows, round by round, until its values fit; a bracket that missed its rank is
-opened on that side. Inputs known to hold at most two million rows are answered
-by one full-resolution sketch pass instead.
+opened on that side.
 """
 
 from __future__ import annotations
@@ -216,30 +215,8 @@ def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],
     return Quantiles(column, rows, n, tuple(out))
 
 
-# Up to this many rows a full-resolution sketch is exact and cheap (one pass, bounded memory).
-FULL_SKETCH_ROWS = 2_000_000
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25, 0.75),
-                    rows_hint: int | None = None) -> Quantiles:
-    """Exact lower quantiles (smallest v with at least ceil(p*n) values <= v).
-
-    ``rows_hint`` is an upper bound on the row count when the caller knows one
-    (a sequential trim knows its previous step's rows). Up to
-    ``FULL_SKETCH_ROWS`` rows a sketch with accuracy of at least 4 n never merges
-    two entries, so it holds every value and answers the rank ceil(p * n) exactly
-    in a single pass; beyond that (or without a hint) the two-pass bracket method
-    answers.
-    """
-    if rows_hint is not None and rows_hint <= FULL_SKETCH_ROWS:
-        c = F.col(column)
-        row = df.agg(
-            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"),
-            F.percentile_approx(c, list(probs), max(10_000, 4 * rows_hint)).alias("q"),
-        ).first()
-        if row["n"] <= rows_hint and all(0 < p < 1 for p in probs):
-            values = tuple(row["q"]) if row["q"] is not None else tuple(None for _ in probs)
-            return Quantiles(column, row["rows"], row["n"], values)
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25, 0.75)) -> Quantiles:
+    """Exact lower quantiles (smallest v with at least ceil(p*n) values <= v)."""
     q = exact_order_statistics(df, column, probs, lambda n: [rank_target(p, n) for p in probs])
     return q if q.values else Quantiles(column, q.rows, 0, tuple(None for _ in probs))
 
@@ -265,29 +242,8 @@ def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -
     return Quantiles(column, q.rows, q.n, vals)
 
 
-def small_group_order_statistics(df: DataFrame, group: str, column: str,
-                                 ranks: dict[object, Sequence[int]], counts: dict[object, int]) -> dict:
-    """Values at 1-based ranks per group, exactly, in one pass, for groups of at most ``FULL_SKETCH_ROWS`` values.
-
-    Each group gets a full-resolution sketch of its own values (accuracy at least
-    4 n never merges entries); asking for rank r at (r - 1/2) / n makes the
-    sketch's ceil(q * n) land on r exactly.
-    """
-    aggs, keys = [], list(ranks)
-    for i, g in enumerate(keys):
-        n = counts[g]
-        if n > FULL_SKETCH_ROWS:
-            raise ValueError(f"group {g!r} holds {n} values, above the one-pass bound")
-        qs = [(r - 0.5) / n for r in ranks[g]]
-        values = F.when(F.col(group) == F.lit(g), F.col(column))
-        aggs.append(F.percentile_approx(values, qs, max(10_000, 4 * n)).alias(f"g{i}"))
-    row = df.agg(*aggs).first()
-    return {g: tuple(row[f"g{i}"]) for i, g in enumerate(keys)}
-
-
-def quartiles(df: DataFrame, column: str, exact: bool = False, k: int = 2048,
-              rows_hint: int | None = None) -> Quantiles:
+def quartiles(df: DataFrame, column: str, exact: bool = False, k: int = 2048) -> Quantiles:
     """First and third quartiles of ``column``."""
     if exact:
-        return exact_quantiles(df, column, (0.25, 0.75), rows_hint=rows_hint)
+        return exact_quantiles(df, column, (0.25, 0.75))
     return approx_quantiles(df, column, (0.25, 0.75), k)

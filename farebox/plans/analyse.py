@@ -82,6 +82,12 @@ def service_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def earnings_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean earnings per hour by whole miles travelled and service."""
+    trips = agg.with_service(curated_trips(spark, data_dir)).withColumn("from_mile", F.floor("trip_miles").cast("int"))
+    return agg.mean_by(trips, ["from_mile", "service"]).select("from_mile", "service", "trips", "avg_earnings_per_hour")
+
+
 def earnings_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean earnings per hour by precipitation type and holiday flag."""
     trips = enriched_trips(spark, data_dir, exact=True)

@@ -33,7 +33,7 @@ from farebox.operators.standardise import apply_zscores, fit_moments, moments_fr
 from farebox.schema import CLEAN_COLUMNS, WEATHER_COLUMNS
 from farebox.session import spread, table_path
 from farebox.sources.holidays import holiday_calendar as calendar_of
-from farebox.sources.trips import ingest_raw_trips as ingest_trips_at
+from farebox.sources.trips import conform, ingest_raw_trips as ingest_trips_at
 from farebox.sources.weather import clean_weather
 
 TRIPS, WEATHER, HOLIDAYS = "hvfhv_trips", "weather_hourly", "holidays"
@@ -97,8 +97,7 @@ def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
     """
     cached = spread(clean_df.select(*columns)).persist() if persist else clean_df
     try:
-        hint = cached.count() if exact else None
-        _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact, rows_hint=hint)
+        _, bounds = outliers.iqr_trim_sequential(cached, columns, exact=exact)
     finally:
         if persist:
             cached.unpersist()
@@ -136,13 +135,10 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     """
     cached = spread(clean_df.select(*presets.TRIM_COLUMNS)).persist() if persist else clean_df
     try:
-        hint = cached.count() if exact else None
         split = presets.TRIMS_BEFORE_SCALING
-        first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[:split], exact=exact, rows_hint=hint)
+        first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[:split], exact=exact)
         moments = fit_moments(first, ["trip_miles"])
-        _, b2 = outliers.iqr_trim_sequential(
-            first, presets.TRIM_COLUMNS[split:], exact=exact, rows_hint=b1[-1].rows if exact else None
-        )
+        _, b2 = outliers.iqr_trim_sequential(first, presets.TRIM_COLUMNS[split:], exact=exact)
     finally:
         if persist:
             cached.unpersist()
@@ -222,7 +218,8 @@ def earnings_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips through the licence, window, zone and plausibility rules, with calendar parts and earnings."""
-    return clean(typed_trips(spark, data_dir))
+    # the zone rule on the stored id reaches the scan; behind the checked cast it would not
+    return clean(conform(raw_trips(spark, data_dir).where(filters.zone_rule())))
 
 
 # ---------------------------------------------------------------- queries: profile
@@ -262,10 +259,9 @@ def column_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile bounds of every trimmed trip measure."""
     df = spread(clean_trips(spark, data_dir).select(*presets.TRIM_COLUMNS)).persist()
     try:
-        n_rows = df.count()
         rows = []
         for c in presets.TRIM_COLUMNS:
-            q = exact_quantiles(df, c, rows_hint=n_rows)
+            q = exact_quantiles(df, c)
             b = bounds_from(c, q.rows, q.n, q.values[0], q.values[1])
             f = (lambda x: None if x is None else float(x))
             rows.append((c, q.n, f(b.q1), f(b.q3), f(b.iqr), b.multiplier, f(b.lower), f(b.upper)))

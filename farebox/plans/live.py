@@ -13,8 +13,9 @@ TRIPS = "hvfhv_trips"
 
 
 def trip_files(data_dir: str) -> str:
-    """A glob matching the trip table's files, whether it is one file or a folder of parts."""
-    return table_path(data_dir, TRIPS) + "*"
+    """A glob that matches the trip table's path alone: a file stream takes a single file only through a glob."""
+    path = table_path(data_dir, TRIPS)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from farebox import presets
 from farebox.operators import models as m
 from farebox.operators.encode import index_column, labels_by_column, labels_of, one_hot, vocabulary
 from farebox.plans.curate import clean_trips, encoder_rows, enriched_trips, weather_rows
-from farebox.session import run_dir
+from farebox.session import shared_dir
 from farebox.sources.predictions import read_outputs, write_outputs
 
 LABEL = "earnings"
@@ -100,11 +100,11 @@ class ModelRun:
 
 
 def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("linear", "lasso"),
-                 score: bool = True, save: bool = False, exact: bool = True,
+                 score: bool = True, save: str | None = None, exact: bool = True,
                  group: str | None = None) -> ModelRun:
     """Fit the requested models on months 5..10 and (optionally) score and save month 11.
 
-    With ``group`` the holdout metrics are also computed per value of that column.
+    Predictions replace what is in folder ``save``. With ``group`` the holdout metrics are also computed per value of that column.
     """
     frame, spec = model_frame(spark, data_dir, exact=exact, extra=(group,) if group else ())
     frame = split_frame(frame).persist()
@@ -112,13 +112,14 @@ def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("
         counts = {r["split"]: r["rows"] for r in frame.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
         run = ModelRun(spec, counts.get("train", 0), counts.get("test", 0))
         m.require_rows({"train": run.train_rows, "test": run.test_rows} if score else {"train": run.train_rows})
-        train = frame.where(F.col("split") == "train")
-        test = frame.where(F.col("split") == "test")
+        held = m.hold_unseen(frame, frame.where(F.col("split") == "train"), spec)
+        train = held.where(F.col("split") == "train")
+        test = held.where(F.col("split") == "test")
         params = {"linear": (0.0, 0.0), "lasso": (presets.LASSO_REG_PARAM, presets.LASSO_ELASTIC_NET)}
         scored = {}
         for name in which:
             reg, alpha = params[name]
-            model = m.fit_regression(train, LABEL, reg, alpha)
+            model = m.fit_regression(train, LABEL, reg, alpha, features="features" if reg > 0 else "held_features")
             run.models[name] = model
             fit = m.metrics(model.transform(train), LABEL, features="features" if reg > 0 else None)
             run.train_metrics[name] = fit
@@ -131,7 +132,7 @@ def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("
                     by = m.grouped_metrics(model.transform(test), LABEL, group)
                     run.group_metrics[name] = [tuple(r) for r in by.collect()]
         if save:
-            run.outputs = run_dir(spark, "predictions")
+            run.outputs = save
             write_outputs(run.outputs, scored, test.select(LABEL))
         return run
     finally:
@@ -163,9 +164,10 @@ def predict_earnings(spark: SparkSession, data_dir: str, model: str = "linear")
     """Holdout-month (earnings, prediction) of one fitted model."""
     frame, spec = model_frame(spark, data_dir)
     frame = split_frame(frame)
+    frame = m.hold_unseen(frame, frame.where(F.col("split") == "train"), spec)
     train = frame.where(F.col("split") == "train")
     reg, alpha = (0.0, 0.0) if model == "linear" else (presets.LASSO_REG_PARAM, presets.LASSO_ELASTIC_NET)
-    fitted = m.fit_regression(train, LABEL, reg, alpha)
+    fitted = m.fit_regression(train, LABEL, reg, alpha, features="features" if reg > 0 else "held_features")
     return m.predict(fitted, frame.where(F.col("split") == "test"), LABEL)
 
 
@@ -187,16 +189,21 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, slot int, term string, coefficient double")
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions_dir(spark: SparkSession) -> str:
+    """Where predictions go unless a caller names another folder."""
+    return f"{shared_dir(spark)}/farebox/predictions"
+
+
+def train_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling job: fit both models, score November, save predictions; holdout metrics per model."""
-    run = train_models(spark, data_dir, save=True)
+    run = train_models(spark, data_dir, save=output or predictions_dir(spark))
     rows = [(k, run.train_rows, run.test_rows, v["rmse"], v["r2"]) for k, v in run.test_metrics.items()]
     return spark.createDataFrame(rows, "model string, train_rows long, test_rows long, rmse double, r2 double")
 
 
-def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Saved holdout predictions of both models and the labels, read back; each folder is overwritten on rerun."""
-    run = train_models(spark, data_dir, save=True)
+    run = train_models(spark, data_dir, save=output or predictions_dir(spark))
     return read_outputs(spark, run.outputs)
 
 

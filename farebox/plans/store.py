@@ -14,11 +14,9 @@ from farebox.sources.curated import read_declared, write_months
 
 def write_curated_months(spark: SparkSession, data_dir: str,
                          months: Sequence[int] = presets.CURATED_MONTHS) -> DataFrame:
-    """Write the cleaned trips of ``months`` as month folders (run twice: a rerun replaces) and read them back."""
+    """Write the cleaned trips of ``months`` as month folders and read them back."""
     path = run_dir(spark, "curated")
-    trips = clean_trips(spark, data_dir)
-    write_months(trips, path, months)
-    write_months(trips, path, months)
+    write_months(clean_trips(spark, data_dir), path, months)
     return read_declared(spark, path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,6 +36,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/farebox/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, so that all that reads it sees the same rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table stored as ``{data_dir}/{table}.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def write_months(df: DataFrame, path: str, months: Sequence[int], month_col: str = "month",
                  order_col: str | None = "pickup_datetime", cluster: str = "local",
                  partitions: int | None = None) -> None:
-    """Write the rows of ``months`` under ``path/month=N``, replacing only those months.
+    """Write the rows of ``months`` under ``path/month=N``, replacing only those months; one without rows ends empty.
 
     ``cluster='local'`` (default) sorts each task's rows by (month, ``order_col``)
     without a shuffle: trip files arrive in pickup order, so a task mostly holds
@@ -40,12 +40,16 @@ def write_months(df: DataFrame, path: str, months: Sequence[int], month_col: str
         out = out.repartitionByRange(n, *keys)
     else:
         out = out.sortWithinPartitions(*keys)
+    wrote = Observation()
     (
-        out.write.mode("overwrite")
+        out.observe(wrote, *(F.count_if(F.col(month_col) == int(m)).alias(str(int(m))) for m in months)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
         .parquet(path)
     )
+    for m in months:
+        if not wrote.get[str(int(m))]:  # an overwrite leaves a folder alone that it has no rows for
+            df.drop(month_col).limit(0).write.mode("overwrite").parquet(f"{path}/{month_col}={int(m)}")
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:

@@ -49,7 +49,7 @@ def test_best_paying_zones_against_brute_force(spark, sf_mid):
 def test_iqr_trim_column_bounds(spark, sf_small):
     out = curate.iqr_trim_column(spark, sf_small)
     clean = curate.clean_trips(spark, sf_small)
-    assert 0 < out.count() <= clean.count()
+    assert 0 < out.count() < clean.count()
     assert out.where("trip_miles < 0").count() == 0
 
 
@@ -66,5 +66,4 @@ def test_exact_paths_match_duckdb(spark, sf_mid):
             f"SELECT quantile_disc({c}, 0.25), quantile_disc({c}, 0.75) FROM ({CLEAN_TRIPS})"
         ).fetchall()[0]
         assert exact_quantiles(df, c).values == tuple(want)
-        assert exact_quantiles(df, c, rows_hint=n).values == tuple(want)
     df.unpersist()

@@ -62,7 +62,8 @@ def test_top_zones_and_labels(spark, sf_small):
     top = maps.top_earning_zones(spark, sf_small).orderBy("rank").collect()
     labels = maps.marker_labels(spark, sf_small).orderBy("rank").collect()
     assert [r["rank"] for r in top] == [1, 2, 3]
-    assert labels[0].label == f"{top[0].Zone} -> {top[0].value:.2f}" or labels[0].label.startswith(top[0].Zone)
+    name, value = labels[0].label.split(" -> ")
+    assert name == top[0].Zone and abs(float(value) - top[0].value) <= 0.005 + 1e-9
 
 
 def test_geojson_round_trip(spark, sf_small):

@@ -86,3 +86,29 @@ def test_model_by_service_recombines_to_overall(spark, sf_small):
         assert n == overall[name]["rows"]
         sse = sum(r["rmse"] ** 2 * r["rows"] for r in parts)
         assert (sse / n) ** 0.5 == pytest.approx(overall[name]["rmse"], rel=1e-9)
+
+
+def test_holdout_predictions_match_least_squares(spark, sf_mid):
+    import numpy as np
+
+    frame, spec = model.model_frame(spark, sf_mid)
+    frame = model.split_frame(frame).persist()
+    held = m.as_array(m.hold_unseen(frame, frame.where("split = 'train'"), spec), "held_features").select("split", "earnings", "held_features").toPandas()
+    x = np.column_stack([np.array(held["held_features"].tolist()), np.ones(len(held))])
+    train = (held["split"] == "train").to_numpy()
+    w = np.linalg.lstsq(x[train], held["earnings"][train].to_numpy(), rcond=None)[0]
+    want = np.sort(x[~train] @ w)
+    got = np.sort([r["prediction"] for r in model.predict_earnings(spark, sf_mid).collect()])
+    frame.unpersist()
+    assert np.allclose(got, want, rtol=1e-6) and got.min() > 0
+
+
+def test_a_column_with_one_category_has_no_slot(spark):
+    df = spark.createDataFrame([("a", 1.5), ("a", 2.5)], "c string, x double")
+    out = m.assemble(df, m.FeatureSpec((("c", ("a",)), ("x", None))), ["x"])
+    assert sorted(r["features"].toArray().tolist() for r in out.collect()) == [[1.5], [2.5]]
+
+
+def test_predictions_replace_the_last_ones(spark, sf_small, tmp_path):
+    counts = {model.write_predictions(spark, sf_small, str(tmp_path / "out")).count() for _ in range(2)}
+    assert len(counts) == 1 and len(list((tmp_path / "out").iterdir())) == 3

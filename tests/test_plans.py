@@ -15,7 +15,7 @@ def test_clean_trips_prunes_columns_and_pushes_filters(spark, sf_small):
     p = plan(curate.clean_trips(spark, sf_small))
     assert "PushedFilters: [" in p
     for pushed in ("In(hvfhs_license_num", "GreaterThanOrEqual(pickup_datetime", "LessThan(pickup_datetime",
-                   "GreaterThan(trip_miles,0.15)", "GreaterThan(driver_pay,3.0)"):
+                   "GreaterThanOrEqual(PULocationID,", "GreaterThan(trip_miles,0.15)", "GreaterThan(driver_pay,3.0)"):
         assert pushed in p
     schema = p.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.count(":") == 7 and "dispatching_base_num" not in schema

@@ -28,7 +28,6 @@ def test_exact_quantiles_follow_the_definition(spark, xs):
     want = tuple(present[max(1, math.ceil(p * len(present))) - 1] for p in (0.25, 0.75)) if present else (None, None)
     df = frame(spark, xs)
     assert exact_quantiles(df, "x").values == want
-    assert exact_quantiles(df, "x", rows_hint=len(xs)).values == want
 
 
 @SETTINGS

@@ -88,7 +88,7 @@ def test_iqr_empty_input_gives_empty_output(spark):
 def test_sequential_trim_refits_on_survivors(spark):
     df = spark.createDataFrame([(float(i), float(i % 5)) for i in range(1, 50)] + [(500.0, 1.0)], "a double, b double")
     out, bounds = iqr_trim_sequential(df, ["a", "b"], exact=True)
-    assert bounds[1].rows == bounds[0].rows - 1 or bounds[1].rows <= bounds[0].rows
+    assert bounds[1].rows == bounds[0].rows - 1
     assert out.where("a = 500").count() == 0
 
 
@@ -221,7 +221,6 @@ def test_full_sketch_and_bracket_paths_agree(spark):
     df = col(spark, values).repartition(7)
     s = sorted(v for v in values if v is not None)
     want = tuple(s[max(1, math.ceil(p * len(s))) - 1] for p in (0.25, 0.75))
-    assert exact_quantiles(df, "x", rows_hint=len(values)).values == want
     assert exact_quantiles(df, "x").values == want
 
 
@@ -235,23 +234,30 @@ def test_two_level_sketch_merge(spark):
     assert (two.rows, two.n) == (2000, 2000)
 
 
-def test_box_stats_paths_agree(spark, monkeypatch):
+def test_box_stats_match_numpy(spark):
     import random
 
-    import farebox.operators.aggregates as aggregates
+    import numpy as np
 
     rng = random.Random(9)
     rows = [("a" if i % 3 else "b", round(rng.gauss(4, 1), 3)) for i in range(3000)] + [("a", 40.0), ("b", None)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    one_pass = sorted(map(tuple, box_stats(df, "g", "x").collect()))
-    monkeypatch.setattr(aggregates, "FULL_SKETCH_ROWS", 0)
-    per_group = sorted(map(tuple, box_stats(df, "g", "x").collect()))
-    assert one_pass == per_group
-    import numpy as np
+    got = {r["g"]: r for r in box_stats(spark.createDataFrame(rows, "g string, x double"), "g", "x").collect()}
+    for g, r in got.items():
+        xs = np.array([v for k, v in rows if k == g and v is not None])
+        q1, median, q3 = np.percentile(xs, [25, 50, 75])
+        inside = xs[(xs >= q1 - 1.5 * (q3 - q1)) & (xs <= q3 + 1.5 * (q3 - q1))]
+        assert tuple(r)[2:5] == pytest.approx((q1, median, q3), rel=1e-12)
+        assert (r["n"], r["whisker_low"], r["whisker_high"], r["outliers"]) == (len(xs), inside.min(), inside.max(), len(xs) - len(inside))
+
+
+def test_box_stats_keep_every_group_with_values(spark):
+    df = spark.range(3000).select(F.col("id").alias("g"), F.when(F.col("id") % 50 == 0, 1.5).alias("x"))
+    assert box_stats(df, "g", "x").count() == 60
+
 
-    xs = np.array([v for g, v in rows if g == "a"])
-    a = [r for r in one_pass if r[0] == "a"][0]
-    assert a[2:5] == pytest.approx(tuple(np.percentile(xs, [25, 50, 75])), rel=1e-12)
+def test_lowest_value_is_in_the_first_class(spark):
+    df = spark.createDataFrame([(0.1 + 0.2,), (0.3,), (0.9,), (None,)], "x double")
+    assert [r["class_no"] for r in equal_width_classes(df, "x").orderBy("x").collect()] == [None, 1, 1, 6]
 
 
 def test_marker_label_rounds_shortest_text_half_up(spark):

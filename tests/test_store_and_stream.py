@@ -112,3 +112,13 @@ def test_compacted_totals_equal_plain_totals(spark, sf_small):
     for k, (trips, avg) in a.items():
         assert b[k][0] == trips and abs(b[k][1] - avg) <= 1e-12 * max(1.0, abs(avg))
     assert sum(t for t, _ in b.values()) == curate.clean_trips(spark, sf_small).count()
+
+
+def test_rerun_empties_a_listed_month_without_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(5, 1), (6, 2), (7, 3)], "month int, x int")
+    path = str(tmp_path / "months")
+    write_months(rows, path, [5, 6, 7], order_col=None)
+    write_months(rows.where("month = 5"), path, [5, 6], order_col=None)
+    assert sorted(map(tuple, spark.read.parquet(path).select("month", "x").collect())) == [(5, 1), (7, 3)]
+    write_months(rows.limit(0), path, [5], order_col=None)
+    assert sorted(map(tuple, spark.read.parquet(path).select("month", "x").collect())) == [(7, 3)]
