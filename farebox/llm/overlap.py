@@ -9,7 +9,6 @@ and extended as far as both agree.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
