@@ -93,16 +93,16 @@ def join_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_metric_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_metric_layer(spark: SparkSession, data_dir: str, demand: DataFrame | None = None) -> DataFrame:
     """Every mapped zone with its trip count, NULL without trips."""
     zones = dedupe_zone_shapes(spark, data_dir).select("LocationID")
-    demand = zone_demand(spark, data_dir)
+    demand = demand or zone_demand(spark, data_dir)
     return zones.join(demand, zones["LocationID"] == demand["PULocationID"], "left").select("LocationID", "trip_count")
 
 
-def top_earning_zones(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_earning_zones(spark: SparkSession, data_dir: str, k: int = 3, stats: DataFrame | None = None) -> DataFrame:
     """The ``k`` mapped, named zones with the highest log mean earnings, with their centroids."""
-    stats = zone_earnings(spark, data_dir)
+    stats = stats or zone_earnings(spark, data_dir)
     names = scan_zone_lookup(spark, data_dir).select("LocationID", "Zone")
     cents = zone_centroids(spark, data_dir)
     zones = cents.join(names, "LocationID", "inner")
@@ -119,10 +119,10 @@ def marker_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", marker_label(F.col("Zone"), F.col("value")).alias("label"))
 
 
-def zone_earnings_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_earnings_map(spark: SparkSession, data_dir: str, classes: DataFrame | None = None) -> DataFrame:
     """Every mapped zone with name, log mean earnings, colour class and centroid."""
     zones = dedupe_zone_shapes(spark, data_dir).select("LocationID")
-    classes = zone_classes(spark, data_dir)
+    classes = classes or zone_classes(spark, data_dir)
     names = scan_zone_lookup(spark, data_dir).select("LocationID", "Zone")
     cents = zone_centroids(spark, data_dir).select("LocationID", "lat", "lon")
     out = (

@@ -68,13 +68,14 @@ def test_curate_trips_round_trip(spark, sf_small):
 
 
 def test_earnings_report_writes_every_summary(spark, sf_small):
-    from farebox.plans import analyse
+    from farebox.plans import analyse, report
 
-    got = {r.summary: r.rows for r in analyse.earnings_report(spark, sf_small).collect()}
+    got = {r.summary: r.rows for r in report.earnings_report(spark, sf_small).collect()}
     assert got["zone_earnings"] == analyse.zone_earnings(spark, sf_small).count()
     assert got["hourly_pivot"] == analyse.hourly_pivot(spark, sf_small).count()
     assert got["service_boxplot"] == 2 and set(got) == {
-        "zone_earnings", "zone_demand", "hourly_profile", "hourly_pivot", "service_boxplot", "zone_classes"
+        "zone_earnings", "zone_demand", "hourly_profile", "hourly_pivot", "service_boxplot", "zone_classes",
+        "zone_earnings_map", "zone_demand_map", "top_earning_zones",
     }
 
 
