@@ -7,7 +7,7 @@ per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import presets
@@ -17,6 +17,7 @@ from farebox.operators import aggregates as agg
 from farebox.plans.curate import curated_trips, enriched_trips
 from farebox.operators.joins import bounded_broadcast
 from farebox.session import table_path
+from farebox.sources.weather import DRY
 from farebox.sources.zones import read_zone_lookup
 
 
@@ -96,6 +97,25 @@ def earnings_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_lift_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less an hour pays in rain or snow than in dry weather, by service zone, weekday and hour.
+
+    One row per cell and wet precipitation type, next to the dry trips of the same cell. Trips are
+    averaged first; only those averages (a few thousand rows) are set side by side.
+    """
+    cell = ["service_zone", "day_of_week", "hour_of_day"]
+    lookup = read_zone_lookup(spark, table_path(data_dir, "taxi_zones")).select(F.col("LocationID").alias("PULocationID"), "service_zone")
+    trips = enriched_trips(spark, data_dir).where(F.col("preciptype").isNotNull())
+    means = agg.mean_by(trips.join(bounded_broadcast(lookup), "PULocationID", "left"), [*cell, "preciptype"])
+    dry, same_cell = F.col("preciptype") == DRY, Window.partitionBy(*cell)
+    beside = means.select(
+        *cell, "preciptype", "trips", "avg_earnings_per_hour",
+        F.coalesce(F.max(F.when(dry, F.col("trips"))).over(same_cell), F.lit(0)).alias("dry_trips"),
+        F.max(F.when(dry, F.col("avg_earnings_per_hour"))).over(same_cell).alias("dry_avg_earnings_per_hour"),
+    )
+    return beside.where(~dry).withColumn("lift", F.col("avg_earnings_per_hour") - F.col("dry_avg_earnings_per_hour"))
+
+
 MODEL_INPUTS = ["trip_miles_standardised", "feelslike_standardised", "precip_standardised", "preciptype",
                 "is_public_holiday"]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import presets
@@ -30,8 +30,8 @@ from farebox.operators.profile import retention, table_shape as shape_row
 from farebox.operators.quantiles import approx_quantiles, exact_quantiles
 from farebox.operators.sampling import hash_sample, seeded_sample
 from farebox.operators.standardise import apply_zscores, fit_moments, moments_frame
-from farebox.schema import CLEAN_COLUMNS, WEATHER_COLUMNS
-from farebox.session import spread, table_path
+from farebox.schema import CLEAN_COLUMNS, STUDY_COLUMNS, WEATHER_COLUMNS
+from farebox.session import run_dir, spread, table_path
 from farebox.sources.holidays import holiday_calendar as calendar_of
 from farebox.sources.trips import conform, ingest_raw_trips as ingest_trips_at
 from farebox.sources.weather import clean_weather
@@ -74,16 +74,23 @@ def with_calendar_and_earnings(df: DataFrame) -> DataFrame:
     )
 
 
-def narrow(typed: DataFrame) -> DataFrame:
-    """Study columns of typed trips passing the licence, window and zone rules."""
-    df = filters.drop_columns(typed)
+def narrow(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Study columns (and those in ``keep``) of typed trips passing the licence, window and zone rules."""
+    df = filters.drop_columns(typed, [c for c in presets.UNUSED_COLUMNS if c not in keep])
     return df.where(filters.licence_rule() & filters.window_rule() & filters.zone_rule())
 
 
-def clean(typed: DataFrame) -> DataFrame:
-    """Typed trips through every cleaning rule, with calendar parts and earnings."""
-    df = narrow(typed).where(filters.plausible_rule())
-    return with_calendar_and_earnings(df).select(*CLEAN_COLUMNS)
+def clean(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed trips through every cleaning rule, with calendar parts, earnings and the raw columns in ``keep``."""
+    df = narrow(typed, keep).where(filters.plausible_rule())
+    return with_calendar_and_earnings(df).select(*CLEAN_COLUMNS, *keep)
+
+
+def broken_rules() -> Column:
+    """The names of all cleaning rules that a raw trip breaks, in the order in which they are applied."""
+    rules = [("licence", filters.licence_rule()), ("window", filters.window_rule()), ("zone", filters.zone_rule())]
+    rules += [(rule[0], filters.plausible_rule([rule])) for rule in presets.PLAUSIBLE_RULES]
+    return F.array_compact(F.array(*(F.when(~F.coalesce(passes, F.lit(False)), name) for name, passes in rules)))
 
 
 def trimmed(clean_df: DataFrame, exact: bool, persist: bool = True,
@@ -131,13 +138,13 @@ def enrich(clean_df: DataFrame, weather_feats: DataFrame, calendar: DataFrame, e
     """Trimmed trips with standardised distance, pickup-hour weather and the holiday flag.
 
     Distance moments are fitted after the fourth trim (driver pay), before the
-    earnings trims, as the study does. Only the trimmed columns are cached for the fits.
+    earnings trims, as the study does; those of the duration likewise. Only the trimmed columns are cached for the fits.
     """
     cached = spread(clean_df.select(*presets.TRIM_COLUMNS)).persist() if persist else clean_df
     try:
         split = presets.TRIMS_BEFORE_SCALING
         first, b1 = outliers.iqr_trim_sequential(cached, presets.TRIM_COLUMNS[:split], exact=exact)
-        moments = fit_moments(first, ["trip_miles"])
+        moments = fit_moments(first, ["trip_miles", "trip_time"])
         _, b2 = outliers.iqr_trim_sequential(first, presets.TRIM_COLUMNS[split:], exact=exact)
     finally:
         if persist:
@@ -216,10 +223,22 @@ def earnings_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Typed trips through the licence, window, zone and plausibility rules, with calendar parts and earnings."""
     # the zone rule on the stored id reaches the scan; behind the checked cast it would not
-    return clean(conform(raw_trips(spark, data_dir).where(filters.zone_rule())))
+    return clean(conform(raw_trips(spark, data_dir).where(filters.zone_rule())), keep)
+
+
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip that cleaning leaves out, as stored, with all the rules it breaks.
+
+    The rows go to a quarantine table and are read back from it. Together with the
+    cleaned trips they make up the raw table.
+    """
+    path = run_dir(spark, "rejected-trips")
+    marked = raw_trips(spark, data_dir).select(*STUDY_COLUMNS, broken_rules().alias("reasons"))
+    marked.where(F.size("reasons") > 0).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- queries: profile
@@ -312,9 +331,9 @@ def iqr_trim_sequential_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def curated_trips(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
-    """The trimmed trips every report summarises."""
-    out, _ = trimmed(clean_trips(spark, data_dir), exact=exact)
+def curated_trips(spark: SparkSession, data_dir: str, exact: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The trimmed trips every report summarises, with the raw columns in ``keep``."""
+    out, _ = trimmed(clean_trips(spark, data_dir, keep), exact=exact)
     return out
 
 

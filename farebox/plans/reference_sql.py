@@ -444,6 +444,77 @@ FROM clean GROUP BY 1
 MONTHLY_TRIPS = f"WITH {_CLEAN_CTE} SELECT month, count(*) AS trips FROM clean GROUP BY month"
 MONTHLY_ROWS = f"WITH {_CLEAN_CTE} SELECT month, count(*) AS rows FROM clean GROUP BY month"
 
+_BROKEN = {
+    "licence": "hvfhs_license_num IN ('HV0003', 'HV0005')",
+    "window": _WINDOW,
+    "zone": "PULocationID BETWEEN 1 AND 263",
+    "trip_miles": "trip_miles > 0.15",
+    "trip_time": "trip_time > 60",
+    "tips": "tips >= 0",
+    "driver_pay": "driver_pay > 3",
+}
+REJECTED_TRIPS = f"""
+SELECT * FROM (
+  SELECT {_STUDY},
+         list_filter([{", ".join(f"CASE WHEN coalesce({rule}, false) THEN NULL ELSE '{name}' END" for name, rule in _BROKEN.items())}],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM hvfhv_trips
+) WHERE len(reasons) > 0
+"""
+
+WEATHER_LIFT_BY_ZONE_HOUR = f"""
+WITH {_ENRICHED_CTE}, means AS (
+  SELECT z.service_zone, e.day_of_week, e.hour_of_day, e.preciptype, count(*) AS trips, avg(e.earnings_per_hour) AS mean
+  FROM enriched e LEFT JOIN taxi_zones z ON z.LocationID = e.PULocationID
+  WHERE e.preciptype IS NOT NULL GROUP BY ALL
+)
+SELECT w.service_zone, w.day_of_week, w.hour_of_day, w.preciptype, w.trips, w.mean AS avg_earnings_per_hour,
+       coalesce(d.trips, 0) AS dry_trips, d.mean AS dry_avg_earnings_per_hour, w.mean - d.mean AS lift
+FROM means w LEFT JOIN means d
+  ON d.preciptype = 'None' AND d.service_zone IS NOT DISTINCT FROM w.service_zone
+ AND d.day_of_week = w.day_of_week AND d.hour_of_day = w.hour_of_day
+WHERE w.preciptype <> 'None'
+"""
+
+# The trimmed trips with their drop-off zone.
+_DROPOFF_CTE = f"""{_CLEAN_CTE.replace("FROM hvfhv_trips", ", CAST(DOLocationID AS INTEGER) AS DOLocationID FROM hvfhv_trips")},
+{_trim_ctes()}"""
+
+NET_ZONE_EARNINGS = f"""
+WITH {_DROPOFF_CTE}, means AS (
+  SELECT PULocationID AS a, DOLocationID AS b, avg(trip_time) AS back FROM t6 GROUP BY ALL
+), net AS (
+  SELECT t6.*, CASE WHEN PULocationID = DOLocationID THEN 0 ELSE coalesce(back, trip_time) END AS back
+  FROM t6 LEFT JOIN means ON a = DOLocationID AND b = PULocationID
+), zones AS (
+  SELECT PULocationID, count(*) AS trips, avg(earnings_per_hour) AS gross,
+         avg((driver_pay + tips) / ((trip_time + back) / 3600.0)) AS net
+  FROM net GROUP BY PULocationID
+)
+SELECT PULocationID, trips, gross AS avg_earnings_per_hour, net AS avg_net_earnings_per_hour,
+       CAST(row_number() OVER (ORDER BY gross DESC, PULocationID) AS INTEGER) AS gross_rank,
+       CAST(row_number() OVER (ORDER BY net DESC, PULocationID) AS INTEGER) AS net_rank
+FROM zones
+"""
+
+_CHAIN_STEPS = ", ".join(
+    f"""s{k} AS MATERIALIZED (
+  SELECT p.PULocationID AS zone, sum(p.times) AS trips, sum(p.pay + p.times * coalesce(s.pay, 0)) / sum(p.times) AS pay,
+         sum(p.hours + p.times * coalesce(s.hours, 0)) / sum(p.times) AS hours
+  FROM pairs p LEFT JOIN s{k - 1} s ON s.zone = p.DOLocationID GROUP BY ALL
+)"""
+    for k in range(1, 11)
+)
+TRIP_CHAIN_EARNINGS = f"""
+WITH {_DROPOFF_CTE}, pairs AS MATERIALIZED (
+  SELECT PULocationID, DOLocationID, count(*) AS times, sum(driver_pay + tips) AS pay, sum(trip_time / 3600.0) AS hours
+  FROM t6 GROUP BY ALL
+), s0 AS (SELECT DISTINCT PULocationID AS zone, 0.0 AS pay, 0.0 AS hours FROM pairs), {_CHAIN_STEPS}
+SELECT zone AS PULocationID, CAST(trips AS BIGINT) AS trips, pay AS expected_earnings, hours AS expected_hours,
+       pay / hours AS earnings_per_hour
+FROM s10
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
@@ -500,4 +571,8 @@ def reference_sql() -> dict[str, str]:
         "stream_zone_hour_demand": STREAM_ZONE_HOUR_DEMAND,
         "stream_hourly_earnings": STREAM_HOURLY_EARNINGS,
         "incremental_ingest_months": MONTHLY_ROWS,
+        "rejected_trips": REJECTED_TRIPS,
+        "weather_lift_by_zone_hour": WEATHER_LIFT_BY_ZONE_HOUR,
+        "net_zone_earnings": NET_ZONE_EARNINGS,
+        "trip_chain_earnings": TRIP_CHAIN_EARNINGS,
     }

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The precipitation type of an hour without precipitation.
+DRY = "None"
+
 
 def read_weather(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Hourly weather as stored: Parquet, or a CSV export with a header row."""
@@ -15,7 +18,7 @@ def read_weather(spark: SparkSession, path: str, fmt: str = "parquet", schema=No
     return spark.read.parquet(path)
 
 
-def fill_preciptype(df: DataFrame, column: str = "preciptype", fill: str = "None") -> DataFrame:
+def fill_preciptype(df: DataFrame, column: str = "preciptype", fill: str = DRY) -> DataFrame:
     """Replace a NULL precipitation type by the string 'None'; other values unchanged."""
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(fill)))
 

@@ -48,3 +48,17 @@ def duck_rows(con, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, rows_of(cur.fetchall(), digits)
+
+
+def same_values(got: list[tuple], want: list[tuple]) -> bool:
+    """Whether both hold equal rows, where a last digit of a float may fall on either side of its rounding."""
+    rough = lambda row: repr(_norm(row, 6))
+
+    def alike(a, b) -> bool:
+        if isinstance(a, tuple) and isinstance(b, tuple):
+            return len(a) == len(b) and all(map(alike, a, b))
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+        return a == b
+
+    return got == want or len(got) == len(want) and all(map(alike, sorted(got, key=rough), sorted(want, key=rough)))

@@ -8,10 +8,10 @@ import os
 import pytest
 
 from farebox.plans.reference_sql import reference_sql
-from tests.compare import duck, duck_rows, spark_rows
+from tests.compare import duck, duck_rows, same_values, spark_rows
 from tests.conftest import data_root
 
-PLAN_MODULES = ["curate", "analyse", "maps", "model", "store", "live"]
+PLAN_MODULES = ["curate", "analyse", "maps", "model", "store", "live", "driving"]
 STAGED = {"resume_curate_after_stop", "incremental_ingest_months"}
 
 
@@ -36,4 +36,4 @@ def test_matches_reference_sql(spark, folder, name):
     ref_cols, want = duck_rows(con, reference_sql()[name])
     assert cols == ref_cols
     assert len(got) == len(want)
-    assert got == want
+    assert same_values(got, want), [pair for pair in zip(got, want) if pair[0] != pair[1]][:3]
