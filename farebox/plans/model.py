@@ -102,11 +102,17 @@ class ModelRun:
 def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("linear", "lasso"),
                  score: bool = True, save: str | None = None, exact: bool = True,
                  group: str | None = None) -> ModelRun:
+    """:func:`fit_and_score` on the model frame built from the raw tables."""
+    frame, spec = model_frame(spark, data_dir, exact=exact, extra=(group,) if group else ())
+    return fit_and_score(frame, spec, which, score, save, group)
+
+
+def fit_and_score(frame: DataFrame, spec: m.FeatureSpec, which: tuple[str, ...] = ("linear", "lasso"), score: bool = True,
+                  save: str | None = None, group: str | None = None) -> ModelRun:
     """Fit the requested models on months 5..10 and (optionally) score and save month 11.
 
     Predictions replace what is in folder ``save``. With ``group`` the holdout metrics are also computed per value of that column.
     """
-    frame, spec = model_frame(spark, data_dir, exact=exact, extra=(group,) if group else ())
     frame = split_frame(frame).persist()
     try:
         counts = {r["split"]: r["rows"] for r in frame.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
