@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,11 @@ def stored_frame(table: DataFrame) -> tuple[DataFrame, FeatureSpec]:
     return frame.select("features", LABEL, "month"), spec
 
 
+def as_list(vector: str) -> Column:
+    """A vector column as a list of doubles, null for a trip without the value."""
+    return F.when(F.col(vector).isNotNull(), vector_to_array(F.col(vector)))
+
+
 def features_dir(spark: SparkSession) -> str:
     """Where the table goes unless a caller names another folder."""
     return f"{shared_dir(spark)}/farebox/curated-features"
@@ -96,4 +101,4 @@ def curated_feature_table(spark: SparkSession, data_dir: str, output: str | None
     path = output or features_dir(spark)
     store_features(spark, data_dir, path)
     table = read_features(spark, path)
-    return table.withColumns({c: vector_to_array(c) for c in VECTORS.values()})
+    return table.withColumns({c: as_list(c) for c in VECTORS.values()})

@@ -54,3 +54,11 @@ def test_study_headlines(spark, sf_small, tmp_path):
         assert {k[1]: v for k, v in first.items() if k[0] == "service_median"} == pytest.approx(medians)
         top = {str(r["PULocationID"]): r["value"] for r in maps.top_earning_zones(spark, sf_small).collect()}
         assert {k[1]: v for k, v in first.items() if k[0] == "top_zone"} == pytest.approx(top)
+
+
+def test_vectors_of_null_and_of_a_single_category(spark):
+    df = spark.createDataFrame([("rain",), ("snow",), (None,)], "kind string")
+    two = features.with_vector(df, "kind", ["rain", "snow"], "v").select("kind", features.as_list("v")).collect()
+    assert {tuple(r)[0]: r[1] for r in two} == {"rain": [1.0], "snow": [0.0], None: None}
+    one = features.with_vector(df.where("kind = 'rain'"), "kind", ["rain"], "v").select(features.as_list("v")).first()[0]
+    assert one == []
