@@ -7,6 +7,7 @@ closely related languages are told apart by a model that knows only them.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import free_name
@@ -121,29 +122,36 @@ class LanguageModel:
         return out, score
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether a text has any letter, by the classes of characters that LETTER takes; false for null."""
+    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """A model fitted on about ``sample_rows`` of the labelled texts, as many of each language as there are up to its share.
 
-    The sample depends only on the texts, so reruns agree. Rows without a language or
-    letters are left out; None if no others exist.
+    Copies of a text count once, and each language is learned from one text at least. The sample
+    depends only on the texts, so reruns agree. Rows without a language or letters are left out;
+    None if no others exist.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows).collect()}
-    if not counts:
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull() & has_letters("text"))
+    rows = rows.withColumn("h", F.xxhash64("text"))
+    distinct = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    if not distinct:
         return None
-    share = max(1, sample_rows // len(counts))
-    picked = F.lit(False)
-    for code, n in counts.items():
-        picked |= (F.col("lang") == code) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, share / n) * (1 << 20))
+    share = max(1, sample_rows // len(distinct))
+    # The smallest hashes of a language lie below this bound. It lets twice as many through as are taken, so an estimated count will do.
+    below = {code: min((1 << 63) - 1, (1 << 64) * (2 * share + 50) // max(1, n) - (1 << 63)) for code, n in distinct.items()}
+    bounds = F.from_json(F.lit(json.dumps(below)), "map<string, bigint>")
 
     @F.pandas_udf("binary")
     def profiles(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: profile(t).astype(np.float16).tobytes() if LETTER.search(t) else None)
+        return texts.map(lambda t: profile(t).astype(np.float16).tobytes())
 
-    sample = rows.where(picked).select("lang", profiles("text").alias("x"), F.xxhash64("text").alias("h")).where("x IS NOT NULL")
-    got = sorted(sample.limit(2 * sample_rows).collect(), key=lambda r: (r["h"], r["lang"]))
-    if not got:
-        return None
+    near = rows.where(F.col("h") <= bounds[F.col("lang")]).groupBy("lang", "h").agg(F.first("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    sample = near.select("lang", "h", profiles("text").alias("x")).withColumn("place", place).where(F.col("place") <= share)
+    got = sorted(sample.select("lang", "h", "x").collect(), key=lambda r: (r["h"], r["lang"]))
     x = np.array([np.frombuffer(r["x"], dtype=np.float16) for r in got]).astype(np.float32)
     return LanguageModel.fit(x, np.array([r["lang"] for r in got], dtype=object))
 

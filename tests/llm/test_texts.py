@@ -78,6 +78,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert identify_language(docs, None).where("language.lang != 'und'").count() == 0
 
 
+def test_languages_of_copied_texts_are_learned(spark):
+    texts = {"de": ["der Hund und die Katze", "das Haus am See"], "fr": ["le chien et le chat"], "fi": ["koira ja kissa", "talo on suuri"]}
+    rows = [(t, code) for code, own in texts.items() for t in own]
+    docs = spark.createDataFrame(rows * 300, "text string, lang string")
+    got = identify_language(spark.createDataFrame(rows, docs.schema), fit_languages(docs, sample_rows=6)).collect()
+    assert [r["language"]["lang"] for r in got] == [code for _, code in rows]
+
+
 def test_names_split_into_known_words():
     pieces = [(0, 4, 5.0), (4, 3, 4.0), (0, 2, 1.0)]
     assert best_split("blueskyx", pieces, 8.0) == ["blue", "sky", "x"]
