@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -43,8 +44,10 @@ ESCAPE = re.compile(
     r"((?:%[0-9A-Fa-f]{2})+)|\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# A decompressed layer is read up to this many bytes, which bounds what a crafted archive can fill.
-LARGEST_LAYER = 1 << 26
+# Data is decompressed in parts of so many bytes.
+PART = 1 << 20
+# Where a long text can be parted: no secret, escape or encoded run goes on behind it.
+GAP = re.compile(r"""[A-Za-z]{2}\x20(?=[A-Za-z])|[^A-Za-z0-9+/_.=:"'\x20%\\{}&#;\r\n-]""")
 
 Span = tuple[int, int, str]
 
@@ -73,20 +76,75 @@ class Layer:
         return self.starts[start], self.ends[end - 1]
 
 
-def readable(raw: bytes) -> str | None:
-    """``raw`` as text, decompressed first if it is gzip or zlib data; None if it is neither."""
-    for _ in range(8):
-        if not (raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0):
-            break
-        try:
-            raw = zlib.decompressobj(wbits=47).decompress(raw, LARGEST_LAYER)
-        except zlib.error:
-            break
+def unpacked(raw: bytes) -> Iterator[bytes]:
+    """``raw`` in parts, decompressed until no gzip or zlib data is left; what is neither stays as it is.
+
+    Members that follow each other are all read. Each level of compression holds one part at most.
+    """
+    # for each level the open member, and what it has read as long as nothing came out (then None)
+    levels: list[tuple[zlib._Decompress | None, bytes | None]] = []
+    for at in range(0, len(raw), PART):
+        work = [(0, raw[at : at + PART], at == 0)]
+        while work:
+            level, data, starts = work.pop()
+            if level == len(levels):
+                levels.append((None, None))
+            member, held = levels[level]
+            if member is None and starts and data[:1] in (b"\x1f", b"\x78"):
+                member, held = zlib.decompressobj(wbits=47), b""
+            if member is None:
+                yield data
+                continue
+            try:
+                out = member.decompress(data, PART)
+            except zlib.error:  # no compressed data after all, or damaged
+                levels[level] = (None, None)
+                yield (held or b"") + data
+                continue
+            levels[level] = (None, None) if member.eof else (member, None if out or held is None else held + data)
+            if member.eof and member.unused_data:
+                work.append((level, member.unused_data, True))
+            elif not member.eof and (member.unconsumed_tail or len(out) == PART):
+                work.append((level, member.unconsumed_tail, False))
+            if out and out != data:  # data that decompresses to itself would never end
+                work.append((level + 1, out, held is not None))
+    for _, held in levels:
+        if held:
+            yield held
+
+
+def last_gap(text: str) -> int:
+    """The end of the last gap in ``text``, 0 if it has none."""
+    near = max(0, len(text) - 4096)
+    return max((m.end() for m in GAP.finditer(text, near)), default=0) or max((m.end() for m in GAP.finditer(text, 0, near)), default=0)
+
+
+def readable(raw: bytes) -> Iterator[str]:
+    """The text that ``raw`` is, and the text in it if it is gzip or zlib data; nothing if it is neither.
+
+    Long decompressed text comes in parts that end in a gap, so an unbroken run is never parted.
+    """
     try:
         text = raw.decode()
+        if all(c.isprintable() or c in "\t\n\r" for c in text):
+            yield text
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        pass
+    if not (raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0):
+        return
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    kept, size = [], 0
+    for i, part in enumerate(unpacked(raw)):
+        if i == 0 and raw.startswith(part):  # it only looked compressed
+            return
+        text = decoder.decode(part)
+        size += len(text)
+        end = last_gap(text) if size >= PART else 0
+        if end:
+            yield "".join([*kept, text[:end]])
+            kept, size = [], len(text) - end
+        kept.append(text[end:])
+    yield "".join([*kept, decoder.decode(b"", final=True)])
 
 
 def unescaped(text: str, origin: Layer | None) -> Layer | None:
@@ -124,20 +182,24 @@ def unescaped(text: str, origin: Layer | None) -> Layer | None:
     return Layer("".join(out), starts, ends)
 
 
+def from_base64(run: str) -> Iterator[str]:
+    """The texts behind a base64 run."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) % 4 != 1:
+        try:
+            yield from readable(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
+        except binascii.Error:
+            return
+
+
 def layers(text: str, origin: Layer | None) -> Iterator[Layer]:
     """What is encoded in ``text``, one level down."""
+    place = lambda a, b: ([x] for x in (origin.origin(a, b) if origin else (a, b)))
+    for m in BASE64.finditer(text):
+        for inner in filter(None, from_base64(m[0])):
+            yield Layer(inner, *place(*m.span()))
     if ("%" in text or "\\" in text or "&#" in text) and (layer := unescaped(text, origin)):
         yield layer
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            inner = readable(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
-        except binascii.Error:
-            continue
-        if inner:
-            yield Layer(inner, *([x] for x in (origin.origin(*m.span()) if origin else m.span())))
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -150,18 +212,22 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     order = {k: i for i, k in enumerate(KINDS)}
     by_place = lambda s: (s[0], order[s[2]], s[1])
     plain = sorted(direct(text), key=by_place)
-    found, seen = set(plain), {text}
-    work = list(layers(text, None))
+    found, seen = set(plain), set()
+    work = [layers(text, None)]
     while work:
-        layer = work.pop()
-        if (layer.text, layer.starts[0]) in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = hashlib.sha256(layer.text.encode(errors="surrogatepass")).digest(), layer.starts[0]
+        if key in seen:
             continue
-        seen.add((layer.text, layer.starts[0]))
+        seen.add(key)
         for a, b, kind in direct(layer.text):
             start, end = layer.origin(a, b)
             if text[start:end] != layer.text[a:b]:  # else nothing in it was encoded
                 found.add((start, end, kind))
-        work += layers(layer.text, layer)
+        work.append(layers(layer.text, layer))
     return plain, sorted(found, key=by_place)
 
 

@@ -52,6 +52,23 @@ def test_hidden_secret_maps_to_its_place(hide):
     assert kind == "assign" and start == 4 and end >= len(text) - 6 - 9
 
 
+def nested(raw, times):
+    for _ in range(times):
+        raw = gzip.compress(raw)
+    return raw
+
+
+@pytest.mark.parametrize("raw", [
+    gzip.compress("é, ".encode() * 23_000_000 + PLAIN.encode(), 1),
+    gzip.compress(b"first") + gzip.compress(PLAIN.encode()),
+    gzip.compress(b"first") + nested(PLAIN.encode(), 2),
+    nested(PLAIN.encode(), 40),
+], ids=["long", "second member", "nested member", "deep"])
+def test_compressed_data_is_read_to_its_end(raw):
+    text = base64.b64encode(raw).decode()
+    assert find_secrets(text) == ([], [(0, len(text), "assign")])
+
+
 def test_plain_secrets(spark):
     assert find_secrets("secret: token = abcdefg") == ([], [])  # the first match is too short and uses the second name up
     assert find_secrets("paſſword=abcdef") == ([], [])  # a long s is no s
