@@ -44,6 +44,8 @@ ESCAPE = re.compile(
     r"((?:%[0-9A-Fa-f]{2})+)|\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The same run wrapped into lines.
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
 # Data is decompressed in parts of so many bytes.
 PART = 1 << 20
 # Where a long text can be parted: no secret, escape or encoded run goes on behind it.
@@ -125,9 +127,7 @@ def readable(raw: bytes) -> Iterator[str]:
     Long decompressed text comes in parts that end in a gap, so an unbroken run is never parted.
     """
     try:
-        text = raw.decode()
-        if all(c.isprintable() or c in "\t\n\r" for c in text):
-            yield text
+        yield raw.decode()
     except UnicodeDecodeError:
         pass
     if not (raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0):
@@ -183,8 +183,8 @@ def unescaped(text: str, origin: Layer | None) -> Layer | None:
 
 
 def from_base64(run: str) -> Iterator[str]:
-    """The texts behind a base64 run."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    """The texts behind a base64 run, whose line breaks do not count."""
+    body = run.replace("\r", "").replace("\n", "").rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 != 1:
         try:
             yield from readable(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
@@ -192,12 +192,44 @@ def from_base64(run: str) -> Iterator[str]:
             return
 
 
+def wrapped_runs(text: str) -> Iterator[tuple[int, int, int]]:
+    """Base64 runs over several lines: start, end, and the end without the last line.
+
+    All lines are equally long, but the last may be shorter and the first may begin behind other text.
+    The last may also be a word that only follows the run.
+    """
+    for m in WRAPPED.finditer(text):
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"[^\r\n]+", m[0])]
+        width = [b - a for a, b in lines]
+        inside = m.start() > 0 and text[m.start() - 1] not in "\r\n"
+        i = 0
+        while i + 1 < len(lines):
+            full, j = width[i + 1] if i == 0 and inside else width[i], i + 1
+            while j < len(lines) and width[j] == full:
+                j += 1
+            last = j + 1 if j < len(lines) and width[j] < full else j
+            if width[i] >= 16 and last > i + 1:
+                yield lines[i][0], lines[last - 1][1], lines[max(i, last - 2)][1]
+            i = j
+
+
 def layers(text: str, origin: Layer | None) -> Iterator[Layer]:
-    """What is encoded in ``text``, one level down."""
+    """What is encoded in ``text``, one level down.
+
+    Lines of base64 can be one run or several, so they are read both ways.
+    """
     place = lambda a, b: ([x] for x in (origin.origin(a, b) if origin else (a, b)))
     for m in BASE64.finditer(text):
         for inner in filter(None, from_base64(m[0])):
             yield Layer(inner, *place(*m.span()))
+    for start, *ends in wrapped_runs(text) if "\n" in text else ():
+        for end in ends:
+            found = False
+            for inner in filter(None, from_base64(text[start:end])):
+                found = True
+                yield Layer(inner, *place(start, end))
+            if found:
+                break
     if ("%" in text or "\\" in text or "&#" in text) and (layer := unescaped(text, origin)):
         yield layer
 

@@ -69,6 +69,18 @@ def test_compressed_data_is_read_to_its_end(raw):
     assert find_secrets(text) == ([], [(0, len(text), "assign")])
 
 
+@pytest.mark.parametrize("inner", ["\ufeff" + PLAIN, f"Prix\xa0: 5\x0c{PLAIN}\u200b"])
+def test_any_characters_may_stand_beside_a_secret(inner):
+    assert len(find_secrets(base64.b64encode(inner.encode()).decode())[1]) == 1
+
+
+@pytest.mark.parametrize("raw", [b"-" * 50 + PLAIN.encode() + b"." * 60, gzip.compress(bytes(range(33, 127)) + PLAIN.encode())], ids=["text", "gzip"])
+@pytest.mark.parametrize("after", ["", "Regards", "\nRegards"])
+def test_wrapped_base64_is_one_run(raw, after):
+    lines = base64.encodebytes(raw).decode()
+    assert find_secrets(f"Key:\n{lines}{after}")[1][0][:2] == (5, 4 + len(lines))
+
+
 def test_plain_secrets(spark):
     assert find_secrets("secret: token = abcdefg") == ([], [])  # the first match is too short and uses the second name up
     assert find_secrets("paſſword=abcdef") == ([], [])  # a long s is no s
