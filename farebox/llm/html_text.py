@@ -30,7 +30,7 @@ BLOCKS = CONTAINERS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "hr", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
-# Elements that never hold article text.
+# Elements that never hold article text, except a form around the whole page.
 FURNITURE = {
     "head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select",
     "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu",
@@ -47,6 +47,7 @@ NOISE = {
 }
 CONTENT = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 COMMENTS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SIGMA = 1.0
@@ -70,10 +71,23 @@ class Region:
     lines: list[int] = field(default_factory=list)
 
 
+@dataclass
+class Form:
+    """What a form holds, and its place on the stack of open elements."""
+
+    depth: int
+    entry: tuple[str, bool, int]
+    size: int = 0
+    article: bool = False
+
+
 class PageLines(HTMLParser):
-    """Collects a page's lines and regions from the parser's events."""
+    """Collects a page's lines and regions from the parser's events.
+
+    ``containers`` numbers the forms that are read like any other container; None reads all so.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, containers: set[int] | None = None) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.regions: list[Region] = [Region("body")]
@@ -81,6 +95,14 @@ class PageLines(HTMLParser):
         self.open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.tags = self.linked = 0
+        self.containers = containers
+        self.forms: list[Form] = []
+        self.around: list[Form] = []  # open forms; closed ones leave when next looked at
+
+    def forms_around(self) -> list[Form]:
+        while self.around and self.stack[self.around[-1].depth : self.around[-1].depth + 1] != [self.around[-1].entry]:
+            self.around.pop()
+        return self.around
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -88,6 +110,8 @@ class PageLines(HTMLParser):
             region = self.stack[-1][2]
             self.regions[region].lines.append(len(self.lines))
             self.lines.append(Line(text, self.tags, self.linked, region))
+            for form in self.forms_around():
+                form.size += len(text)
         self.parts, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,13 +129,22 @@ class PageLines(HTMLParser):
             self.close_within("li")
         _, dropped, region = self.stack[-1]
         kind = self.regions[region].kind
-        dropped = dropped or is_furniture(tag, dict(attrs), kind in ("article", "main"))
-        if not dropped and tag in CONTAINERS and kind != "article" and (kind != "main" or tag == "article"):
+        if tag == "form" and (self.containers is None or len(self.forms) in self.containers):
+            dropped = dropped or is_hidden(dict(attrs))
+        else:
+            dropped = dropped or is_furniture(tag, dict(attrs), kind in ("article", "main"))
+        if not dropped and tag in ("article", "main"):
+            for form in self.forms_around():
+                form.article = True
+        if not dropped and (tag in CONTAINERS or tag == "form") and kind != "article" and (kind != "main" or tag == "article"):
             self.regions.append(Region(tag))
             region = len(self.regions) - 1
         if dropped and not self.stack[-1][1]:
             self.flush()
         self.stack.append((tag, dropped, region))
+        if tag == "form":
+            self.forms_around().append(Form(len(self.stack) - 1, self.stack[-1]))
+            self.forms.append(self.around[-1])
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -156,17 +189,43 @@ class PageLines(HTMLParser):
                 self.linked += len(data)
 
 
+def is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or (attrs.get("aria-hidden") or "").lower() == "true"
+
+
+def words_of(names: str) -> set[str]:
+    return {w.lower() for w in WORD.findall(names)}
+
+
+def names_comments(words: set[str]) -> bool:
+    """Whether a class or id of these words names reader comments, as ``comment-body`` does and ``comments-open`` does not."""
+    return bool(words & COMMENTS) and words <= COMMENTS | CONTENT
+
+
 def is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
-    """Whether an element is page furniture by its name, role, class or id."""
+    """Whether an element is page furniture by its name, role, class or id.
+
+    Ids of headings and sections are often made from their titles, so a word in them says
+    nothing. Inside an article, and for sections, a name counts only if all its words do.
+    """
     if tag in FURNITURE or (tag == "header" and not in_article):
         return True
-    if "hidden" in attrs or (attrs.get("aria-hidden") or "").lower() == "true" or (attrs.get("role") or "").lower() in ROLES:
+    if is_hidden(attrs) or (attrs.get("role") or "").lower() in ROLES:
         return True
     if tag in ("html", "body"):
         return False
-    words = {w.lower() for w in WORD.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")}
-    if tag in ("article", "main", "header") or words & CONTENT:
-        return bool(words & COMMENTS)
+    classes, own_id = attrs.get("class") or "", attrs.get("id") or ""
+    section = tag == "section" or "section" in classes.split()
+    if tag in HEADINGS or (section and in_article):
+        own_id = ""
+    names = [words_of(n) for n in f"{classes} {own_id}".split()]
+    words = set().union(*names)
+    if tag in ("article", "main", "header") or (words & CONTENT and not in_article):
+        return any(map(names_comments, names)) if tag in ("article", "main") else bool(words & COMMENTS)
+    if in_article:
+        return any(map(names_comments, names)) or (not words & CONTENT and any(n and n <= NOISE for n in names))
+    if section:
+        return bool(words_of(classes) & NOISE) or bool(own_id and words_of(own_id) <= NOISE)
     return bool(words & NOISE)
 
 
@@ -182,14 +241,27 @@ def smooth(ratios: list[float], sigma: float = SIGMA) -> list[float]:
     return out
 
 
+def read_page(html: str) -> PageLines:
+    """A page's lines, without the forms that hold neither an article nor most of the text."""
+
+    def read(containers: set[int] | None) -> PageLines:
+        page = PageLines(containers)
+        page.feed(html)
+        page.close()
+        page.flush()
+        return page
+
+    page = read(None)
+    total = sum(len(x.text) for x in page.lines)
+    containers = {i for i, form in enumerate(page.forms) if form.article or 2 * form.size > total}
+    return page if len(containers) == len(page.forms) else read(containers)
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, joined by an empty line; empty for null or no text."""
     if not html:
         return ""
-    page = PageLines()
-    page.feed(html)
-    page.close()
-    page.flush()
+    page = read_page(html)
     lines, regions = page.lines, page.regions
     if not lines:
         return ""

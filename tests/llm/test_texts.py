@@ -28,6 +28,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<article><h2 id="related-work">Related work</h2><p>a b</p><section id="social-policy"><p>c d</p></section></article>', "Related work\n\na b\n\nc d"),
+    ('<div class="doc"><h2 id="related-work">Related work</h2><section id="social-policy"><p>c d</p></section></div>', "Related work\n\nc d"),
+    ('<article class="post comments-open"><p>a b</p><div class="share">Tell all</div><div class="comment-body">Nice</div></article>', "a b"),
+    ('<body><form id="aspnetForm"><div class="menu">Home</div><div><p>The whole page.</p></div></form>', "The whole page."),
+    ("<form><article><p>a b</p></article></form><p>A much longer line below it</p>", "a b"),
+    ("<form><p>Search here</p></form><div><p>A much longer line below it</p></div>", "A much longer line below it"),
+])
+def test_titles_and_outer_forms_do_not_hide_text(html, text):
+    assert main_text(html) == text
+
+
 def test_extraction_keeps_rows_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "old", "<p>x</p>"), (1, None, None)], "id int, text string, html string")
     assert sorted(map(tuple, extract_main_text(pages).select("id", "text").collect())) == [(1, ""), (1, "x")]
