@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import count_spaced_words, free_name, read_table
-from farebox.llm.language import UNKNOWN, fit_languages, identify_language
+from farebox.llm.language import UNKNOWN, fit_languages, has_letters, identify_language
 from farebox.llm.mixing import mix_sources
 from farebox.llm.overlap import drop_contaminated
 from farebox.llm.sharding import shard_rows
@@ -19,9 +19,12 @@ from farebox.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without any letters go."""
+    """Documents in a language; those without any letters go, and only those if no document says its language."""
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(has_letters("text"))
     into = free_name(docs, "_language")
-    return identify_language(docs, fit_languages(docs), into=into).where(F.col(into)["lang"] != UNKNOWN).drop(into)
+    return identify_language(docs, model, into=into).where(F.col(into)["lang"] != UNKNOWN).drop(into)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -130,10 +130,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, text: str = "text", ite
     A window is 13 consecutive words of an item; an item of fewer words is one window. The first
     frame has a row for each document: its other columns, ``key`` for its text and ``n_words``. The second has a row for
     each text that holds a window: ``key``, ``n_hit`` (words inside any window) and ``items`` (ids as
-    sorted strings). Null and empty texts have no words; items without words or id never count.
+    sorted strings). Null and empty texts have no words; items without words never count, and those
+    without an id are only missing from ``items``.
     """
     words = F.regexp_count(F.coalesce(F.col(item_text), F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    texts = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("t"), words.alias("n")).where("n > 0 AND item IS NOT NULL")
+    texts = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("t"), words.alias("n")).where("n > 0")
     short = sorted(r["n"] for r in texts.where(F.col("n") < WINDOW).select("n").distinct().collect())
 
     parts = [texts.where(F.col("n") >= WINDOW).select("item", marked(F.col("t"), [WINDOW]).alias("m"))]

@@ -9,6 +9,7 @@ to their shards, and every shard puts its rows in random order again.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -50,14 +51,34 @@ def deal(block_rows: Sequence[int], shards: int, seed: int) -> list[list[int]]:
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
     """How many of ``n`` rows drawn from ``good + bad`` are good.
 
-    Beyond a billion rows, where the generator stops, a block is so small a part of the table
-    that drawing with replacement differs by less than chance does; the result stays feasible.
+    Beyond a billion rows, where the generator stops, counts are drawn with replacement and
+    accepted as often as makes the outcome that of drawing without: exact at every size.
     """
     if not n or not good:
         return 0
     if max(good, bad) < 10**9:
         return int(rng.hypergeometric(good, bad, n))
-    return min(good, n, max(n - bad, int(rng.binomial(n, good / (good + bad)))))
+    total = good + bad
+    if 2 * n > total:  # the rows left over are fewer
+        return good - hypergeometric(rng, good, bad, total - n)
+
+    def weight(k: int) -> float:
+        """Log of how much likelier ``k`` is without replacement, up to a constant."""
+        return log_distinct(good, k) + log_distinct(bad, n - k)
+
+    likeliest = weight(min(good, n, max(0, n - bad, -(-good * (n - 1) // total))))
+    while True:
+        k = int(rng.binomial(n, good / total))
+        if n - bad <= k <= good and math.log(1 - rng.random()) <= weight(k) - likeliest:
+            return k
+
+
+def log_distinct(rows: int, draws: int) -> float:
+    """Log of the chance that ``draws`` rows drawn with replacement from ``rows`` all differ, by Stirling's series."""
+    left = rows - draws
+    if draws < 2 or left < 1000:
+        return sum(math.log1p(-i / rows) for i in range(draws))
+    return -(left + 0.5) * math.log1p(-draws / rows) - draws + (1 / rows - 1 / left) / 12
 
 
 def as_table(df: DataFrame, rows: list[list[int]], index: str, values: str) -> DataFrame:

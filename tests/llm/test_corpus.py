@@ -15,7 +15,7 @@ from farebox.llm.components import connected_components
 from farebox.llm.mixing import mix_sources
 from farebox.llm.overlap import benchmark_overlap, drop_contaminated
 from farebox.llm.repeats import cut_repeats
-from farebox.llm.sharding import deal, shard_rows
+from farebox.llm.sharding import deal, hypergeometric, shard_rows
 from farebox.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, near_duplicates
 from farebox.llm.topk import nearest
 
@@ -107,6 +107,14 @@ def test_benchmark_windows(spark, docs):
     assert 0 not in kept and len(kept) > 50
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five six")], "doc_id int, text string")
+    items = spark.createDataFrame([(None, "two three")], "item_id long, text string")
+    rows, hits = benchmark_overlap(docs, items)
+    assert [tuple(r) for r in rows.join(hits, "key").select("doc_id", "n_hit", "items").collect()] == [(1, 2, [])]
+    assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_mix_meets_capped_targets(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["a", "b", "B", "c", None]), rng.randint(0, 50)) for i in range(3000)] + [(9999, "tiny", 1), (None, "a", 5)]
@@ -141,6 +149,14 @@ def test_drawn_counts_add_up():
     assert dealt.sum(axis=1).tolist() == [5, 0, 100, 37] and dealt.sum(axis=0).tolist() == [48, 47, 47] and dealt.min() >= 0
 
 
+@pytest.mark.parametrize("n", [10**9, 3 * 10**9 // 2])
+def test_counts_of_huge_tables_spread_as_without_replacement(n):
+    rng, half = np.random.default_rng(3), 10**9
+    drawn = np.array([hypergeometric(rng, half, half, n) for _ in range(4000)], dtype=float)
+    variance = n / 4 * (2 * half - n) / (2 * half - 1)
+    assert abs(drawn.mean() - n / 2) < 5 * (variance / 4000) ** 0.5 and abs(drawn.var() / variance - 1) < 0.12
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v) for i, v in enumerate(rng.normal(size=(700, 12)).tolist())] + [(800, None), (900, [None] * 12), (901, [float("nan")] * 12)]

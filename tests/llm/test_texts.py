@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from farebox.llm.html_text import extract_main_text, main_text
 from farebox.llm.language import fit_languages, identify_language
 from farebox.llm.secret_scan import find_secrets, scan_secrets
@@ -127,6 +128,11 @@ def test_languages_of_copied_texts_are_learned(spark):
     assert [r["language"]["lang"] for r in got] == [code for _, code in rows]
 
 
+def test_corpus_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "le chat", None), (2, "12 ?", None), (3, None, None)], "doc_id int, text string, lang string")
+    assert [tuple(r) for r in keep_known_languages(spark, docs, "").collect()] == [(1, "le chat", None)]
+
+
 def test_names_split_into_known_words():
     pieces = [(0, 4, 5.0), (4, 3, 4.0), (0, 2, 1.0)]
     assert best_split("blueskyx", pieces, 8.0) == ["blue", "sky", "x"]
