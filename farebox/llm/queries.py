@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from farebox.llm.common import count_spaced_words, cut, read_table
 from farebox.llm.html_text import extract_main_text
 from farebox.llm.language import fit_languages, identify_language
+from farebox.llm.lexical import rank_documents
 from farebox.llm.mixing import mix_sources
 from farebox.llm.overlap import benchmark_overlap, is_contaminated
+from farebox.llm.quality import judge_quality
 from farebox.llm.repeats import cut_repeats
 from farebox.llm.secret_scan import scan_secrets
 from farebox.llm.sharding import shard_rows
 from farebox.llm.simhash import near_duplicates
 from farebox.llm.topk import nearest
 from farebox.llm.url_filter import count_words, judge_urls
+from farebox.llm.vector_codes import compress_vectors, with_group_total
 
 URL_RULES = [
     ("com/", "allow"),
@@ -105,3 +108,23 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeats(docs).select(
         "doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.kept", 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what that loses by vector and by label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = cut(coded.select("vec_id", "label", "coded.*"))
+    return with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules find in every document, and whether it is kept."""
+    found = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", *(f"quality.{c}" for c in found))
