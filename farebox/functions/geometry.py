@@ -139,3 +139,25 @@ def ring_moments(ring: Column) -> Column:
         (F.try_divide(sums["cx"], 6 * area) + x0).alias("cx"),
         (F.try_divide(sums["cy"], 6 * area) + y0).alias("cy"),
     )
+
+
+def edges(ring: Column) -> Column:
+    """The edges of a closed ring as structs (ax, ay, bx, by)."""
+    m = F.size(ring) - 1
+    return F.zip_with(F.slice(ring, 1, m), F.slice(ring, 2, m), lambda a, b: F.struct(
+        a[0].alias("ax"), a[1].alias("ay"), b[0].alias("bx"), b[1].alias("by")))
+
+
+def edge_gap(p: Column, q: Column) -> Column:
+    """The shortest distance between two edges, ends included; 0 where they cross."""
+
+    def to_edge(x: Column, y: Column, e: Column) -> Column:
+        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+        along = F.coalesce(F.try_divide((x - e["ax"]) * dx + (y - e["ay"]) * dy, dx * dx + dy * dy), F.lit(0.0))
+        along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+        return F.hypot(x - e["ax"] - along * dx, y - e["ay"] - along * dy)
+
+    side = lambda e, x, y: F.signum((e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"]))
+    parted = lambda e, f: side(e, f["ax"], f["ay"]) * side(e, f["bx"], f["by"]) < 0
+    ends = [to_edge(e[x], e[y], f) for e, f in ((p, q), (q, p)) for x, y in (("ax", "ay"), ("bx", "by"))]
+    return F.when(parted(p, q) & parted(q, p), F.lit(0.0)).otherwise(F.least(*ends))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def join_hourly(trips: DataFrame, weather: DataFrame, ts: str = "pickup_datetime
     return trips.join(side, trips[hour_col] == side[key], "left")
 
 
+def join_last_known(trips: DataFrame, weather: DataFrame, columns: Sequence[str], ts: str = "pickup_datetime", key: str = "datetime",
+                    max_age: int = 3) -> DataFrame:
+    """Add the latest weather row at or before each trip, ``key`` and ``columns``; null if it is over ``max_age`` hours old.
+
+    Rows with a null in ``key`` do not count; of several at the same time the lowest by ``columns`` is taken, whole. No trip
+    is repeated or lost. Every weather row is listed under the clock hours it can serve, so this is a plain equi-join.
+    """
+    age = F.make_interval(hours=F.lit(max_age))
+    rows = weather.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*columns)).alias("_row")).select(F.struct(key, "_row.*").alias("_w"))
+    hours = F.sequence(hour_bucket(F.col(f"_w.{key}")), hour_bucket(F.col(f"_w.{key}") + age), F.expr("INTERVAL 1 HOUR"))
+    served = rows.select("_w", F.explode(hours).alias("_hour")).groupBy("_hour").agg(F.sort_array(F.collect_list("_w")).alias("_served"))
+    joined = trips.join(bounded_broadcast(served), hour_bucket(F.col(ts)) == F.col("_hour"), "left")
+    usable = F.filter("_served", lambda w: (w[key] <= F.col(ts)) & (w[key] + age >= F.col(ts)))
+    last = joined.withColumn("_served", F.try_element_at(usable, F.lit(-1)))
+    return last.select(*trips.columns, *(F.col("_served")[c].alias(c) for c in (key, *columns)))
+
+
 def flag_holiday(trips: DataFrame, calendar: DataFrame, date_col: str = "pickup_date",
                  out: str = "is_public_holiday") -> DataFrame:
     """Add int ``out``: 1 on a calendar date, 0 otherwise, NULL for a NULL date.

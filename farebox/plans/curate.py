@@ -22,7 +22,7 @@ from farebox.functions.time import time_features as calendar_parts
 from farebox.operators import filters
 from farebox.operators.encode import MAX_CATEGORIES, vocabulary
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.enrich import flag_holiday, join_hourly
+from farebox.operators.enrich import flag_holiday, join_hourly, join_last_known
 from farebox.operators import outliers
 from farebox.operators.outliers import IqrBounds, apply_bounds, bounds_from, iqr_trim
 from farebox.operators.profile import null_counts as null_count_row
@@ -31,7 +31,7 @@ from farebox.operators.quantiles import approx_quantiles, exact_quantiles
 from farebox.operators.sampling import hash_sample, seeded_sample
 from farebox.operators.standardise import apply_zscores, fit_moments, moments_frame
 from farebox.schema import CLEAN_COLUMNS, STUDY_COLUMNS, WEATHER_COLUMNS
-from farebox.session import run_dir, spread, table_path
+from farebox.session import job_dir, spread, table_path
 from farebox.sources.holidays import holiday_calendar as calendar_of
 from farebox.sources.trips import conform, ingest_raw_trips as ingest_trips_at
 from farebox.sources.weather import clean_weather
@@ -229,15 +229,15 @@ def clean_trips(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) ->
     return clean(conform(raw_trips(spark, data_dir).where(filters.zone_rule())), keep)
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw trip that cleaning leaves out, as stored, with all the rules it breaks.
 
-    The rows go to a quarantine table and are read back from it. Together with the
+    The rows replace the quarantine table at ``output`` and are read back from it. Together with the
     cleaned trips they make up the raw table.
     """
-    path = run_dir(spark, "rejected-trips")
+    path = output or job_dir(spark, "rejected-trips")
     marked = raw_trips(spark, data_dir).select(*STUDY_COLUMNS, broken_rules().alias("reasons"))
-    marked.where(F.size("reasons") > 0).write.parquet(path)
+    marked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -400,6 +400,13 @@ def join_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_as_of(spark: SparkSession, data_dir: str, max_age: int = 3) -> DataFrame:
+    """Cleaned trips with the last known weather, at most ``max_age`` hours old, so that gaps in the weather cost no trips."""
+    trips = clean_trips(spark, data_dir).select("pickup_datetime", "PULocationID", "earnings_per_hour")
+    known = weather_rows(spark, data_dir).dropna(subset=["feelslike", "precip"])
+    return join_last_known(trips, known, ["feelslike", "precip", "preciptype"], max_age=max_age)
+
+
 def flag_public_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with the public-holiday flag of their pickup date."""
     trips = clean_trips(spark, data_dir).select("pickup_datetime").withColumn(

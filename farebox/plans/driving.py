@@ -55,6 +55,37 @@ def chain_earnings(trips: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def best_moves(trips: DataFrame, n: int = 10) -> DataFrame:
+    """For a driver in each zone, where to take the next of ``n`` trips: there, or after an empty drive to ``best_zone``.
+
+    A trip gains its pay less what the mean hour pays for the time it takes; an empty drive takes as long as the mean
+    trip that way and costs as much per hour. The choice is open again after every trip. ``expected_gain`` is the gain
+    of the best choice, ``stay_gain`` that of staying for the first trip. Every step joins sums per pair of zones.
+    """
+    pay, hours = F.col("driver_pay") + F.col("tips"), F.col("trip_time") / SECONDS_PER_HOUR
+    pairs = written_once(trips.groupBy(FROM, TO).agg(F.count(F.lit(1)).alias("times"), F.sum(pay).alias("pay"), F.sum(hours).alias("hours")))
+    mean_pay = F.lit(pairs.agg(F.sum("pay") / F.sum("hours")).first()[0])
+    starts = pairs.select(F.col(FROM).alias("zone")).distinct()
+    drives = pairs.where(F.col(FROM) != F.col(TO)).select(FROM, F.col(TO).alias("first"), (mean_pay * F.col("hours") / F.col("times")).alias("drive"))
+    drives = written_once(drives.unionByName(starts.select(F.col("zone").alias(FROM), F.col("zone").alias("first"), F.lit(0.0).alias("drive"))))
+    ahead = starts.select("zone", F.lit(0.0).alias("gain"))
+    for _ in range(n):
+        onward = pairs.join(bounded_broadcast(ahead), F.col(TO) == F.col("zone"), "left")
+        gain = F.col("pay") - mean_pay * F.col("hours") + F.col("times") * F.coalesce("gain", F.lit(0.0))
+        stays = written_once(onward.groupBy(F.col(FROM).alias("first")).agg((F.sum(gain) / F.sum("times")).alias("stay")))
+        reached = drives.join(bounded_broadcast(stays), "first").withColumn("gain", F.col("stay") - F.col("drive"))
+        best = F.max(F.struct("gain", (F.col("first") == F.col(FROM)).alias("stays"), (-F.col("first")).alias("low")))
+        ahead = written_once(reached.groupBy(F.col(FROM).alias("zone")).agg(
+            best.alias("best"), F.max(F.when(F.col("first") == F.col(FROM), F.col("stay"))).alias("stay_gain")
+        ).select("zone", "best.gain", (-F.col("best.low")).alias("best_zone"), "stay_gain"))
+    return ahead.select(F.col("zone").alias(FROM), "best_zone", F.col("gain").alias("expected_gain"), "stay_gain")
+
+
+def reposition_policy(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Whether a driver should take the next trip where the last one ended, or drive empty to another zone first."""
+    return best_moves(curated_trips(spark, data_dir, keep=[TO]), n)
+
+
 def net_zone_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pickup zones still pay best once each trip is charged with the empty drive back."""
     return net_earnings(curated_trips(spark, data_dir, keep=[TO]))

@@ -515,6 +515,70 @@ SELECT zone AS PULocationID, CAST(trips AS BIGINT) AS trips, pay AS expected_ear
 FROM s10
 """
 
+_POLICY_STEPS = ", ".join(
+    f"""stay{k} AS MATERIALIZED (
+  SELECT p.PULocationID AS b, sum(p.pay - c * p.hours + p.times * coalesce(v.gain, 0)) / sum(p.times) AS stay
+  FROM pairs p CROSS JOIN mean_pay LEFT JOIN v{k - 1} v ON v.zone = p.DOLocationID GROUP BY ALL
+), v{k} AS MATERIALIZED (
+  SELECT a AS zone, max(stay - drive) AS gain FROM drives JOIN stay{k} USING (b) GROUP BY ALL
+)"""
+    for k in range(1, 11)
+)
+REPOSITION_POLICY = f"""
+WITH {_DROPOFF_CTE}, pairs AS MATERIALIZED (
+  SELECT PULocationID, DOLocationID, count(*) AS times, sum(driver_pay + tips) AS pay, sum(trip_time / 3600.0) AS hours
+  FROM t6 GROUP BY ALL
+), mean_pay AS (SELECT sum(pay) / sum(hours) AS c FROM pairs), drives AS MATERIALIZED (
+  SELECT PULocationID AS a, DOLocationID AS b, c * hours / times AS drive FROM pairs, mean_pay WHERE PULocationID <> DOLocationID
+  UNION ALL SELECT DISTINCT PULocationID, PULocationID, 0 FROM pairs
+), v0 AS (SELECT DISTINCT PULocationID AS zone, 0.0 AS gain FROM pairs), {_POLICY_STEPS}
+SELECT a AS PULocationID, b AS best_zone, stay - drive AS expected_gain, own AS stay_gain
+FROM drives JOIN stay10 USING (b) JOIN (SELECT b AS a, stay AS own FROM stay10) USING (a)
+QUALIFY row_number() OVER (PARTITION BY a ORDER BY stay - drive DESC, a <> b, b) = 1
+"""
+
+CONCURRENT_TRIPS = f"""
+WITH {_CLEAN_CTE.replace("FROM hvfhv_trips", ", dropoff_datetime FROM hvfhv_trips")}, under_way AS MATERIALIZED (
+  SELECT PULocationID, pickup_datetime AS a, dropoff_datetime AS b,
+         unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS busy_hour
+  FROM clean WHERE dropoff_datetime > pickup_datetime
+), moments AS (SELECT DISTINCT PULocationID, busy_hour, greatest(a, busy_hour) AS moment FROM under_way), counted AS (
+  SELECT PULocationID, busy_hour, moment, count(*) AS n
+  FROM moments JOIN under_way USING (PULocationID, busy_hour) WHERE a <= moment AND moment < b GROUP BY ALL
+), means AS (
+  SELECT PULocationID, busy_hour, sum(epoch(least(b, busy_hour + INTERVAL 1 HOUR) - greatest(a, busy_hour))) / 3600 AS avg_trips
+  FROM under_way GROUP BY ALL
+)
+SELECT PULocationID, busy_hour, n AS peak_trips, moment AS peak_time, avg_trips
+FROM counted JOIN means USING (PULocationID, busy_hour)
+QUALIFY row_number() OVER (PARTITION BY PULocationID, busy_hour ORDER BY n DESC, moment) = 1
+"""
+
+WEATHER_AS_OF = f"""
+WITH {_CLEAN_CTE}, {_WEATHER_CTE}, known AS (
+  SELECT * FROM weather WHERE feelslike IS NOT NULL AND precip IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY datetime ORDER BY feelslike, precip, preciptype) = 1
+), latest AS (SELECT c.*, k.* FROM clean c ASOF LEFT JOIN known k ON c.pickup_datetime >= k.datetime)
+SELECT pickup_datetime, PULocationID, earnings_per_hour,
+       CASE WHEN fresh THEN datetime END AS datetime, CASE WHEN fresh THEN feelslike END AS feelslike,
+       CASE WHEN fresh THEN precip END AS precip, CASE WHEN fresh THEN preciptype END AS preciptype
+FROM (SELECT *, datetime + INTERVAL 3 HOUR >= pickup_datetime AS fresh FROM latest)
+"""
+
+STREAM_DEMAND_ALERTS = f"""
+WITH {_CLEAN_CTE}, counts AS (
+  SELECT PULocationID, date_trunc('hour', pickup_datetime) AS pickup_hour, count(*) AS n FROM clean GROUP BY ALL
+), hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2023-05-01 00:00:00', TIMESTAMP '2023-10-31 23:00:00', INTERVAL 1 HOUR)) AS pickup_hour
+), usual AS (
+  SELECT PULocationID, dayofweek(pickup_hour) AS d, hour(pickup_hour) AS h, avg(coalesce(n, 0)) AS usual, stddev_samp(coalesce(n, 0)) AS spread
+  FROM (SELECT DISTINCT PULocationID FROM clean) CROSS JOIN hours LEFT JOIN counts USING (PULocationID, pickup_hour) GROUP BY ALL
+)
+SELECT PULocationID, pickup_hour, usual, CAST(greatest(floor(usual + 3 * spread) + 1, 3) AS BIGINT) AS alert_at
+FROM counts JOIN usual USING (PULocationID)
+WHERE month(pickup_hour) = 11 AND d = dayofweek(pickup_hour) AND h = hour(pickup_hour) AND n >= greatest(floor(usual + 3 * spread) + 1, 3)
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
@@ -575,4 +639,8 @@ def reference_sql() -> dict[str, str]:
         "weather_lift_by_zone_hour": WEATHER_LIFT_BY_ZONE_HOUR,
         "net_zone_earnings": NET_ZONE_EARNINGS,
         "trip_chain_earnings": TRIP_CHAIN_EARNINGS,
+        "reposition_policy": REPOSITION_POLICY,
+        "concurrent_trips": CONCURRENT_TRIPS,
+        "weather_as_of": WEATHER_AS_OF,
+        "stream_demand_alerts": STREAM_DEMAND_ALERTS,
     }

@@ -10,7 +10,7 @@ from farebox.functions.earnings import log1p
 from farebox.operators import aggregates as agg
 from farebox.plans import maps
 from farebox.plans.curate import curated_trips
-from farebox.session import run_dir, spread, written_once
+from farebox.session import job_dir, spread, written_once
 
 
 def write_summaries(spark: SparkSession, data_dir: str, trips: DataFrame, base: str) -> list[str]:
@@ -38,14 +38,14 @@ def write_summaries(spark: SparkSession, data_dir: str, trips: DataFrame, base:
     return list(summaries)
 
 
-def earnings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis job: writes the zone, demand, hourly, service and map summaries as Parquet.
+def earnings_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The analysis job: writes the zone, demand, hourly, service and map summaries as Parquet below ``output``.
 
     The trimmed trips are computed once and kept (memory, spilling to disk) while
     the summaries read them. Returns one row per written summary with its row
     count read back from storage.
     """
-    base = run_dir(spark, "earnings-report")
+    base = output or job_dir(spark, "earnings-report")
     trips = spread(curated_trips(spark, data_dir)).persist()
     try:
         summaries = write_summaries(spark, data_dir, trips, base)

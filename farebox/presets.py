@@ -66,6 +66,7 @@ TRIP_CATEGORIES = ["hvfhs_license_num", "day_of_week", "hour_of_day", "PULocatio
 # Model months.
 TRAIN_MONTHS = (5, 10)
 TEST_MONTH = 11
+TEST_START = "2023-11-01 00:00:00"
 CURATED_MONTHS = [5, 6, 7, 8, 9, 10, 11]
 
 # Regularised model defaults: lasso.

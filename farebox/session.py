@@ -36,6 +36,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/farebox/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder where job ``name`` keeps its output by default; each run replaces what the last one left."""
+    return f"{shared_dir(spark)}/farebox/{name}"
+
+
 def written_once(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, so that all that reads it sees the same rows."""
     context = df.sparkSession.sparkContext
