@@ -28,24 +28,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that with the smallest id; texts without words are copies of each other."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that benchmark passages make up less than a twentieth of."""
+    """Documents that benchmark passages make up less than a twentieth of; null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    size = free_name(docs, "_size")
-    mixed = mix_sources(docs.withColumn(size, count_spaced_words("text")), "source", size, ["doc_id", "text"])
-    return mixed.withColumn(size, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    """Documents as often as the mix of sources takes them. Documents without a source are a source of their own."""
+    names = {c.lower(): f"_c{i}" for i, c in enumerate(docs.columns)}  # the mix adds columns that documents may have too
+    plain = docs.toDF(*names.values())
+    sized = plain.withColumn("_size", count_spaced_words(names["text"]))
+    mixed = mix_sources(sized, names["source"], "_size", [names["doc_id"], names["text"]])
+    copied = mixed.withColumn("_size", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return copied.select(*(F.col(name).alias(c) for name, c in zip(names.values(), docs.columns, strict=True)))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their shard and their place in it, in random order."""
+    """Documents with their ``shard`` and their place in it, ``slot``, in random order; columns of that name are replaced."""
     return shard_rows(docs, ["doc_id", "text"])
 
 
