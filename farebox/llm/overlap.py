@@ -146,17 +146,17 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, text: str = "text", ite
         "f", "window", "item", (F.col("at") - F.col("first")).alias("item_at"), F.col("words").alias("item_words")).distinct())
     known = known_bits(prints)
 
-    scanned = docs.select(*(c for c in docs.columns if c != text), text_key(text).alias("key"), marked(F.col(text), [WINDOW, *short], known).alias("m"))
-    scanned = cut(scanned)
+    others, found_marks = [c for c in docs.columns if c.lower() not in (text.lower(), "key", "n_words")], free_name(docs, "_marks")
+    scanned = cut(docs.select(*others, text_key(text).alias("key"), marked(F.col(text), [WINDOW, *short], known).alias(found_marks)))
     agree, union = F.pandas_udf(agreement, "start int, end int"), F.pandas_udf(covered, "long")
-    found = scanned.where(F.size("m.marks") > 0).select("key", F.explode("m.marks").alias("d")).distinct()
+    found = scanned.where(F.size(f"{found_marks}.marks") > 0).select("key", F.explode(f"{found_marks}.marks").alias("d")).distinct()
     joined = found.select("key", "d.*").join(prints, ["f", "window"])
     spans = joined.select("key", "item", agree("words", "at", "first", "item_words", "item_at", "window").alias("s")).where("s.end > s.start").distinct()
     hits = (
         spans.groupBy("key").agg(F.collect_set("s").alias("s"), F.array_sort(F.collect_set("item")).alias("items"))
         .select("key", union("s").alias("n_hit"), "items")
     )
-    return scanned.select(*(c for c in scanned.columns if c != "m"), F.col("m.n_words").alias("n_words")), hits
+    return scanned.select(*others, "key", F.col(f"{found_marks}.n_words").alias("n_words")), hits
 
 
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:

@@ -15,6 +15,8 @@ import codecs
 import hashlib
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -44,8 +46,10 @@ ESCAPE = re.compile(
     r"((?:%[0-9A-Fa-f]{2})+)|\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# The same run wrapped into lines.
-WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+# The same run wrapped into lines. It is tried once, from its first character, and never given back in part.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)++={0,2}")
+# A run can begin behind a path. So many characters behind a slash tell whether text or compressed data begins there.
+BEHIND_SLASH = re.compile(r"/(?=([A-Za-z0-9+/_-]{16,24}))")
 # Data is decompressed in parts of so many bytes.
 PART = 1 << 20
 # Where a long text can be parted: no secret, escape or encoded run goes on behind it.
@@ -66,16 +70,40 @@ def direct(text: str) -> list[Span]:
 
 
 class Layer:
-    """A decoded piece of text and where each of its characters came from."""
+    """A decoded piece of text, and where it came from in the text one level up.
 
-    def __init__(self, text: str, starts: list[int], ends: list[int]) -> None:
-        self.text, self.starts, self.ends = text, starts, ends
+    It is made of pieces that each begin ``at`` some character here and ``first`` there. In a piece every character
+    came from ``step`` characters; with step 0 the piece decodes only as a whole, up to ``last``.
+    """
+
+    def __init__(self, parent: Layer | None) -> None:
+        self.parent, self.text = parent, ""
+        self.at, self.first, self.step, self.last = (array("q") for _ in range(4))
+
+    def add(self, at: int, first: int, last: int, step: int) -> None:
+        """Go on with what stands in [first, last) one level up."""
+        if not (step and self.at and self.step[-1] == step and self.last[-1] == first):
+            for field, value in ((self.at, at), (self.first, first), (self.step, step), (self.last, last)):
+                field.append(value)
+        self.last[-1] = last
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
-        """The original characters behind ``text[start:end]``."""
-        if len(self.starts) < len(self.text) or start == end:  # one encoded run: it decodes only as a whole
-            return self.starts[0], self.ends[0]
-        return self.starts[start], self.ends[end - 1]
+        """The characters of the original text behind ``text[start:end]``."""
+        layer: Layer | None = self
+        while layer:
+            i, j = bisect_right(layer.at, start) - 1, bisect_right(layer.at, end - 1) - 1
+            start = layer.first[i] + (start - layer.at[i]) * layer.step[i]
+            end = layer.first[j] + (end - layer.at[j]) * layer.step[j] if layer.step[j] else layer.last[j]
+            layer = layer.parent
+        return start, end
+
+
+def decoded_run(text: str, start: int, end: int, parent: Layer | None) -> Layer:
+    """A layer that stands for the run [start, end) of its parent."""
+    layer = Layer(parent)
+    layer.text = text
+    layer.add(0, start, end, 0)
+    return layer
 
 
 def unpacked(raw: bytes) -> Iterator[bytes]:
@@ -121,8 +149,13 @@ def last_gap(text: str) -> int:
     return max((m.end() for m in GAP.finditer(text, near)), default=0) or max((m.end() for m in GAP.finditer(text, 0, near)), default=0)
 
 
+def compressed(raw: bytes) -> bool:
+    """Whether ``raw`` begins like gzip or zlib data."""
+    return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0
+
+
 def readable(raw: bytes) -> Iterator[str]:
-    """The text that ``raw`` is, and the text in it if it is gzip or zlib data; nothing if it is neither.
+    """The text that ``raw`` is, in UTF-8 or UTF-16, and the text in it if it is gzip or zlib data; nothing if it is neither.
 
     Long decompressed text comes in parts that end in a gap, so an unbroken run is never parted.
     """
@@ -130,7 +163,9 @@ def readable(raw: bytes) -> Iterator[str]:
         yield raw.decode()
     except UnicodeDecodeError:
         pass
-    if not (raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0):
+    if raw[:2] in (b"\xff\xfe", b"\xfe\xff") or b"\0" in raw[:2]:
+        yield raw.decode("utf-16-be" if raw[:1] in (b"\0", b"\xfe") else "utf-16-le", errors="replace")
+    if not compressed(raw):
         return
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
     kept, size = [], 0
@@ -147,39 +182,40 @@ def readable(raw: bytes) -> Iterator[str]:
     yield "".join([*kept, decoder.decode(b"", final=True)])
 
 
-def unescaped(text: str, origin: Layer | None) -> Layer | None:
+def unescaped(text: str, parent: Layer | None) -> Layer | None:
     """``text`` with its escapes decoded, None if it has none."""
-    out, starts, ends = [], [], []
+    layer, out, at, size = Layer(parent), [], 0, 0
 
-    def add(chars: str, a: int, width: int, whole: bool = False) -> None:
-        for i, c in enumerate(chars):
-            here = (a, a + width) if whole else (a + i * width, a + (i + 1) * width)
-            x, y = origin.origin(*here) if origin else here
-            out.append(c)
-            starts.append(x)
-            ends.append(y)
+    def add(chars: str, first: int, last: int, step: int) -> None:
+        nonlocal size
+        if chars:
+            layer.add(size, first, last, step)
+            out.append(chars)
+            size += len(chars)
 
-    at = 0
     for m in ESCAPE.finditer(text):
-        add(text[at : m.start()], at, 1)
+        add(text[at : m.start()], at, m.start(), 1)
         at = m.start()
         if m[1]:
             chars = unquote_to_bytes(m[1]).decode(errors="replace")
             if "\ufffd" in chars:
-                add(chars, at, len(m[1]), whole=True)
+                add(chars, at, m.end(), 0)
+            elif chars.isascii():
+                add(chars, at, m.end(), 3)
             else:
                 for c in chars:
                     width = 3 * len(c.encode())
-                    add(c, at, width)
+                    add(c, at, at + width, width)
                     at += width
         else:
             code = int(m[6]) if m[6] else int(m[2] or m[3] or m[4] or m[5], 16)
-            add(chr(code) if code < 0x110000 else "\ufffd", at, len(m[0]))
+            add(chr(code) if code < 0x110000 else "\ufffd", at, m.end(), len(m[0]))
         at = m.end()
     if not at:
         return None
-    add(text[at:], at, 1)
-    return Layer("".join(out), starts, ends)
+    add(text[at:], at, len(text), 1)
+    layer.text = "".join(out)
+    return layer
 
 
 def from_base64(run: str) -> Iterator[str]:
@@ -192,6 +228,15 @@ def from_base64(run: str) -> Iterator[str]:
             return
 
 
+def begins_here(run: str) -> bool:
+    """Whether the first characters of a base64 run decode to text or to the head of compressed data."""
+    raw = base64.b64decode(run[: len(run) // 4 * 4].replace("-", "+").replace("_", "/"))
+    if compressed(raw):
+        return True
+    plain = codecs.getincrementaldecoder("utf-8")(errors="replace").decode(raw)
+    return all(c.isprintable() and c != "\ufffd" or c in "\t\r\n\0\ufeff" for c in plain)
+
+
 def wrapped_runs(text: str) -> Iterator[tuple[int, int, int]]:
     """Base64 runs over several lines: start, end, and the end without the last line.
 
@@ -213,24 +258,27 @@ def wrapped_runs(text: str) -> Iterator[tuple[int, int, int]]:
             i = j
 
 
-def layers(text: str, origin: Layer | None) -> Iterator[Layer]:
+def layers(text: str, parent: Layer | None) -> Iterator[Layer]:
     """What is encoded in ``text``, one level down.
 
-    Lines of base64 can be one run or several, so they are read both ways.
+    Lines of base64 can be one run or several, so they are read both ways. A run may also begin behind any of its slashes.
     """
-    place = lambda a, b: ([x] for x in (origin.origin(a, b) if origin else (a, b)))
     for m in BASE64.finditer(text):
-        for inner in filter(None, from_base64(m[0])):
-            yield Layer(inner, *place(*m.span()))
+        starts = [m.start()]
+        if "/" in m[0]:
+            starts += [slash.end() for slash in BEHIND_SLASH.finditer(text, *m.span()) if begins_here(slash[1])]
+        for start in starts:
+            for inner in filter(None, from_base64(text[start : m.end()])):
+                yield decoded_run(inner, start, m.end(), parent)
     for start, *ends in wrapped_runs(text) if "\n" in text else ():
         for end in ends:
             found = False
             for inner in filter(None, from_base64(text[start:end])):
                 found = True
-                yield Layer(inner, *place(start, end))
+                yield decoded_run(inner, start, end, parent)
             if found:
                 break
-    if ("%" in text or "\\" in text or "&#" in text) and (layer := unescaped(text, origin)):
+    if ("%" in text or "\\" in text or "&#" in text) and (layer := unescaped(text, parent)):
         yield layer
 
 
@@ -251,7 +299,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         if layer is None:
             work.pop()
             continue
-        key = hashlib.sha256(layer.text.encode(errors="surrogatepass")).digest(), layer.starts[0]
+        key = hashlib.sha256(layer.text.encode(errors="surrogatepass")).digest(), layer.origin(0, 1)[0]
         if key in seen:
             continue
         seen.add(key)
