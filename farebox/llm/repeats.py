@@ -211,7 +211,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = LENGTH, mo
     scanned = cut(docs.select(text_key(text).alias("key"), find(F.col(text)).alias("x"))).withColumn("id", F.monotonically_increasing_id())
     rows = scanned.select("id", F.explode(F.arrays_zip("x.at", "x.a", "x.c")).alias("r")).select("id", "r.*")
     seen = rows.groupBy("a").agg(F.count("*").alias("n"), F.min("c").alias("low"), F.max("c").alias("high")).where("n > 1")
-    found = cut(rows.join(seen.select("a", (F.col("low") != F.col("high")).alias("mixed")), "a"))
+    seen = cut(seen.select("a", (F.col("low") != F.col("high")).alias("mixed")))  # written, so that Spark can split a frequent anchor's rows in the join
+    found = cut(rows.join(seen, "a"))
 
     # anchors whose surroundings differ: one occurrence of each surrounding is compared with the others
     kinds = cut(found.where("mixed").groupBy("a", "c").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("one")))
