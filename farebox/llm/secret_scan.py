@@ -268,8 +268,12 @@ def layers(text: str, parent: Layer | None) -> Iterator[Layer]:
         if "/" in m[0]:
             starts += [slash.end() for slash in BEHIND_SLASH.finditer(text, *m.span()) if begins_here(slash[1])]
         for start in starts:
+            found = False
             for inner in filter(None, from_base64(text[start : m.end()])):
+                found = True
                 yield decoded_run(inner, start, m.end(), parent)
+            if found:
+                break
     for start, *ends in wrapped_runs(text) if "\n" in text else ():
         for end in ends:
             found = False
