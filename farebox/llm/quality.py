@@ -138,7 +138,8 @@ def judge_quality(docs: DataFrame, text: str = "text", into: str = "quality", sa
     counted = docs.withColumn(found, figures(F.col(text)))
     base, rules = base_rules(F.col(found)), prose_rules(F.col(found), F.col(text))
     share = min(1.0, 1.2 * sample_rows / max(1, docs.count()))
-    sample = cut(counted.select(F.col(text), found).sample(share, seed=42).limit(sample_rows))
+    sample = cut(docs.select(text).sample(share, seed=42).limit(sample_rows))
+    sample = cut(sample.withColumn(found, figures(F.col(text))))
     cascade = order_rules(sample.where(passes(base)), rules)
     failed = ~passes(base)
     return counted.withColumn(
