@@ -196,8 +196,7 @@ def filter_pickup_window(spark: SparkSession, data_dir: str, start: str = preset
 
 def filter_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips picked up in a mapped zone (1..263), the zone id as int."""
-    df = filters.drop_columns(typed_trips(spark, data_dir))
-    return filters.filter_id_range(df)
+    return filters.drop_columns(conform(filters.filter_id_range(raw_trips(spark, data_dir))))
 
 
 def filter_plausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:

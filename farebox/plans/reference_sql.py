@@ -579,6 +579,57 @@ FROM counts JOIN usual USING (PULocationID)
 WHERE month(pickup_hour) = 11 AND d = dayofweek(pickup_hour) AND h = hour(pickup_hour) AND n >= greatest(floor(usual + 3 * spread) + 1, 3)
 """
 
+DISTINCT_ROUTES_BY_MONTH = f"""
+WITH {_CLEAN_CTE.replace("FROM hvfhv_trips", ", DOLocationID FROM hvfhv_trips")}, routes AS (
+  SELECT DISTINCT month, PULocationID, DOLocationID FROM clean WHERE DOLocationID IS NOT NULL
+), months AS (SELECT DISTINCT month FROM routes), compared AS (
+  SELECT m.month, r.month IS NOT NULL AS here, b.month IS NOT NULL AS before
+  FROM months m JOIN (SELECT DISTINCT PULocationID, DOLocationID FROM routes) pairs ON true
+  LEFT JOIN routes r ON r.month = m.month AND r.PULocationID = pairs.PULocationID AND r.DOLocationID = pairs.DOLocationID
+  LEFT JOIN routes b ON b.month = m.month - 1 AND b.PULocationID = pairs.PULocationID AND b.DOLocationID = pairs.DOLocationID
+)
+SELECT month, count(*) FILTER (here) AS routes,
+       CASE WHEN month > 5 THEN count(*) FILTER (here AND NOT before) END AS new_routes,
+       CASE WHEN month > 5 THEN count(*) FILTER (here AND before) END AS kept_routes,
+       CASE WHEN month > 5 THEN count(*) FILTER (before AND NOT here) END AS lost_routes
+FROM compared GROUP BY month
+"""
+
+SERVICE_PAY_GAP = f"""
+WITH {_CURATED_CTE}, cells AS (
+  SELECT month, PULocationID, hour_of_day, floor(trip_miles) AS from_mile,
+         count(*) FILTER (hvfhs_license_num = 'HV0003') AS nu, avg(earnings_per_hour) FILTER (hvfhs_license_num = 'HV0003') AS u,
+         count(*) FILTER (hvfhs_license_num = 'HV0005') AS nl, avg(earnings_per_hour) FILTER (hvfhs_license_num = 'HV0005') AS l
+  FROM curated GROUP BY ALL
+), shares AS (
+  SELECT month, u, l, nu / sum(nu) OVER (PARTITION BY month) AS p, nl / sum(nl) OVER (PARTITION BY month) AS q FROM cells WHERE nu > 0 AND nl > 0
+), parts AS (SELECT month, sum((p + q) / 2 * (u - l)) AS pay_part, sum((u + l) / 2 * (p - q)) AS mix_part FROM shares GROUP BY month), means AS (
+  SELECT month, avg(earnings_per_hour) FILTER (hvfhs_license_num = 'HV0003') AS uber_avg,
+         avg(earnings_per_hour) FILTER (hvfhs_license_num = 'HV0005') AS lyft_avg FROM curated GROUP BY month
+)
+SELECT month, uber_avg, lyft_avg, uber_avg - lyft_avg AS gap, coalesce(pay_part, 0) AS pay_part, coalesce(mix_part, 0) AS mix_part,
+       uber_avg - lyft_avg - coalesce(pay_part, 0) - coalesce(mix_part, 0) AS unmatched_part
+FROM means LEFT JOIN parts USING (month) WHERE uber_avg IS NOT NULL AND lyft_avg IS NOT NULL
+"""
+
+RAIN_EFFECT_MATCHED = f"""
+WITH {_CURATED_CTE}, {_WEATHER_CTE}, hours AS (
+  SELECT datetime AS hour, coalesce(bool_or(precip > 0), false) AS wet, coalesce(bool_and(coalesce(precip = 0, false)), false) AS dry FROM weather GROUP BY ALL
+), trips AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, c.*, CAST(pickup_datetime AS DATE) AS day, wet,
+         CAST(pickup_datetime AS DATE) IN (SELECT Date FROM holidays WHERE Date IS NOT NULL) AS holiday
+  FROM curated c JOIN hours ON hour = date_trunc('hour', pickup_datetime) WHERE wet OR dry
+), matches AS (
+  SELECT w.id, any_value(w.PULocationID) AS PULocationID, any_value(w.earnings_per_hour) AS pay, avg(d.earnings_per_hour) AS dry_pay
+  FROM trips w LEFT JOIN trips d ON NOT d.wet AND w.hvfhs_license_num = d.hvfhs_license_num AND w.PULocationID = d.PULocationID
+    AND w.day_of_week = d.day_of_week AND w.hour_of_day = d.hour_of_day AND w.holiday = d.holiday AND abs(w.day - d.day) <= 28
+  WHERE w.wet GROUP BY w.id
+)
+SELECT service_zone, count(*) AS wet_trips, count(dry_pay) AS matched_trips, avg(pay) FILTER (dry_pay IS NOT NULL) AS wet_avg, avg(dry_pay) AS dry_avg,
+       avg(pay) FILTER (dry_pay IS NOT NULL) - avg(dry_pay) AS effect
+FROM matches LEFT JOIN taxi_zones ON LocationID = PULocationID GROUP BY service_zone
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
@@ -640,6 +691,9 @@ def reference_sql() -> dict[str, str]:
         "net_zone_earnings": NET_ZONE_EARNINGS,
         "trip_chain_earnings": TRIP_CHAIN_EARNINGS,
         "reposition_policy": REPOSITION_POLICY,
+        "distinct_routes_by_month": DISTINCT_ROUTES_BY_MONTH,
+        "service_pay_gap": SERVICE_PAY_GAP,
+        "rain_effect_matched": RAIN_EFFECT_MATCHED,
         "concurrent_trips": CONCURRENT_TRIPS,
         "weather_as_of": WEATHER_AS_OF,
         "stream_demand_alerts": STREAM_DEMAND_ALERTS,
