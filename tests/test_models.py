@@ -112,3 +112,16 @@ def test_a_column_with_one_category_has_no_slot(spark):
 def test_predictions_replace_the_last_ones(spark, sf_small, tmp_path):
     counts = {model.write_predictions(spark, sf_small, str(tmp_path / "out")).count() for _ in range(2)}
     assert len(counts) == 1 and len(list((tmp_path / "out").iterdir())) == 3
+
+
+def test_named_coefficients_match_numpy(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(x), "abc"[i % 3], float(y), 5 + i % 6) for i, (x, y) in enumerate(rng.normal(size=(300, 2)))]
+    df = spark.createDataFrame(rows, "x double, c string, earnings double, month int")
+    spec = m.FeatureSpec((("x", None), ("c", ("b", "a", "c"))))
+    run = model.fit_and_score(m.assemble(df, spec, ["earnings", "month"]), spec, ("linear",), score=False)
+    design = np.array([[1.0, x, c == "b", c == "a"] for x, c, _, _ in rows])
+    want = np.linalg.lstsq(design, np.array([r[2] for r in rows]), rcond=None)[0]
+    fitted = run.models["linear"]
+    assert spec.slot_names() == ["x", "c=b", "c=a"]
+    assert np.allclose([fitted.intercept, *fitted.coefficients.toArray()], want, atol=1e-9)
