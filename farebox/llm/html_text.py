@@ -4,14 +4,15 @@ A streaming parser turns the page into lines, one per block element. Menus, adve
 forms, reader comments and other page furniture are left out by element, role and
 class. Each remaining line has a ratio of text length to tags; the ratios are smoothed
 with a Gaussian, and lines above the page's own threshold mark where the content is.
-The regions around these lines are kept whole, so short paragraphs stay.
+The regions around these lines are kept whole, so short paragraphs stay. Where no element
+names the article, the ratios alone tell it from menus, notices and footers.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -51,6 +52,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SIGMA = 1.0
+# The content of a page without an article element is the smallest element with this share of the dense text.
+MOST = 0.9
 
 
 @dataclass
@@ -61,6 +64,15 @@ class Line:
     tags: int
     linked: int
     region: int
+    heading: bool
+
+    @property
+    def ratio(self) -> float:
+        return len(self.text) / max(1, self.tags)
+
+    @property
+    def is_links(self) -> bool:
+        return 2 * self.linked > len(self.text)
 
 
 @dataclass
@@ -68,6 +80,7 @@ class Region:
     """A container: article, main, or another element with text directly in its blocks."""
 
     kind: str
+    parent: int = 0
     lines: list[int] = field(default_factory=list)
 
 
@@ -109,7 +122,7 @@ class PageLines(HTMLParser):
         if text:
             region = self.stack[-1][2]
             self.regions[region].lines.append(len(self.lines))
-            self.lines.append(Line(text, self.tags, self.linked, region))
+            self.lines.append(Line(text, self.tags, self.linked, region, any(self.open[h] for h in HEADINGS)))
             for form in self.forms_around():
                 form.size += len(text)
         self.parts, self.tags, self.linked = [], 0, 0
@@ -137,7 +150,7 @@ class PageLines(HTMLParser):
             for form in self.forms_around():
                 form.article = True
         if not dropped and (tag in CONTAINERS or tag == "form") and kind != "article" and (kind != "main" or tag == "article"):
-            self.regions.append(Region(tag))
+            self.regions.append(Region(tag, region))
             region = len(self.regions) - 1
         if dropped and not self.stack[-1][1]:
             self.flush()
@@ -257,6 +270,41 @@ def read_page(html: str) -> PageLines:
     return page if len(containers) == len(page.forms) else read(containers)
 
 
+def dense_regions(page: PageLines, ratios: list[float], threshold: float) -> set[int]:
+    """The regions with the content of a page whose elements do not name it.
+
+    A line is dense if its own ratio and the smoothed one reach the threshold. Regions with dense
+    lines count, if they lie in the smallest element that holds most of the dense text. Between
+    elements used as dense paragraphs, short ones count too, and so does a heading right before.
+    """
+    lines, regions = page.lines, page.regions
+    dense = [0] * len(regions)
+    for line, smoothed in zip(lines, ratios, strict=True):
+        if min(line.ratio, smoothed) >= threshold and not line.is_links:
+            dense[line.region] += len(line.text)
+    within = dense.copy()
+    for i in range(len(regions) - 1, 0, -1):  # elements come after those around them
+        within[regions[i].parent] += within[i]
+    root = 0
+    for i in range(1, len(regions)):
+        if regions[i].parent == root and within[i] >= MOST * within[0]:
+            root = i
+    inside, outer, paragraphs = {root}, {r.parent for r in regions}, defaultdict(list)
+    for i in range(root + 1, len(regions)):
+        if regions[i].parent in inside:
+            inside.add(i)
+            if len(regions[i].lines) == 1 and i not in outer:
+                paragraphs[regions[i].parent].append(i)
+    kept = {i for i in inside if dense[i]}
+    for row in paragraphs.values():
+        if full := [at for at, i in enumerate(row) if dense[i]]:
+            kept.update(row[full[0] : full[-1] + 1])
+    first = next((at for at, line in enumerate(lines) if line.region in kept), 0)
+    if first and lines[first - 1].heading and not lines[first].heading:
+        kept.add(lines[first - 1].region)
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, joined by an empty line; empty for null or no text."""
     if not html:
@@ -265,7 +313,7 @@ def main_text(html: str | None) -> str:
     lines, regions = page.lines, page.regions
     if not lines:
         return ""
-    ratios = smooth([len(x.text) / max(1, x.tags) for x in lines])
+    ratios = smooth([x.ratio for x in lines])
     mean = sum(ratios) / len(ratios)
     threshold = min(math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)), max(ratios))
     chosen = {x.region for x, r in zip(lines, ratios, strict=True) if r >= threshold}
@@ -273,8 +321,9 @@ def main_text(html: str | None) -> str:
         if best := {k for k in chosen if regions[k].kind == kind}:
             chosen = best
             break
-    else:  # no element names the article: lines that are mostly links are menus
-        return "\n\n".join(x.text for x in lines if x.region in chosen and 2 * x.linked <= len(x.text))
+    else:  # lines that are mostly links are menus
+        chosen = dense_regions(page, ratios, threshold) or chosen
+        return "\n\n".join(x.text for x in lines if x.region in chosen and not x.is_links)
     return "\n\n".join(x.text for x in lines if x.region in chosen)
 
 

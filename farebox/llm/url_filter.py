@@ -9,6 +9,7 @@ split by the most probable sequence of words, whose frequencies come from the pa
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -16,10 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import cut, free_name
+from farebox.llm.common import cut, free_name, text_key
 
-# Longer pieces of a name are never taken for one word.
-LONGEST_WORD = 24
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -54,7 +53,7 @@ def words_in(text: Column) -> Column:
 def count_words(pages: DataFrame, html: str = "html") -> DataFrame:
     """How often each word stands in the pages' text: ``word``, ``n``."""
     text = F.regexp_replace(F.coalesce(F.col(html), F.lit("")), r"<[^>]*>", " ")
-    return pages.select(F.explode(words_in(text)).alias("word")).where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
+    return pages.select(F.explode(words_in(text)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def best_split(name: str, pieces: list[tuple[int, int, float]], log_total: float) -> list[str]:
@@ -63,12 +62,13 @@ def best_split(name: str, pieces: list[tuple[int, int, float]], log_total: float
     ``pieces`` are the known words in it as (start, length, log of the count). An unknown
     run costs as one word that is ten times rarer with every letter.
     """
-    known = {(start, size): log_n - log_total for start, size, log_n in pieces}
-    best = [(0.0, 0)] + [(-math.inf, 0)] * len(name)
+    ending = defaultdict(list)
+    for start, size, log_n in pieces:
+        ending[start + size].append((start, log_n - log_total))
+    best, unknown = [(0.0, 0)], (-math.inf, 0)  # the best way up to here, and the best that ends in an unknown run
     for end in range(1, len(name) + 1):
-        for start in range(max(0, end - LONGEST_WORD), end):
-            cost = known.get((start, end - start), math.log(10) * (1 - (end - start)) - log_total - 1)
-            best[end] = max(best[end], (best[start][0] + cost, start))
+        unknown = max((unknown[0] - math.log(10), unknown[1]), (best[-1][0] - log_total - 1, end - 1))
+        best.append(max([unknown, *((best[start][0] + cost, start) for start, cost in ending[end])]))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -79,21 +79,20 @@ def best_split(name: str, pieces: list[tuple[int, int, float]], log_total: float
 def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """Distinct ``name``s with the array ``words`` that each is made of.
 
-    Every piece of a name is looked up among all counted words by a join, so the
-    vocabulary can have any size and no task needs it whole.
+    Every piece of a name that is as long as some counted word is looked up among all
+    words by a join, so the vocabulary can have any size and no task needs it whole.
     """
+    names = names.where("name != ''").distinct().withColumn("key", text_key("name"))
+    longest = names.agg(F.max(F.length("name"))).first()[0] or 0
+    sizes = sorted(r["size"] for r in words.select(F.length("word").alias("size")).where(F.col("size") <= longest).distinct().collect())
     log_total = math.log(max(1, words.agg(F.sum("n")).first()[0] or 0))
-    size = F.length("name")
-    starts = F.sequence(F.lit(1), size)
-    ends = F.sequence(F.col("at"), F.least(size, F.col("at") + LONGEST_WORD - 1))
+    fitting = F.filter(F.lit(sizes).cast("array<int>"), lambda n: F.col("at") + n <= F.length("name") + 1)
     pieces = (
-        names.where("name != ''").distinct().select("name", F.explode(starts).alias("at")).select("name", "at", F.explode(ends).alias("to"))
-        .select("name", "at", F.expr("substring(name, at, to - at + 1)").alias("word"))
-    )
-    found = (
-        pieces.join(words, "word", "left").groupBy("name")
-        .agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct(F.col("at") - 1, F.length("word"), F.log("n")))).alias("pieces"))
+        names.select("key", "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at")).select("key", "name", "at", F.explode(fitting).alias("size"))
+        .select("key", "at", "size", F.expr("substring(name, at, size)").alias("word"))
     )
+    known = pieces.join(words, "word").groupBy("key").agg(F.collect_list(F.struct(F.col("at") - 1, "size", F.log("n"))).alias("pieces"))
+    found = names.join(known, "key", "left").select("name", F.coalesce("pieces", F.array().cast(known.schema["pieces"].dataType)).alias("pieces"))
 
     @F.pandas_udf("array<string>")
     def split(names: pd.Series, pieces: pd.Series) -> pd.Series:

@@ -12,7 +12,7 @@ from corpus_pipeline import keep_known_languages
 from farebox.llm.html_text import extract_main_text, main_text
 from farebox.llm.language import fit_languages, identify_language
 from farebox.llm.secret_scan import find_secrets, scan_secrets
-from farebox.llm.url_filter import best_split, judge_urls
+from farebox.llm.url_filter import best_split, judge_urls, split_names
 
 PAGE = """<html><head><title>T</title><body class="has-sidebar"><header><h1>Site</h1></header>
 <div id="cookie-notice">We use cookies here and there</div><div class="menu"><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>
@@ -41,6 +41,19 @@ def test_titles_and_outer_forms_do_not_hide_text(html, text):
     assert main_text(html) == text
 
 
+LONG = "The council met on Tuesday to talk about the new bridge, planned for ten years. " * 3
+
+
+@pytest.mark.parametrize("html", [
+    f"""<body><div class="q1"><div><a href=/>Home</a></div><div>Search</div></div><div class="k7">We use small files.</div>
+    <div class="z3"><h1>New bridge</h1><p>{LONG}</p><p>It rained.</p><div class="b5">Sign up for our letter</div><p>{LONG}</p></div>
+    <div class="x9">Copyright 2024 Acme</div></body>""",
+    f"""<div>Menu of the day</div><div class="w"><div><h1>New bridge</h1></div><div>{LONG}</div><div>It rained.</div><div>{LONG}</div></div><div>Copyright 2024 Acme</div>""",
+], ids=["paragraphs", "only divs"])
+def test_ratios_find_the_text_of_plain_pages(html):
+    assert main_text(html) == "\n\n".join(["New bridge", LONG.strip(), "It rained.", LONG.strip()])
+
+
 def test_extraction_keeps_rows_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "old", "<p>x</p>"), (1, None, None)], "id int, text string, html string")
     assert sorted(map(tuple, extract_main_text(pages).select("id", "text").collect())) == [(1, ""), (1, "x")]
@@ -133,6 +146,15 @@ def test_corpus_without_labels_keeps_its_texts(spark):
     assert [tuple(r) for r in keep_known_languages(spark, docs, "").collect()] == [(1, "le chat", None)]
 
 
+def test_names_split_into_words_of_any_length(spark):
+    long = "pneumonoultramicroscopicsilicovolcanoconiosis"
+    words = spark.createDataFrame([(long, 3), ("blue", 9), ("x" * 300, 1)], "word string, n long")
+    names = spark.createDataFrame([(f"blue{long}",), ("zq",), ("",), ("zq",)], "name string")
+    got = {r["name"]: r["words"] for r in split_names(names, words).collect()}
+    assert got == {f"blue{long}": ["blue", long], "zq": ["zq"]}
+    assert split_names(names, words.limit(0)).count() == 2 and split_names(names.limit(0), words).count() == 0
+
+
 def test_names_split_into_known_words():
     pieces = [(0, 4, 5.0), (4, 3, 4.0), (0, 2, 1.0)]
     assert best_split("blueskyx", pieces, 8.0) == ["blue", "sky", "x"]
