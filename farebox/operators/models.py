@@ -12,9 +12,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -81,23 +80,33 @@ def require_rows(counts: dict[str, int]) -> None:
         raise ValueError(f"empty split(s): {', '.join(empty)}; the model needs rows in every split")
 
 
-def hold_unseen(frame: DataFrame, train: DataFrame, spec: FeatureSpec, out: str = "held_features") -> DataFrame:
-    """``frame`` with ``out``: the features, made safe for categories that ``train`` never saw.
+def telling_slots(train: DataFrame, spec: FeatureSpec) -> list[int]:
+    """The slots of ``features`` that least squares can tell from the intercept, judging by the training rows.
 
-    Where a column's all-zero category is absent from the training rows, its slots add up to the intercept and
-    least squares has many solutions, most of them absurd for that category. Holding the column's most frequent slot
-    at zero picks the solution that treats unseen categories like the most frequent one.
+    Slots with one value everywhere say nothing. Where a column's all-zero category is absent from the training rows,
+    its slots add up to the intercept and least squares has many solutions, most of them absurd for that category.
+    Leaving out the column's most frequent slot picks the solution that treats unseen categories like the most frequent one.
     """
-    seen = train.select(Summarizer.metrics("numNonZeros", "count").summary(F.col("features")).alias("s")).first()["s"]
-    filled = list(seen["numNonZeros"])
-    keep, at = [1.0] * len(filled), 0
+    seen = train.select(Summarizer.metrics("numNonZeros", "variance", "count").summary(F.col("features")).alias("s")).first()["s"]
+    filled, varies = list(seen["numNonZeros"]), [v > 0 for v in seen["variance"]]
+    at = 0
     for _, labels in spec.inputs:
         width = 1 if labels is None else len(labels) - 1
         slots = range(at, at + width)
         if labels is not None and width and sum(filled[i] for i in slots) >= seen["count"]:
-            keep[max(slots, key=lambda i: filled[i])] = 0.0
+            varies[max(slots, key=lambda i: filled[i])] = False
         at += width
-    return ElementwiseProduct(scalingVec=Vectors.dense(keep), inputCol="features", outputCol=out).transform(frame)
+    return [i for i, v in enumerate(varies) if v] or [0]
+
+
+def keep_slots(frame: DataFrame, slots: Sequence[int], out: str = "held_features") -> DataFrame:
+    """``frame`` with ``out``: the features in ``slots`` alone."""
+    return VectorSlicer(inputCol="features", outputCol=out, indices=list(slots)).transform(frame)
+
+
+def hold_unseen(frame: DataFrame, train: DataFrame, spec: FeatureSpec, out: str = "held_features") -> DataFrame:
+    """``frame`` with ``out``: the features, made safe for categories that ``train`` never saw (see :func:`telling_slots`)."""
+    return keep_slots(frame, telling_slots(train, spec), out)
 
 
 def fit_regression(train: DataFrame, label: str, reg_param: float = 0.0, elastic_net: float = 0.0,

@@ -49,25 +49,16 @@ def sketch_quantiles(df: DataFrame, column: str, probs: Sequence[float], k: int
                      groups: int = 1024) -> Quantiles:
     """Quantiles of ``column`` from a KLL sketch merged in two levels, with N and n, in one pass.
 
-    Every task sketches its rows into one partial sketch. With more than
-    ``groups`` tasks the partial sketches (grouped by task id) are first merged in
-    ``groups`` parallel groups, so at most ``groups`` sketches ever meet in the
-    final merge. The sketch answers with values present in the
+    Every task sketches its rows into one partial sketch. The partial sketches are merged
+    in ``groups`` parallel groups by task id, so at most ``groups`` sketches ever meet in
+    the final merge. The sketch answers with values present in the
     column, within ``sketch_error(k) * n`` ranks with high probability.
     """
     c = F.col(column).cast("double")
-    if df.rdd.getNumPartitions() <= groups:
-        # Few tasks: their sketches can meet in one merge directly.
-        merged = df.agg(
-            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
-        )
-    else:
-        partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__g")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
-        )
-        merged = partial.agg(
-            F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.kll_merge_agg_double("s", k).alias("s")
-        )
+    partial = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("__g")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(c).alias("n"), F.kll_sketch_agg_double(c, k).alias("s")
+    )
+    merged = partial.agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.kll_merge_agg_double("s", k).alias("s"))
     qs = [
         F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("s", F.lit(float(p)))).alias(f"q{i}")
         for i, p in enumerate(probs)
@@ -86,7 +77,7 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float] = (0.25,
 
 
 def value_at_rank(df: DataFrame, column: str, r: int, lo=None, hi=None, k: int = 4096,
-                  max_values: int = 200_000, rounds: int = 12):
+                  max_values: int = 200_000):
     """The value at 1-based rank ``r`` of the non-null values of ``column``, exactly.
 
     ``lo`` and ``hi`` (None for open) bracket the value. Each round counts, in
@@ -95,12 +86,14 @@ def value_at_rank(df: DataFrame, column: str, r: int, lo=None, hi=None, k: int =
     are excluded, so a heavily repeated end value never stalls the search. When
     the open interval holds at most ``max_values`` distinct values their counts
     reach the driver and the rank is read off; otherwise a sketch of just those
-    rows narrows the bracket by roughly ``1 / (6 * sketch_error(k))``, and a
-    bracket that missed its rank is opened on the side it missed. Memory stays
-    bounded at every step.
+    rows narrows the bracket by roughly ``1 / (6 * sketch_error(k))``. A bracket that
+    missed its rank gives way to the gap between it and the last one that held the
+    rank. Every round rules values out, so the search always ends, and memory
+    stays bounded at every step.
     """
     c = F.col(column)
-    for _ in range(rounds):
+    least = most = None  # the value lies between these
+    while True:
         closed = c.isNotNull()
         if lo is not None:
             closed = closed & (c >= F.lit(lo))
@@ -114,15 +107,16 @@ def value_at_rank(df: DataFrame, column: str, r: int, lo=None, hi=None, k: int =
         ).first()
         below, held, at_lo, at_hi = (int(counts[x]) for x in ("below", "held", "at_lo", "at_hi"))
         if r <= below:
-            lo = None
+            lo, hi = least, lo
             continue
         if r > below + held:
-            hi = None
+            lo, hi = hi, most
             continue
         if lo is not None and r <= below + at_lo:
             return lo
         if hi is not None and r > below + held - at_hi:
             return hi
+        least, most = lo, hi
         inside = c.isNotNull()
         if lo is not None:
             inside = inside & (c > F.lit(lo))
@@ -146,7 +140,6 @@ def value_at_rank(df: DataFrame, column: str, r: int, lo=None, hi=None, k: int =
         delta = 3.0 * sketch_error(k) + 1.0 / held
         narrowed = sketch_quantiles(df.where(inside), column, [max(0.0, p - delta), min(1.0, p + delta)], k)
         lo, hi = narrowed.values
-    raise RuntimeError(f"rank {r} of {column} not resolved in {rounds} rounds")
 
 
 def exact_order_statistics(df: DataFrame, column: str, probs: Sequence[float],

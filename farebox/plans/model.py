@@ -7,6 +7,7 @@ over the training rows, and the metrics of each scored set are one pass more.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def feature_spec(spark: SparkSession, data_dir: str) -> m.FeatureSpec:
     labels = {c: tuple(v) for c, v in labels_by_column(trip_vocab, presets.TRIP_CATEGORIES).items()}
     weather_vocab = vocabulary(weather_rows(spark, data_dir), ["preciptype"])
     labels["preciptype"] = tuple(labels_of(weather_vocab, "preciptype"))
+    return feature_layout(labels)
+
+
+def feature_layout(labels: Mapping[str, tuple[str, ...]]) -> m.FeatureSpec:
+    """The order of the study's features, with the categories of each column in ``labels``."""
     return m.FeatureSpec(
         (
             ("hvfhs_license_num", labels["hvfhs_license_num"]),
@@ -92,6 +98,7 @@ class ModelRun:
     train_rows: int
     test_rows: int
     models: dict = field(default_factory=dict)
+    slots: dict[str, Sequence[int]] = field(default_factory=dict)  # the features that each model's coefficients belong to
     train_metrics: dict = field(default_factory=dict)
     test_metrics: dict = field(default_factory=dict)
     objectives: dict = field(default_factory=dict)
@@ -101,15 +108,15 @@ class ModelRun:
 
 def train_models(spark: SparkSession, data_dir: str, which: tuple[str, ...] = ("linear", "lasso"),
                  score: bool = True, save: str | None = None, exact: bool = True,
-                 group: str | None = None) -> ModelRun:
+                 group: str | None = None, need_test: bool = True) -> ModelRun:
     """:func:`fit_and_score` on the model frame built from the raw tables."""
     frame, spec = model_frame(spark, data_dir, exact=exact, extra=(group,) if group else ())
-    return fit_and_score(frame, spec, which, score, save, group)
+    return fit_and_score(frame, spec, which, score, save, group, need_test)
 
 
 def fit_and_score(frame: DataFrame, spec: m.FeatureSpec, which: tuple[str, ...] = ("linear", "lasso"), score: bool = True,
-                  save: str | None = None, group: str | None = None) -> ModelRun:
-    """Fit the requested models on months 5..10 and (optionally) score and save month 11.
+                  save: str | None = None, group: str | None = None, need_test: bool = True) -> ModelRun:
+    """Fit the requested models on months 5..10 and (optionally) score and save month 11, which must have rows if ``need_test``.
 
     Predictions replace what is in folder ``save``. With ``group`` the holdout metrics are also computed per value of that column.
     """
@@ -117,8 +124,9 @@ def fit_and_score(frame: DataFrame, spec: m.FeatureSpec, which: tuple[str, ...]
     try:
         counts = {r["split"]: r["rows"] for r in frame.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).collect()}
         run = ModelRun(spec, counts.get("train", 0), counts.get("test", 0))
-        m.require_rows({"train": run.train_rows, "test": run.test_rows} if score else {"train": run.train_rows})
-        held = m.hold_unseen(frame, frame.where(F.col("split") == "train"), spec)
+        m.require_rows({"train": run.train_rows, "test": run.test_rows} if score and need_test else {"train": run.train_rows})
+        slots = m.telling_slots(frame.where(F.col("split") == "train"), spec)
+        held = m.keep_slots(frame, slots)
         train = held.where(F.col("split") == "train")
         test = held.where(F.col("split") == "test")
         params = {"linear": (0.0, 0.0), "lasso": (presets.LASSO_REG_PARAM, presets.LASSO_ELASTIC_NET)}
@@ -127,6 +135,7 @@ def fit_and_score(frame: DataFrame, spec: m.FeatureSpec, which: tuple[str, ...]
             reg, alpha = params[name]
             model = m.fit_regression(train, LABEL, reg, alpha, features="features" if reg > 0 else "held_features")
             run.models[name] = model
+            run.slots[name] = range(model.numFeatures) if reg > 0 else slots
             fit = m.metrics(model.transform(train), LABEL, features="features" if reg > 0 else None)
             run.train_metrics[name] = fit
             if reg > 0:
@@ -191,7 +200,8 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name, model in run.models.items():
         rows.append((name, None, "intercept", float(model.intercept)))
-        rows += [(name, i, names[i], float(w)) for i, w in enumerate(model.coefficients.toArray())]
+        weights = dict(zip(run.slots[name], map(float, model.coefficients.toArray()), strict=True))
+        rows += [(name, i, term, weights.get(i, 0.0)) for i, term in enumerate(names)]
     return spark.createDataFrame(rows, "model string, slot int, term string, coefficient double")
 
 

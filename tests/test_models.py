@@ -100,7 +100,7 @@ def test_holdout_predictions_match_least_squares(spark, sf_mid):
     want = np.sort(x[~train] @ w)
     got = np.sort([r["prediction"] for r in model.predict_earnings(spark, sf_mid).collect()])
     frame.unpersist()
-    assert np.allclose(got, want, rtol=1e-6) and got.min() > 0
+    assert np.allclose(got, want, rtol=1e-9) and got.min() > 0
 
 
 def test_a_column_with_one_category_has_no_slot(spark):

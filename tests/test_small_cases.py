@@ -108,6 +108,12 @@ def test_exact_paths_agree_on_skewed_values(spark):
     )
 
 
+def test_a_rank_is_found_from_any_bracket(spark):
+    df = spark.range(1, 3001).selectExpr("cast(id % 1000 as double) AS x")
+    for lo, hi in ((900.0, 950.0), (10.0, 20.0), (None, 5.0), (2000.0, None), (500.0, 500.0)):
+        assert value_at_rank(df, "x", 1500, lo, hi, k=64, max_values=3) == 499.0
+
+
 def test_zscores(spark):
     out, m = zscore(col(spark, [1.0, 2.0, 3.0]), "x")
     assert sorted(r[1] for r in out.collect()) == [-1.0, 0.0, 1.0]
