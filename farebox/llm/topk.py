@@ -20,9 +20,9 @@ from farebox.llm.common import cut
 SEGMENTS = 32
 # Vectors in an index, and queries that visit it together.
 BLOCK = 8192
-QUERIES = 1024
-# Shares of the segments after which the search looks whether it may stop.
-STAGES = (0.9, 1.0)
+QUERIES = 8192
+# How often the search looks whether it may stop, over all segments.
+STEPS = 8
 
 
 class ImpactIndex:
@@ -39,27 +39,39 @@ class ImpactIndex:
         self.segment = np.empty((dims, n), dtype=np.intp)
         np.put_along_axis(self.segment, postings.T, np.repeat(np.arange(len(edges) - 1), np.diff(edges))[None, :], axis=1)
 
-    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """All vectors that score at least as high as the ``k``-th best, and their scores."""
-        n = len(self.vectors)
+    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int, float]:
+        """The vectors that may be among the ``k`` best, a score that ``k`` vectors reach, and the share of segments added.
+
+        A vector's bound adds what its visited segments give at most and, in other dimensions, the most that an
+        unvisited segment gives. Bounds of all vectors are worked out only when their spread suggests that few reach the score.
+        """
+        n, lowest = len(self.vectors), np.iinfo(np.int64).min
         most = np.maximum(query[:, None] * self.low, query[:, None] * self.high)  # that a segment adds
         impact = most - most.min(axis=1, keepdims=True)
-        order = np.argsort(-impact, axis=None, kind="stable")
-        for stage in STAGES:
-            done = np.zeros(impact.shape, dtype=bool)
-            done.ravel()[order[: int(np.ceil(stage * order.size))]] = True
-            rest = np.where(done, np.iinfo(np.int64).min, most).max(axis=1)  # what an unseen vector can still get
-            rest = np.where(done.all(axis=1), 0, rest)
-            gains = np.where(done, most - rest[:, None], 0)
-            bound = np.full(n, rest.sum())
-            for gain, segment in zip(gains, self.segment, strict=True):
+        place = np.empty(impact.size, dtype=np.int64)
+        place[np.argsort(-impact, axis=None, kind="stable")] = np.arange(impact.size)
+        place, least = place.reshape(impact.shape), lowest
+        for step in range(1, STEPS + 1):
+            done = place * STEPS < step * impact.size
+            rest = np.where(done, lowest, most).max(axis=1, keepdims=True)  # what an unvisited segment can still give
+            worth = np.where(done, most, rest)
+            if 1 < step < STEPS and worth.mean(axis=1).sum() + 2 * np.sqrt(worth.var(axis=1).sum()) >= least:
+                continue
+            bound = np.full(n, worth.min(axis=1).sum())
+            for gain, segment in zip(worth - worth.min(axis=1, keepdims=True), self.segment, strict=True):
                 if gain.any():
                     bound += gain[segment]
-            sure = np.argpartition(-bound, min(4 * k, n) - 1)[: 4 * k]
-            least = np.sort(self.vectors[sure] @ query)[::-1][: k][-1] if n > k else np.iinfo(np.int64).min
+            if n > k:
+                sure = np.argpartition(-bound, min(4 * k, n) - 1)[: 4 * k]
+                least = max(least, np.sort(self.vectors[sure] @ query)[-k])
             possible = np.flatnonzero(bound >= least)
             if len(possible) <= n // SEGMENTS + 4 * k:
                 break
+        return possible, least, step / STEPS
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """All vectors that score at least as high as the ``k``-th best, and their scores."""
+        possible, least, _ = self.search(query, k)
         scores = self.vectors[possible] @ query
         keep = scores >= least
         return possible[keep], scores[keep]

@@ -17,7 +17,7 @@ from farebox.llm.overlap import benchmark_overlap, drop_contaminated
 from farebox.llm.repeats import cut_repeats
 from farebox.llm.sharding import deal, hypergeometric, shard_rows
 from farebox.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, near_duplicates
-from farebox.llm.topk import nearest
+from farebox.llm.topk import ImpactIndex, nearest
 
 
 def made_up_texts(seed: int = 5) -> list[str | None]:
@@ -157,6 +157,16 @@ def test_counts_of_huge_tables_spread_as_without_replacement(n):
     assert abs(drawn.mean() - n / 2) < 5 * (variance / 4000) ** 0.5 and abs(drawn.var() / variance - 1) < 0.12
 
 
+def test_search_stops_early_where_few_dimensions_decide():
+    rng = np.random.default_rng(1)
+    vectors = (rng.normal(size=(4000, 32)) * np.array([2000] * 3 + [20] * 29)).astype(int)
+    index = ImpactIndex(vectors)
+    for query in vectors[:20]:
+        possible, _, share = index.search(query, 10)
+        best = np.argsort(-(vectors @ query), kind="stable")[:10]
+        assert share < 0.5 and set(best) <= set(possible)
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v) for i, v in enumerate(rng.normal(size=(700, 12)).tolist())] + [(800, None), (900, [None] * 12), (901, [float("nan")] * 12)]
