@@ -51,6 +51,8 @@ COMMENTS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+OPENING = re.compile(r"<[A-Za-z/!?]")
+
 SIGMA = 1.0
 # The content of a page without an article element is the smallest element with this share of the dense text.
 MOST = 0.9
@@ -254,8 +256,15 @@ def smooth(ratios: list[float], sigma: float = SIGMA) -> list[float]:
     return out
 
 
+def without_open_end(html: str) -> str:
+    """``html`` without a tag or comment that the page's end cuts off; the parser would try it anew from every ``<``."""
+    opened = OPENING.search(html, html.rfind(">") + 1)
+    return html[: opened.start()] if opened else html
+
+
 def read_page(html: str) -> PageLines:
     """A page's lines, without the forms that hold neither an article nor most of the text."""
+    html = without_open_end(html)
 
     def read(containers: set[int] | None) -> PageLines:
         page = PageLines(containers)

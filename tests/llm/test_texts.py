@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import time
 from urllib.parse import quote
 
 import pytest
@@ -54,6 +55,13 @@ def test_ratios_find_the_text_of_plain_pages(html):
     assert main_text(html) == "\n\n".join(["New bridge", LONG.strip(), "It rained.", LONG.strip()])
 
 
+@pytest.mark.parametrize("end", ["<a", "</p", "<!-- x ", '<a b="', '<a "'])
+def test_a_page_cut_off_within_markup_is_read_at_once(end):
+    start = time.monotonic()
+    assert main_text("<p>1 < 2" + end * 500_000) == "1 < 2"
+    assert time.monotonic() - start < 5
+
+
 def test_extraction_keeps_rows_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "old", "<p>x</p>"), (1, None, None)], "id int, text string, html string")
     assert sorted(map(tuple, extract_main_text(pages).select("id", "text").collect())) == [(1, ""), (1, "x")]
