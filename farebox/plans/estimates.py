@@ -68,11 +68,14 @@ def score_arrivals(spark: SparkSession, data_dir: str, source: str, model_path:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         trips = join_hourly(batch, weather).withColumn("pickup_date", F.to_date("pickup_datetime"))
-        trips = flag_holiday(trips, calendar)
-        trips.where(~known).write.mode("overwrite").parquet(f"{base}/set_aside/batch={batch_id}")
-        sums = model.transform(trips.where(known)).groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("predicted"), F.sum(LABEL).alias("earned"))
-        sums.write.mode("overwrite").parquet(f"{base}/sums/batch={batch_id}")
+        trips = flag_holiday(trips, calendar).persist()
+        try:
+            trips.where(~known).write.mode("overwrite").parquet(f"{base}/set_aside/batch={batch_id}")
+            sums = model.transform(trips.where(known)).groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("predicted"), F.sum(LABEL).alias("earned"))
+            sums.write.mode("overwrite").parquet(f"{base}/sums/batch={batch_id}")
+        finally:
+            trips.unpersist()
 
     arrivals = clean_stream(spark, source, max_files).where(F.col("month") == presets.TEST_MONTH)
     run_to_end(arrivals.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())

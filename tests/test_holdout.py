@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.plans import curate, holdout, model
+from farebox.plans import curate, estimates, holdout, model
 
 
 def test_other_trips_of_the_month_change_no_prediction(spark, sf_small):
@@ -24,6 +24,8 @@ def test_other_trips_of_the_month_change_no_prediction(spark, sf_small):
 def test_errors_cover_the_whole_month(spark, sf_small):
     got = {(r["model"], r["test_set"]): r for r in holdout.leak_free_holdout(spark, sf_small).collect()}
     assert len(got) == 6
+    live = estimates.live_zone_hour_estimates(spark, sf_small).agg(F.sum("scored_rows")).first()[0]
+    assert got["linear", "all"]["rows"] == got["lasso", "all"]["rows"] == live
     study = {r["model"]: r for r in model.evaluate_predictions(spark, sf_small).collect()}
     for name in ("linear", "lasso"):
         assert got[name, "all"]["rows"] >= got[name, "trimmed"]["rows"] > 0
