@@ -537,6 +537,21 @@ FROM drives JOIN stay10 USING (b) JOIN (SELECT b AS a, stay AS own FROM stay10)
 QUALIFY row_number() OVER (PARTITION BY a ORDER BY stay - drive DESC, a <> b, b) = 1
 """
 
+ZONE_PAIR_TRAVEL_TIMES = f"""
+WITH {_CLEAN_CTE.replace("FROM hvfhv_trips", ", CAST(DOLocationID AS INTEGER) AS DOLocationID FROM hvfhv_trips")}, routes AS (
+  SELECT * FROM clean WHERE DOLocationID BETWEEN 1 AND 263
+), days AS (
+  SELECT PULocationID, DOLocationID, quantile_cont(trip_time, 0.5) AS typical, quantile_cont(trip_time, 0.9) AS slow FROM routes GROUP BY ALL
+), hours AS (
+  SELECT PULocationID, DOLocationID, hour_of_day, count(*) AS trips, quantile_cont(trip_time, 0.5) AS own_typical,
+         quantile_cont(trip_time, 0.9) AS own_slow
+  FROM routes GROUP BY ALL
+)
+SELECT PULocationID, DOLocationID, hour_of_day, trips, if(trips >= 20, own_typical, typical) AS typical_time,
+       if(trips >= 20, own_slow, slow) AS slow_time, if(trips >= 20, 'hour', 'day') AS basis
+FROM hours JOIN days USING (PULocationID, DOLocationID)
+"""
+
 CONCURRENT_TRIPS = f"""
 WITH {_CLEAN_CTE.replace("FROM hvfhv_trips", ", dropoff_datetime FROM hvfhv_trips")}, under_way AS MATERIALIZED (
   SELECT PULocationID, pickup_datetime AS a, dropoff_datetime AS b,
@@ -695,6 +710,7 @@ def reference_sql() -> dict[str, str]:
         "service_pay_gap": SERVICE_PAY_GAP,
         "rain_effect_matched": RAIN_EFFECT_MATCHED,
         "concurrent_trips": CONCURRENT_TRIPS,
+        "zone_pair_travel_times": ZONE_PAIR_TRAVEL_TIMES,
         "weather_as_of": WEATHER_AS_OF,
         "stream_demand_alerts": STREAM_DEMAND_ALERTS,
     }

@@ -53,7 +53,7 @@ def test_no_unpartitioned_window_over_trips(spark, sf_small):
     assert "SinglePartition" not in p or "Window" not in p.split("SinglePartition")[0]
 
 
-def test_broadcast_only_within_the_row_bound(spark):
+def test_broadcast_only_within_the_bounds(spark):
     from farebox.operators.joins import bounded_broadcast
 
     facts = spark.range(100).withColumnRenamed("id", "k")
@@ -63,5 +63,8 @@ def test_broadcast_only_within_the_row_bound(spark):
     try:
         assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(dim, 10), "k"))
         assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(dim, 1), "k"))
+        wide = dim.selectExpr("k", "repeat('x', 1000) AS text")
+        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(wide, 10, 6000), "k"))
+        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(wide, 10, 4000), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -11,7 +11,7 @@ from farebox.plans.reference_sql import reference_sql
 from tests.compare import duck, duck_rows, same_values, spark_rows
 from tests.conftest import data_root
 
-PLAN_MODULES = ["curate", "analyse", "maps", "model", "store", "live", "driving", "demand", "alerts", "routes", "like_trips"]
+PLAN_MODULES = ["curate", "analyse", "maps", "model", "store", "live", "driving", "demand", "alerts", "routes", "like_trips", "planning"]
 STAGED = {"resume_curate_after_stop", "incremental_ingest_months"}
 
 
