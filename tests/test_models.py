@@ -125,3 +125,11 @@ def test_named_coefficients_match_numpy(spark):
     fitted = run.models["linear"]
     assert spec.slot_names() == ["x", "c=b", "c=a"]
     assert np.allclose([fitted.intercept, *fitted.coefficients.toArray()], want, atol=1e-9)
+
+
+def test_groups_are_summarised_in_one_pass(spark):
+    rows = [(g, Vectors.dense([float(i % 2), float(i % 3 == 0), float(g == "a")])) for g in "ab" for i in range(6 if g == "a" else 1)]
+    df = spark.createDataFrame(rows, ["g", "features"])
+    spec = m.FeatureSpec((("x", None), ("kind", ("p", "q", "r"))))
+    found = {r["g"]: m.slots_told_by(r["s"], spec) for r in df.groupBy("g").agg(m.slot_summary().alias("s")).collect()}
+    assert found == {g: m.telling_slots(df.where(df.g == g), spec) for g in "ab"} == {"a": [0, 1], "b": [0]}
