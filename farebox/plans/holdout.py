@@ -43,12 +43,14 @@ def score_unseen_month(trips: DataFrame, weather: DataFrame, calendar: DataFrame
         test = flag_holiday(test, calendar).dropna(subset=[*CATEGORIES, *MEASURES])
         for column, met in labels.items():
             test = test.where(F.col(column).cast("string").isin(list(met)))
-        ready = vectors(train, spec, moments, [LABEL])
-        slots = m.telling_slots(ready, spec)
-        ready = m.keep_slots(ready, slots)
+        ready = vectors(train, spec, moments, [LABEL]).persist()  # every fit reads the vectors again
+        try:
+            slots = m.telling_slots(ready, spec)
+            linear = m.fit_regression(m.keep_slots(ready, slots), LABEL, features="held_features")
+            lasso = m.fit_regression(ready, LABEL, presets.LASSO_REG_PARAM, presets.LASSO_ELASTIC_NET)
+        finally:
+            ready.unpersist()
         unseen = m.keep_slots(vectors(test, spec, moments, presets.TRIM_COLUMNS), slots)
-        linear = m.fit_regression(ready, LABEL, features="held_features")
-        lasso = m.fit_regression(ready, LABEL, presets.LASSO_REG_PARAM, presets.LASSO_ELASTIC_NET)
         scored = {name: model.transform(unseen).select(*presets.TRIM_COLUMNS, "prediction") for name, model in (("linear", linear), ("lasso", lasso))}
         return scored, bounds
     finally:
@@ -65,9 +67,12 @@ def leak_free_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     study = train_models(spark, data_dir, need_test=False).test_metrics
     rows = []
     for name, everything in scored.items():
-        within = everything
+        within = everything.persist()
         for b in bounds:
             within = apply_bounds(within, b)
-        found = {"all": m.metrics(everything, LABEL), "trimmed": m.metrics(within, LABEL), "study": study[name]}
+        try:
+            found = {"all": m.metrics(everything, LABEL), "trimmed": m.metrics(within, LABEL), "study": study[name]}
+        finally:
+            everything.unpersist()
         rows += [(name, test_set, x["rows"], x["rmse"], x["r2"]) for test_set, x in found.items()]
     return spark.createDataFrame(rows, "model string, test_set string, rows long, rmse double, r2 double")

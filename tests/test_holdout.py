@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,3 +32,18 @@ def test_errors_cover_the_whole_month(spark, sf_small):
     for name in ("linear", "lasso"):
         assert got[name, "all"]["rows"] >= got[name, "trimmed"]["rows"] > 0
         assert got[name, "study"]["rmse"] == pytest.approx(study[name]["rmse"])
+
+
+def test_fits_read_stored_vectors(spark, sf_small, monkeypatch, capsys):
+    plans, fit = [], holdout.m.fit_regression
+
+    def explained(train, *args, **kw):
+        capsys.readouterr()
+        train.explain()
+        plans.append(capsys.readouterr().out)
+        return fit(train, *args, **kw)
+
+    monkeypatch.setattr(holdout.m, "fit_regression", explained)
+    trips = curate.clean_trips(spark, sf_small)
+    holdout.score_unseen_month(trips, curate.weather_rows(spark, sf_small), curate.holiday_calendar(spark, sf_small))
+    assert len(plans) == 2 and all(re.search(r"InMemoryTableScan \[[^\]]*\bfeatures#", p) for p in plans)
