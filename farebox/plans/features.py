@@ -52,10 +52,10 @@ def with_vector(df: DataFrame, column: str, labels: Sequence[str], into: str) ->
     return joined.withColumn(into, F.col("_vector").alias(into, metadata=about)).drop("_label", "_vector")
 
 
-def store_features(spark: SparkSession, data_dir: str, path: str) -> int:
+def store_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the table under ``path``, one folder per month; earlier months there are replaced.
 
-    Returns how many trips passed all trims. The table can hold more rows: a trip is
+    Returns the trips that passed all trims, not yet computed. The table can hold more rows: a trip is
     repeated where the weather of its hour is.
     """
     clean = clean_trips(spark, data_dir)
@@ -66,7 +66,7 @@ def store_features(spark: SparkSession, data_dir: str, path: str) -> int:
     write_months(trips.select(*COLUMNS), path, presets.CURATED_MONTHS, order_col=None)
     for b in bounds:
         clean = apply_bounds(clean, b)
-    return clean.count()
+    return clean
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ def earnings_study(spark: SparkSession, data_dir: str, output: str | None = None
     of each service, and the error of both models.
     """
     base = output or f"{shared_dir(spark)}/farebox/study"
-    kept = store_features(spark, data_dir, f"{base}/curated")
+    kept = store_features(spark, data_dir, f"{base}/curated").count()
     table = read_features(spark, f"{base}/curated")
     write_summaries(spark, data_dir, table, f"{base}/summaries")
     run = fit_and_score(*stored_frame(table), save=f"{base}/predictions")

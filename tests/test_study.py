@@ -33,7 +33,8 @@ def test_feature_table_keeps_rows_slots_and_months(spark, sf_small, tmp_path):
 
 
 def test_stored_frame_equals_the_frame_from_raw_trips(spark, sf_small, tmp_path):
-    features.store_features(spark, sf_small, str(tmp_path / "table"))
+    kept = features.store_features(spark, sf_small, str(tmp_path / "table"))
+    assert kept.count() == curate.curated_trips(spark, sf_small).count()
     frame, spec = features.stored_frame(features.read_features(spark, str(tmp_path / "table")))
     direct, direct_spec = model.model_frame(spark, sf_small)
     assert spec == direct_spec
