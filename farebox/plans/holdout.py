@@ -18,6 +18,7 @@ from farebox.operators.standardise import Moments, apply_zscores, fit_moments
 from farebox.plans.curate import clean_trips, enrich, holiday_calendar, weather_rows
 from farebox.plans.estimates import CATEGORIES, MEASURES
 from farebox.plans.model import LABEL, feature_layout, train_models
+from farebox.session import spread_rows
 
 
 def vectors(rows: DataFrame, spec: m.FeatureSpec, moments: list[Moments], keep: list[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def score_unseen_month(trips: DataFrame, weather: DataFrame, calendar: DataFrame
     training trip has, cannot be scored and are left out. Predictions keep the columns that trims look at.
     """
     train, bounds = enrich(trips.where(F.col("month").between(*presets.TRAIN_MONTHS)), weather, calendar)
-    train = train.select(*CATEGORIES, *MEASURES, LABEL).dropna().persist()
+    train = spread_rows(train.select(*CATEGORIES, *MEASURES, LABEL).dropna(), bounds[-1].rows).persist()
     try:
         m.require_rows({"train": train.count()})
         labels = {c: tuple(v) for c, v in labels_by_column(vocabulary(train, CATEGORIES), CATEGORIES).items()}

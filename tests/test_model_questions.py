@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from farebox import session
+from farebox.operators import models as m
 from farebox.plans import compare_models, curate, estimates, model
 
 
@@ -39,3 +41,20 @@ def test_local_models_share_out_the_training_rows(spark, sf_small):
     train = frame.where("month BETWEEN 5 AND 10").count()
     for split_by in ("regime", "borough"):
         assert sum(r["train_rows"] for r in rows if r["split_by"] == split_by) == train
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, data_dir, _: model.fit_linear_earnings(spark, data_dir),
+    lambda spark, data_dir, _: compare_models.nonlinear_benchmark(spark, data_dir, trees=1, depth=1),
+], ids=["linear", "trees"])
+def test_models_are_fitted_on_partitions_of_bounded_size(spark, sf_small, tmp_path, monkeypatch, job):
+    largest, fit = [], m.fit_regression
+
+    def watched(train, *args, **kwargs):
+        largest.append(train.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return fit(train, *args, **kwargs)
+
+    monkeypatch.setattr(session, "PART_ROWS", 150)
+    monkeypatch.setattr(m, "fit_regression", watched)
+    job(spark, sf_small, str(tmp_path / "study"))
+    assert largest and max(largest) <= 150
