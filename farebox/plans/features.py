@@ -20,7 +20,7 @@ from farebox.operators.models import FeatureSpec
 from farebox.operators.outliers import apply_bounds
 from farebox.plans.curate import clean_trips, enrich, holiday_calendar, weather_features
 from farebox.plans.model import LABEL, feature_spec
-from farebox.session import shared_dir
+from farebox.session import shared_dir, spread_rows
 from farebox.sources.curated import write_months
 
 # Each categorical column and the column of its vectors.
@@ -75,7 +75,10 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_frame(table: DataFrame) -> tuple[DataFrame, FeatureSpec]:
-    """Features, earnings and month of the stored rows that have every input, and the layout of the features."""
+    """Features, earnings and month of the stored rows that have every input, and the layout of the features.
+
+    The frame is meant to be persisted, so the size of its partitions is bounded.
+    """
     of_vector = {v: k for k, v in VECTORS.items()}
     order = ["license_vec", "trip_miles_standardised", "day_vec", "hour_vec", "PULocation_vec", "feelslike_standardised",
              "precip_standardised", "preciptype_vec", "is_public_holiday"]
@@ -83,7 +86,7 @@ def stored_frame(table: DataFrame) -> tuple[DataFrame, FeatureSpec]:
     spec = FeatureSpec(tuple((of_vector.get(c, c), labels.get(c)) for c in order))
     used = [c for c in order if c not in labels or len(labels[c]) > 1]  # a single category has no slot
     frame = VectorAssembler(inputCols=used, outputCol="features", handleInvalid="skip").transform(table.dropna(subset=order))
-    return frame.select("features", LABEL, "month"), spec
+    return spread_rows(frame.select("features", LABEL, "month"), table.count()), spec
 
 
 def as_list(vector: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox import session
 from farebox.operators import models as m
-from farebox.plans import compare_models, curate, estimates, model
+from farebox.plans import compare_models, curate, estimates, model, study
 
 
 def test_live_estimates_count_every_trip_once_across_a_restart(spark, sf_small, tmp_path):
@@ -46,7 +46,8 @@ def test_local_models_share_out_the_training_rows(spark, sf_small):
 @pytest.mark.parametrize("job", [
     lambda spark, data_dir, _: model.fit_linear_earnings(spark, data_dir),
     lambda spark, data_dir, _: compare_models.nonlinear_benchmark(spark, data_dir, trees=1, depth=1),
-], ids=["linear", "trees"])
+    lambda spark, data_dir, folder: study.earnings_study(spark, data_dir, folder),
+], ids=["linear", "trees", "study"])
 def test_models_are_fitted_on_partitions_of_bounded_size(spark, sf_small, tmp_path, monkeypatch, job):
     largest, fit = [], m.fit_regression
 
