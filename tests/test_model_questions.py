@@ -45,9 +45,10 @@ def test_local_models_share_out_the_training_rows(spark, sf_small):
 
 @pytest.mark.parametrize("job", [
     lambda spark, data_dir, _: model.fit_linear_earnings(spark, data_dir),
+    lambda spark, data_dir, _: compare_models.choose_lasso_penalty(spark, data_dir, [1.0]),
     lambda spark, data_dir, _: compare_models.nonlinear_benchmark(spark, data_dir, trees=1, depth=1),
     lambda spark, data_dir, folder: study.earnings_study(spark, data_dir, folder),
-], ids=["linear", "trees", "study"])
+], ids=["linear", "penalty", "trees", "study"])
 def test_models_are_fitted_on_partitions_of_bounded_size(spark, sf_small, tmp_path, monkeypatch, job):
     largest, fit = [], m.fit_regression
 
